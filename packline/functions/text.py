@@ -74,24 +74,52 @@ def title_text(product_name) -> Column:
     return F.substring_index(F.coalesce(_col(product_name), F.lit("")), "//", 1)
 
 
-def _wrap_series(texts: pd.Series, width: int) -> pd.Series:
-    wrapper = textwrap.TextWrapper(width=width)
-    return texts.map(lambda s: wrapper.wrap(s) if isinstance(s, str) else [])
+def wrap_lines_py(text: str | None, width: int = TITLE_WIDTH) -> list[str]:
+    """Greedy word wrap of one text: white space becomes spaces, breaks at spaces and
+    after hyphens between letters, words longer than ``width`` are cut to fill the line."""
+    if not isinstance(text, str):
+        return []
+    return textwrap.TextWrapper(width=width, expand_tabs=False).wrap(text)
 
 
 def wrap_text(text, width: int = TITLE_WIDTH) -> Column:
-    """Greedy word wrap: breaks at white space and after hyphens, cuts words over width."""
+    """Greedy word wrap as an array of lines.
+
+    Runs as an Arrow-batched pandas UDF; titles repeat across lines, so each
+    batch wraps every distinct text once.
+    """
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def _wrap(texts: pd.Series) -> pd.Series:
-        return _wrap_series(texts, width)
+        wrapper = textwrap.TextWrapper(width=width, expand_tabs=False)
+        memo: dict[str, list[str]] = {}
+
+        def one(s):
+            if not isinstance(s, str):
+                return []
+            lines = memo.get(s)
+            if lines is None:
+                lines = memo[s] = wrapper.wrap(s)
+            return lines
+
+        return texts.map(one)
 
     return _wrap(_col(text))
 
 
+def title_wrap(product_name, width: int = TITLE_WIDTH) -> Column:
+    """All wrapped lines of the printed part of a product title."""
+    return wrap_text(title_text(product_name), width)
+
+
 def title_lines(product_name, width: int = TITLE_WIDTH, max_lines: int = TITLE_MAX_LINES) -> Column:
     """The wrapped title lines that are printed, at most max_lines."""
-    return F.slice(wrap_text(title_text(product_name), width), 1, max_lines)
+    return F.slice(title_wrap(product_name, width), 1, max_lines)
+
+
+def title_line_count(product_name, width: int = TITLE_WIDTH, max_lines: int = TITLE_MAX_LINES) -> Column:
+    """How many title lines are printed (0 to max_lines)."""
+    return F.least(F.size(title_wrap(product_name, width)), F.lit(max_lines)).cast("int")
 
 
 def variation_values(variation, sku) -> Column:
