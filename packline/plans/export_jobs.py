@@ -177,3 +177,147 @@ def approx_top_inventory_skus(spark: SparkSession, root: str) -> DataFrame:
 def approx_order_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of paid lines per order."""
     return an.approx_order_size_quantiles(_lines(spark, root))
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) --------------------------
+
+# White space as Python's str.strip sees it, in RE2 syntax.
+SQL_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+_DISTINCT_LINES = "lines AS (SELECT DISTINCT * FROM export_lines)"
+_PAID_ORDER_LINES = (
+    _DISTINCT_LINES
+    + ", ol AS (SELECT * REPLACE (CAST(order_no AS BIGINT) AS order_no) FROM lines"
+    " WHERE product_status = 'Paid' AND order_no IS NOT NULL AND order_no = floor(order_no)"
+    " AND abs(order_no) < 9.2e18)"
+)
+
+NORMALIZE_EXPORT_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT batch_id, row_idx,
+  CASE WHEN order_no = floor(order_no) AND abs(order_no) < 9.2e18 THEN CAST(order_no AS BIGINT) END AS order_no,
+  order_id, buyer_name, buyer_note, product_status, product_name,
+  coalesce(product_variation, '') AS product_variation, sku, inventory_sku, qty, exported_at
+FROM lines
+"""
+
+PAID_LINES_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT batch_id, row_idx, order_id, product_status, sku, inventory_sku, qty
+FROM lines WHERE product_status = 'Paid'
+"""
+
+EXPORT_LINE_REJECTS_SQL = f"""
+WITH {_DISTINCT_LINES}, paid AS (SELECT * FROM lines WHERE product_status = 'Paid')
+SELECT batch_id, row_idx, 'order_no' AS reason FROM paid
+  WHERE order_no IS NULL OR order_no <> floor(order_no) OR isnan(order_no) OR abs(order_no) >= 9.2e18
+UNION ALL SELECT batch_id, row_idx, 'inventory_sku' FROM paid WHERE inventory_sku IS NULL
+UNION ALL SELECT batch_id, row_idx, 'qty' FROM paid WHERE qty IS NULL
+UNION ALL SELECT batch_id, row_idx, 'order_id' FROM paid WHERE order_id IS NULL
+"""
+
+PICKING_LIST_SQL = f"""
+WITH {_DISTINCT_LINES},
+picks AS (
+  SELECT batch_id, inventory_sku, coalesce(sum(qty), 0) AS qty_total,
+    arg_min(product_name, row_idx) FILTER (WHERE product_name IS NOT NULL) AS product_name,
+    arg_min(coalesce(product_variation, ''), row_idx) AS product_variation,
+    arg_min(sku, row_idx) FILTER (WHERE sku IS NOT NULL) AS sku
+  FROM lines WHERE product_status = 'Paid' AND inventory_sku IS NOT NULL
+  GROUP BY batch_id, inventory_sku)
+SELECT *, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY sku ASC NULLS LAST, inventory_sku) AS INTEGER) AS pick_rank
+FROM picks
+"""
+
+ORDER_SEQUENCE_SQL = f"""
+WITH {_PAID_ORDER_LINES},
+o AS (SELECT batch_id, order_no, min(sku) AS min_sku, min(row_idx) AS first_row FROM ol GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY min_sku ASC NULLS LAST, first_row) AS INTEGER) AS seq
+FROM o
+"""
+
+ORDER_HEADERS_AND_NOTES_SQL = f"""
+WITH {_PAID_ORDER_LINES}
+SELECT batch_id, order_no,
+  arg_min({{'v': buyer_name}}, row_idx).v AS buyer_name,
+  arg_min({{'v': order_id}}, row_idx).v AS order_id,
+  CASE WHEN bool_and(buyer_note IS NOT NULL) THEN 'Buyer''s Note: ' || arg_min(buyer_note, row_idx) END AS note,
+  CAST(count(*) AS INTEGER) AS n_lines
+FROM ol GROUP BY ALL
+"""
+
+_CLEAN_NAME = (
+    "split_part(regexp_replace(regexp_replace(buyer_name, ' [a-zA-Z]?\\.* ', ' ', 'g'), "
+    f"'^{SQL_WS}+|{SQL_WS}+$', '', 'g'), '/', 1)"
+)
+
+CLEAN_BUYER_NAME_SQL = f"""
+SELECT DISTINCT buyer_name, {_CLEAN_NAME} AS clean_name
+FROM export_lines WHERE buyer_name IS NOT NULL
+"""
+
+_GREETING = f"""
+  'Hi ' || array_to_string(list_transform(
+      regexp_extract_all(coalesce(list_last(list_filter(
+          list_transform(range(0, len(string_split({_CLEAN_NAME}, ' '))),
+                         lambda i: array_to_string(string_split({_CLEAN_NAME}, ' ')[1:i], ' ')),
+          lambda p: length(p) <= 12)), ''), '(\\pL+|\\PL+)', 1),
+      lambda r: CASE WHEN regexp_matches(r, '^\\pL') THEN upper(r[1]) || lower(r[2:]) ELSE r END), '') || '!'
+"""
+
+GREETING_SQL = f"""
+SELECT DISTINCT buyer_name, {_GREETING} AS greeting
+FROM export_lines WHERE buyer_name IS NOT NULL
+"""
+
+PACKING_SLIPS_SQL = f"""
+WITH {_PAID_ORDER_LINES},
+o AS (
+  SELECT batch_id, order_no, min(sku) AS min_sku, min(row_idx) AS first_row,
+    arg_min({{'v': buyer_name}}, row_idx).v AS buyer_name, arg_min({{'v': order_id}}, row_idx).v AS order_id,
+    CASE WHEN bool_and(buyer_note IS NOT NULL) THEN 'Buyer''s Note: ' || arg_min(buyer_note, row_idx) END AS note
+  FROM ol GROUP BY ALL)
+SELECT batch_id, order_no,
+  CAST(row_number() OVER (PARTITION BY batch_id ORDER BY min_sku ASC NULLS LAST, first_row) AS INTEGER) AS slip_seq,
+  order_id, buyer_name,
+  {_GREETING.replace("buyer_name", "coalesce(buyer_name, '')")} AS greeting,
+  note
+FROM o
+"""
+
+_VARIATION_VALUES = (
+    "list_append(list_transform(list_filter(string_split(coalesce(product_variation, ''), ','), lambda x: x <> ''),"
+    " lambda x: regexp_replace(x, '(?s)^.*:', ''))[1:2], substring(coalesce(sku, ''), 1, 33))"
+)
+
+VARIATION_LINES_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT batch_id, row_idx, array_to_string({_VARIATION_VALUES}, chr(10)) AS lines,
+  CAST(len({_VARIATION_VALUES}) AS INTEGER) AS n_lines
+FROM lines
+"""
+
+QTY_TEXT_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT batch_id, row_idx, coalesce(CAST(CAST(trunc(qty) AS HUGEINT) AS VARCHAR), '') AS qty_text
+FROM lines
+"""
+
+PRINT_DATE_LABEL_SQL = """
+SELECT batch_id, strftime(timezone('UTC', max(exported_at)), 'Print Date: %A, %b %d %Y') AS label
+FROM export_lines GROUP BY batch_id
+"""
+
+DAILY_PICK_DEMAND_SQL = f"""
+WITH {_DISTINCT_LINES}
+SELECT CAST(timezone('UTC', exported_at) AS DATE) AS day, inventory_sku,
+  coalesce(sum(qty), 0) AS qty_total, count(DISTINCT batch_id) AS n_batches, count(*) AS n_lines
+FROM lines WHERE product_status = 'Paid' AND inventory_sku IS NOT NULL
+GROUP BY ALL
+"""
+
+APPROX_DISTINCT_ORDERS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', exported_at) AS DATE) AS day, count(DISTINCT order_id) AS n_orders_est
+FROM export_lines WHERE product_status = 'Paid' AND order_id IS NOT NULL
+GROUP BY ALL
+"""
