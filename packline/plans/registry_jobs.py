@@ -91,3 +91,109 @@ def registry_daily_intake(spark: SparkSession, root: str) -> DataFrame:
 def registry_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The registry as a scanner saw it at the reporting time."""
     return rg.registry_as_of(read_table(spark, root, "order_registry"), REGISTRY_AS_OF)
+
+
+# --- reference SQL (DuckDB, over the landed tables as views) --------------------------
+
+_STORE = "CASE WHEN contains(coalesce({t}, ''), 'North Pier Store') THEN 'North Pier' ELSE 'Harbor' END"
+_CANDIDATES = f"""
+cand AS (
+  SELECT row_key, arg_min(row_text, {{'a': captured_at, 's': capture_seq}}) AS row_text,
+    min(captured_at) AS first_seen_at
+  FROM listing_rows WHERE tab = 'PAID' AND row_key IS NOT NULL GROUP BY row_key),
+candidates AS (
+  SELECT row_key, split_part(row_text, chr(10), 1) AS order_number, first_seen_at,
+    {_STORE.format(t="row_text")} AS store FROM cand)
+"""
+
+PARSE_LISTING_ROWS_SQL = """
+SELECT capture_seq, row_key, split_part(coalesce(row_text, ''), chr(10), 1) AS order_number, captured_at, tab
+FROM listing_rows
+"""
+
+TAG_STORE_SQL = f"""
+SELECT capture_seq, {_STORE.format(t="row_text")} AS store FROM listing_rows
+"""
+
+FIRST_SEEN_ORDERS_SQL = f"""
+WITH {_CANDIDATES}
+SELECT * FROM candidates
+"""
+
+INSERT_NEW_ORDERS_SQL = f"""
+WITH {_CANDIDATES}
+SELECT * FROM candidates WHERE row_key NOT IN (SELECT row_key FROM order_registry)
+"""
+
+REFRESH_ORDER_REGISTRY_SQL = f"""
+WITH {_CANDIDATES}
+SELECT row_key, order_number, first_seen_at, store, false AS is_new FROM order_registry
+UNION ALL
+SELECT *, true FROM candidates WHERE row_key NOT IN (SELECT row_key FROM order_registry)
+"""
+
+_CELL = (
+    "regexp_replace(regexp_replace(replace(replace(replace(replace(replace(replace("
+    "regexp_replace(regexp_replace(c, '(?s)<!--.*?-->', '', 'g'), '(?s)<[^>]*>', '', 'g'),"
+    " '&nbsp;', ' '), '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&#39;', ''''), '&amp;', '&'),"
+    " '[\\s\\x{a0}]+', ' ', 'g'), '^ | $', '', 'g')"
+)
+_LISTING_ROWS = f"""
+bodies AS (
+  SELECT snapshot_id, captured_at, tab,
+    flatten(list_transform(regexp_extract_all(html, '(?s)<tbody\\b[^>]*>(.*?)(?:</tbody>|$)', 1),
+      lambda b: regexp_extract_all(b, '(?s)<tr\\b[^>]*>.*?</tr>', 0))) AS trs
+  FROM listing_pages WHERE html IS NOT NULL),
+rows AS (
+  SELECT snapshot_id, captured_at, tab, unnest(trs) AS tr, unnest(range(1, len(trs) + 1)) AS row_pos FROM bodies),
+parsed AS (
+  SELECT snapshot_id, CAST(row_pos AS INTEGER) AS row_pos,
+    CASE WHEN regexp_matches(regexp_extract(tr, '^<tr\\b[^>]*>', 0), 'data-row-key\\s*=')
+      THEN regexp_extract(regexp_extract(tr, '^<tr\\b[^>]*>', 0), 'data-row-key\\s*=\\s*["'']?([^"''\\s>]*)', 1) END AS row_key,
+    array_to_string(list_filter(list_transform(regexp_extract_all(tr, '(?s)<td\\b[^>]*>(.*?)</td>', 1),
+      lambda c: {_CELL}), lambda c: c <> ''), chr(10)) AS row_text,
+    captured_at, tab
+  FROM rows)
+"""
+
+EXTRACT_LISTING_ROWS_SQL = f"""
+WITH {_LISTING_ROWS}
+SELECT * FROM parsed
+"""
+
+REGISTRY_FROM_SAVED_PAGES_SQL = f"""
+WITH {_LISTING_ROWS},
+cand AS (
+  SELECT row_key, arg_min(row_text, {{'a': captured_at, 's': snapshot_id, 'p': row_pos}}) AS row_text,
+    min(captured_at) AS first_seen_at
+  FROM parsed WHERE tab = 'PAID' AND row_key IS NOT NULL GROUP BY row_key)
+SELECT row_key, split_part(row_text, chr(10), 1) AS order_number, first_seen_at,
+  {_STORE.format(t="row_text")} AS store
+FROM cand WHERE row_key NOT IN (SELECT row_key FROM order_registry)
+"""
+
+REGISTRY_CONFLICTS_SQL = """
+SELECT 'key' AS kind, row_key AS value, count(*) AS n FROM order_registry GROUP BY row_key HAVING count(*) > 1
+UNION ALL
+SELECT 'number', regexp_replace(order_number, '^\\s+|\\s+$', '', 'g') AS v, count(DISTINCT row_key)
+FROM order_registry GROUP BY v HAVING count(DISTINCT row_key) > 1
+"""
+
+EXPORT_ORDERS_NOT_REGISTERED_SQL = """
+SELECT order_id, CAST(count(DISTINCT batch_id) AS INTEGER) AS n_batches, min(exported_at) AS first_exported_at
+FROM export_lines WHERE product_status = 'Paid' AND order_id IS NOT NULL
+  AND order_id NOT IN (SELECT regexp_replace(order_number, '^\\s+|\\s+$', '', 'g') FROM order_registry)
+GROUP BY order_id
+"""
+
+REGISTRY_DAILY_INTAKE_SQL = """
+SELECT CAST(timezone('UTC', first_seen_at) AS DATE) AS day, store, count(DISTINCT row_key) AS n_keys, count(*) AS n_rows
+FROM order_registry GROUP BY ALL
+"""
+
+REGISTRY_AS_OF_SQL = """
+SELECT order_number, arg_min(row_key, {'t': first_seen_at, 'k': row_key}) AS row_key, min(first_seen_at) AS first_seen_at,
+  arg_min(store, {'t': first_seen_at, 'k': row_key}) AS store, count(DISTINCT row_key) AS n_keys
+FROM order_registry WHERE first_seen_at <= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+GROUP BY order_number
+"""
