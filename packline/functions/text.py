@@ -142,10 +142,15 @@ def row_height(n_title_lines, n_variation_lines) -> Column:
 
 
 def qty_text(qty) -> Column:
-    """Quantity truncated toward zero, printed as an integer; null prints as ''."""
+    """Quantity truncated toward zero, printed as an integer; null prints as ''.
+
+    Doubles of magnitude 2**53 and more are whole numbers already and are
+    printed through a wide decimal instead of a bigint.
+    """
     q = _col(qty)
-    whole = F.when(q >= 0, F.floor(q, F.lit(0))).otherwise(F.ceil(q, F.lit(0)))
-    return F.coalesce(F.regexp_replace(whole.cast("decimal(38,0)").cast("string"), r"^-0$", "0"), F.lit(""))
+    small = F.abs(q) < F.lit(float(2**53))
+    whole = F.when(small, q.cast("long").cast("string")).otherwise(q.try_cast("decimal(38,0)").cast("string"))
+    return F.coalesce(whole, F.lit(""))
 
 
 def utc_date(ts) -> Column:
