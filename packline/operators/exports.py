@@ -201,6 +201,13 @@ def packing_slip_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def largest_batch_lines(lines: DataFrame) -> int:
+    """The most lines any batch has, copies included: a bound on its picking rows
+    or orders. One small aggregate job whose result is a single number."""
+    largest = lines.groupBy("batch_id").count().agg(F.max("count")).first()[0]
+    return int(largest or 0)
+
+
 def batch_as_of(lines: DataFrame) -> DataFrame:
     """Each batch with the time it is printed at: its latest export time."""
     return lines.groupBy("batch_id").agg(F.max("exported_at").alias("as_of"))

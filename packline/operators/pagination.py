@@ -40,13 +40,55 @@ def paginate(
     top: int = 6,
     close: int = 80,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``page_no`` and ``slot`` (both 1-based) to every row.
 
     ``order`` must be a 1-based consecutive rank of the rows within ``by``
     (as ``row_number`` gives); ``height`` is each row's height in the cursor's
     unit and must be positive.
+
+    ``max_group_rows``, when given, is an upper bound on the rows of any group.
+    When it is at most ``chunk_rows``, every group fits one task and is filled
+    in a single grouped pass; otherwise the chunked scan runs.
     """
+    if max_group_rows is not None and max_group_rows <= chunk_rows:
+        return _fill_whole_groups(rows, by, order, height, top, close)
+    return _paginate_chunked(rows, by, order, height, top, close, chunk_rows)
+
+
+def _fill(pdf: pd.DataFrame, order: str, height: str, top: int, close: int, state: int, page: int, slot: int) -> pd.DataFrame:
+    pdf = pdf.sort_values(order)
+    pages, slots = [], []
+    for h in pdf[height].to_numpy(dtype=np.int64):
+        slot += 1
+        pages.append(page)
+        slots.append(slot)
+        state += int(h)
+        if state >= close:
+            page, slot, state = page + 1, 0, top
+    pdf = pdf.copy()
+    pdf["page_no"] = pages
+    pdf["slot"] = slots
+    return pdf
+
+
+def _fill_whole_groups(rows: DataFrame, by: list[str], order: str, height: str, top: int, close: int) -> DataFrame:
+    """Greedy fill of groups small enough to hold in one task, one pass per group."""
+    schema = T.StructType(
+        list(rows.schema.fields) + [T.StructField("page_no", T.IntegerType()), T.StructField("slot", T.IntegerType())]
+    )
+
+    def fill(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fill(pdf, order, height, top, close, top, 1, 0)
+
+    return rows.groupBy(*by).applyInPandas(fill, schema)
+
+
+def _paginate_chunked(
+    rows: DataFrame, by: list[str], order: str, height: str, top: int, close: int, chunk_rows: int
+) -> DataFrame:
+    """The chunked parallel scan for groups of any size."""
     n_states = close - top
     keys = list(by) + ["_chunk"]
     key_fields = _key_fields(rows, by) + [T.StructField("_chunk", T.LongType())]
@@ -116,22 +158,9 @@ def paginate(
     )
 
     def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        state = int(pdf["_start"].iloc[0])
-        page = int(pdf["_pages_before"].iloc[0]) + 1
-        slot = int(pdf["_slot_before"].iloc[0])
-        pages, slots = [], []
-        for h in pdf[height].to_numpy(dtype=np.int64):
-            slot += 1
-            pages.append(page)
-            slots.append(slot)
-            state += int(h)
-            if state >= close:
-                page, slot, state = page + 1, 0, top
-        out = pdf[[f.name for f in row_fields]].copy()
-        out["page_no"] = pages
-        out["slot"] = slots
-        return out
+        first = pdf.iloc[0]
+        out = _fill(pdf, order, height, top, close, int(first["_start"]), int(first["_pages_before"]) + 1, int(first["_slot_before"]))
+        return out[[f.name for f in row_fields] + ["page_no", "slot"]]
 
     # The chunk starts are one small row per chunk; the join adds them to the
     # rows, which are then grouped by chunk, never by whole group.

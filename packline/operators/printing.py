@@ -37,6 +37,7 @@ def picking_page_plan(lines: DataFrame) -> DataFrame:
         height="height",
         top=ex.TABLE_TOP,
         close=ex.PAGE_CLOSE,
+        max_group_rows=ex.largest_batch_lines(lines),
     )
     return planned.select(
         "batch_id",

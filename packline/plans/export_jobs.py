@@ -179,6 +179,36 @@ def approx_order_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return an.approx_order_size_quantiles(_lines(spark, root))
 
 
+# The queries of this module, by name.
+QUERIES = (
+    "normalize_export",
+    "paid_lines",
+    "export_line_rejects",
+    "picking_list",
+    "picking_page_plan",
+    "packing_slips",
+    "packing_slip_lines",
+    "print_batch_pages",
+    "print_batch_elements",
+    "export_to_print_batch",
+    "clean_buyer_name",
+    "greeting",
+    "wrap_product_titles",
+    "product_title_lines",
+    "variation_lines",
+    "qty_text",
+    "row_height",
+    "print_date_label",
+    "order_sequence",
+    "order_headers_and_notes",
+    "export_batch_summary",
+    "daily_pick_demand",
+    "approx_distinct_orders_per_day",
+    "approx_top_inventory_skus",
+    "approx_order_size_quantiles",
+)
+
+
 # --- reference SQL (DuckDB, over the landed tables as views) --------------------------
 
 # White space as Python's str.strip sees it, in RE2 syntax.

@@ -93,6 +93,22 @@ def registry_as_of(spark: SparkSession, root: str) -> DataFrame:
     return rg.registry_as_of(read_table(spark, root, "order_registry"), REGISTRY_AS_OF)
 
 
+# The queries of this module, by name.
+QUERIES = (
+    "extract_listing_rows",
+    "parse_listing_rows",
+    "tag_store",
+    "first_seen_orders",
+    "insert_new_orders",
+    "refresh_order_registry",
+    "registry_from_saved_pages",
+    "registry_conflicts",
+    "export_orders_not_registered",
+    "registry_daily_intake",
+    "registry_as_of",
+)
+
+
 # --- reference SQL (DuckDB, over the landed tables as views) --------------------------
 
 _STORE = "CASE WHEN contains(coalesce({t}, ''), 'North Pier Store') THEN 'North Pier' ELSE 'Harbor' END"

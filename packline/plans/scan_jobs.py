@@ -101,6 +101,25 @@ def risky_commands_by_station(spark: SparkSession, root: str) -> DataFrame:
     return sc.risky_commands_by_station(_outcomes(spark, root))
 
 
+# The queries of this module, by name.
+QUERIES = (
+    "classify_scans",
+    "expand_commands",
+    "resolve_orders",
+    "match_scans",
+    "attach_current_order",
+    "scan_outcomes",
+    "scan_actions",
+    "scan_sessions",
+    "keystroke_scan_outcomes",
+    "idle_refreshes",
+    "station_hourly_activity",
+    "order_ship_requests",
+    "unshipped_registered_orders",
+    "risky_commands_by_station",
+)
+
+
 # --- reference SQL (DuckDB, over the landed tables as views) --------------------------
 
 _WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

@@ -18,9 +18,15 @@ from packline.session import work_path
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``by``; only the partitions present in ``df`` are replaced."""
+    """Write ``df`` partitioned by ``by``; only the partitions present in ``df`` are replaced.
+
+    The rebalance hint lets adaptive execution gather each partition value's
+    rows into few files, splitting a value too large for one task and merging
+    small ones, instead of every task writing a file per value it holds.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .format(fmt)
