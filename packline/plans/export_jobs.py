@@ -346,8 +346,3 @@ FROM lines WHERE product_status = 'Paid' AND inventory_sku IS NOT NULL
 GROUP BY ALL
 """
 
-APPROX_DISTINCT_ORDERS_PER_DAY_SQL = """
-SELECT CAST(timezone('UTC', exported_at) AS DATE) AS day, count(DISTINCT order_id) AS n_orders_est
-FROM export_lines WHERE product_status = 'Paid' AND order_id IS NOT NULL
-GROUP BY ALL
-"""
