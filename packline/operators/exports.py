@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packline.functions import text as tx
+from packline.operators.ranking import rank_by_key_then_position
 
 PAID = "Paid"
 NOTE_PREFIX = "Buyer's Note: "
@@ -136,9 +137,12 @@ def order_summary(order_lines: DataFrame) -> DataFrame:
 
 
 def sequence_orders(orders: DataFrame) -> DataFrame:
-    """Adds ``seq``: print order per batch by smallest paid SKU (nulls last), then first row."""
-    w = Window.partitionBy("batch_id").orderBy(F.col("min_sku").asc_nulls_last(), F.col("first_row").asc())
-    return orders.withColumn("seq", F.row_number().over(w))
+    """Adds ``seq``: print order per batch by smallest paid SKU (nulls last), then first row.
+
+    A batch may hold very many orders, so the rank is computed across
+    partitions rather than by one task per batch.
+    """
+    return rank_by_key_then_position(orders, ["batch_id"], "min_sku", "first_row", "seq")
 
 
 def order_sequence(lines: DataFrame) -> DataFrame:
