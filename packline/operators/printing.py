@@ -27,8 +27,10 @@ PICKING_TABLE_BOX = (0, 0, 298, 420)
 PICKING_DATE_BOX = (200, 400, 290, 415)
 
 
-def picking_page_plan(lines: DataFrame) -> DataFrame:
+def picking_page_plan(lines: DataFrame, max_batch_lines: int | None = None) -> DataFrame:
     """Each picking-list row of a batch with its height, page and slot on the page."""
+    if max_batch_lines is None:
+        max_batch_lines = ex.largest_batch_lines(lines)
     picks = ex.line_heights(ex.picking_list(lines))
     planned = paginate(
         picks.select("batch_id", "inventory_sku", "pick_rank", "height"),
@@ -37,7 +39,7 @@ def picking_page_plan(lines: DataFrame) -> DataFrame:
         height="height",
         top=ex.TABLE_TOP,
         close=ex.PAGE_CLOSE,
-        max_group_rows=ex.largest_batch_lines(lines),
+        max_group_rows=max_batch_lines,
     )
     return planned.select(
         "batch_id",
@@ -58,10 +60,14 @@ def _batch_page_counts(pages: DataFrame) -> DataFrame:
     return pages.groupBy("batch_id").agg(F.max("page_no").cast("int").alias("n_pick_pages"))
 
 
-def print_batch_pages(lines: DataFrame) -> DataFrame:
-    """The page sequence of every batch: picking pages first, then slips in slip order."""
-    pages = picking_pages(picking_page_plan(lines))
-    slips = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)))
+def print_batch_pages(lines: DataFrame, plan: DataFrame | None = None) -> DataFrame:
+    """The page sequence of every batch: picking pages first, then slips in slip order.
+
+    ``plan``, when given, is the batches' picking-page plan, already computed.
+    """
+    bound = ex.largest_batch_lines(lines)
+    pages = picking_pages(plan if plan is not None else picking_page_plan(lines, bound))
+    slips = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)), bound)
     counts = _batch_page_counts(pages)
     picking = pages.select(
         "batch_id",
@@ -99,11 +105,11 @@ def print_batch_elements(lines: DataFrame) -> DataFrame:
     and as QR payload, the line table and, when there is one, the buyer's note.
     Picking pages carry the line table and the print-date label.
     """
-    plan = picking_page_plan(lines)
-    pages = picking_pages(plan)
+    bound = ex.largest_batch_lines(lines)
+    pages = picking_pages(picking_page_plan(lines, bound))
     counts = _batch_page_counts(pages)
     labels = ex.batch_as_of(lines).select("batch_id", tx.print_date_label("as_of").alias("label"))
-    slips = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)))
+    slips = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)), bound)
 
     picking = pages.join(labels, "batch_id").select(
         "batch_id",

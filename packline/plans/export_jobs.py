@@ -179,6 +179,11 @@ def approx_order_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return an.approx_order_size_quantiles(_lines(spark, root))
 
 
+def slip_overflow_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders whose slip hides some of their lines."""
+    return ex.slip_overflow_orders(ex.packing_slip_lines(_lines(spark, root)))
+
+
 # The queries of this module, by name.
 QUERIES = (
     "normalize_export",
@@ -206,6 +211,7 @@ QUERIES = (
     "approx_distinct_orders_per_day",
     "approx_top_inventory_skus",
     "approx_order_size_quantiles",
+    "slip_overflow_orders",
 )
 
 

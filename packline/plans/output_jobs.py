@@ -23,11 +23,10 @@ def write_fulfilment_outputs(spark: SparkSession, root: str, out: str | None = N
     base = (out or work_path(spark, "fulfilment_outputs")).rstrip("/")
     lines = read_table(spark, root, "export_lines")
     layouts = read_table(spark, root, "layout_pages")
-    written = [
-        ("print_batch_pages", "batch_id", write_and_read(spark, pr.print_batch_pages(lines), f"{base}/print_batch_pages", "print_batch_pages", ["batch_id"])),
-        ("picking_page_plan", "batch_id", write_and_read(spark, pr.picking_page_plan(lines), f"{base}/picking_page_plan", "picking_page_plan", ["batch_id"])),
-        ("document_overlays", "doc_id", write_and_read(spark, dc.document_overlays(layouts), f"{base}/document_overlays", "document_overlays", ["doc_id"])),
-    ]
+    plan = write_and_read(spark, pr.picking_page_plan(lines), f"{base}/picking_page_plan", "picking_page_plan", ["batch_id"])
+    pages = write_and_read(spark, pr.print_batch_pages(lines, plan), f"{base}/print_batch_pages", "print_batch_pages", ["batch_id"])
+    overlays = write_and_read(spark, dc.document_overlays(layouts), f"{base}/document_overlays", "document_overlays", ["doc_id"])
+    written = [("print_batch_pages", "batch_id", pages), ("picking_page_plan", "batch_id", plan), ("document_overlays", "doc_id", overlays)]
     summaries = [
         df.groupBy(F.col(key).cast("string").alias("partition")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "partition", "rows"

@@ -126,3 +126,19 @@ def test_batch_summary_counts(spark, sf001):
         assert s.n_lines == n[b] and s.n_paid == paid.get(b, 0)
         assert s.n_pick_pages == pages.get(b, 0)
         assert s.n_slips == s.n_orders
+
+
+def test_slip_overflow_lists_orders_with_hidden_lines(spark):
+    long_order = [line(row_idx=i, order_no=1.0, product_name="x " * 40, product_variation="a:1,b:2") for i in range(1, 6)]
+    short_order = [line(row_idx=10, order_no=2.0)]
+    lines = table(spark, "export_lines", long_order + short_order)
+    got = ex.slip_overflow_orders(ex.packing_slip_lines(lines)).collect()
+    assert [(r.order_no, r.n_lines, r.n_drawn, r.n_visible) for r in got] == [(1, 5, 5, 4)]
+
+
+def test_order_ranks_agree_for_both_strategies(spark, sf001):
+    lines = read_table(spark, sf001, "export_lines")
+    orders = ex.paid_order_lines(lines).groupBy(*ex.ORDER_KEY).agg(F.min("sku").alias("min_sku"), F.min("row_idx").alias("first_row"))
+    by_window = {(r.batch_id, r.order_no): r.seq for r in ex.sequence_orders(orders, 1000).collect()}
+    by_pieces = {(r.batch_id, r.order_no): r.seq for r in ex.sequence_orders(orders, None).collect()}
+    assert by_window == by_pieces
