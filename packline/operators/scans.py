@@ -57,18 +57,19 @@ def lookup_orders(classified: DataFrame, registry: DataFrame) -> DataFrame:
     """Adds ``found`` and ``row_key`` to order scans (null for other kinds).
 
     An order scan is found when the registry held its number (exact match, as
-    stored) by the scan's time; its key is the earliest such row.
+    stored) by the scan's time; its key is the earliest such row. Only order
+    scans take part in the join, so the many empty or partial reads, which
+    share a handful of texts, never pile onto one join key.
     """
     earliest = rg.earliest_per_number(registry)
-    joined = classified.join(
-        earliest, (classified["kind"] == "order") & (classified["text"] == earliest["order_number"]), "left"
-    )
+    orders = classified.filter(F.col("kind") == "order")
+    joined = orders.join(earliest, orders["text"] == earliest["order_number"], "left")
     found = F.coalesce(F.col("reg_first_seen_at") <= F.col("ts"), F.lit(False))
-    return joined.select(
-        *classified.columns,
-        F.when(F.col("kind") == "order", found).alias("found"),
-        F.when(found & (F.col("kind") == "order"), F.col("reg_row_key")).alias("row_key"),
+    looked = joined.select(*classified.columns, found.alias("found"), F.when(found, F.col("reg_row_key")).alias("row_key"))
+    others = classified.filter(F.col("kind") != "order").select(
+        *classified.columns, F.lit(None).cast("boolean").alias("found"), F.lit(None).cast("string").alias("row_key")
     )
+    return looked.unionByName(others)
 
 
 def resolve_orders(looked_up: DataFrame, url_prefix: str = DETAIL_URL_PREFIX) -> DataFrame:
