@@ -108,3 +108,17 @@ def test_scan_kind(spark, raw, kind):
 def test_count_occurrences_is_non_overlapping(spark):
     df = spark.createDataFrame([("aaaa", "aa"), ("1234 123", "123"), ("x", "y")], "t string, k string")
     assert [r[0] for r in df.select(tx.count_occurrences(F.col("t"), F.col("k"))).collect()] == [2, 2, 0]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+PIECES = st.sampled_from(["a", "b", "é", "Z", "1", "-", " ", "  ", "x" * 12, "long-sleeve", "--", "_", "A1", "\t", "\n", "é-è", "a.b", "ß"])
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(PIECES, max_size=30).map("".join), min_size=1, max_size=40), st.sampled_from([5, 10, 32]))
+def test_wrap_equals_greedy_wrapper_on_random_text(spark, texts, width):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(tx.wrap_text(F.col("v"), width)).collect()]
+    assert got == [textwrap.TextWrapper(width=width, expand_tabs=False).wrap(t) for t in texts]
