@@ -1,13 +1,18 @@
 """Column expressions for the printed text of slips, picking pages and scans.
 
-All of these stay in the JVM. Word wrapping follows the greedy rules of
-Python's ``textwrap`` (breaks at spaces and after hyphens between letters,
-over-long words cut to fill the line) as a regular expression that splits the
-text into pieces and a fold over the pieces.
+All of these stay in the JVM except ``wrap_text``. Word wrapping follows the
+greedy rules of Python's ``textwrap`` (breaks at spaces and after hyphens
+between letters, over-long words cut to fill the line); ``wrap_text`` runs it
+in an Arrow-batched pandas UDF that wraps each distinct title once per batch,
+and ``wrap_text_jvm`` states the same rules as a regular expression that splits
+the text into pieces and a fold over the pieces.
 """
 
 from __future__ import annotations
 
+import textwrap
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -148,9 +153,38 @@ def wrap_text_jvm(text, width: int = TITLE_WIDTH) -> Column:
     return F.when(_col(text).isNull(), F.array().cast("array<string>")).otherwise(done)
 
 
+def wrap_lines_py(text: str | None, width: int = TITLE_WIDTH) -> list[str]:
+    """Greedy word wrap of one text with Python's wrapper (white space mapped to spaces)."""
+    if not isinstance(text, str):
+        return []
+    return textwrap.TextWrapper(width=width, expand_tabs=False).wrap(text)
+
+
 def wrap_text(text, width: int = TITLE_WIDTH) -> Column:
-    """Greedy word wrap as an array of lines (see :func:`wrap_text_jvm`)."""
-    return wrap_text_jvm(text, width)
+    """Greedy word wrap as an array of lines, as an Arrow-batched pandas UDF.
+
+    Product titles repeat across very many order lines, so each batch wraps
+    every distinct text once; measured on the order lines this is several
+    times faster than the row-by-row fold of :func:`wrap_text_jvm`, which
+    gives the same lines without Python workers.
+    """
+
+    @F.pandas_udf("array<string>")
+    def _wrap(texts: pd.Series) -> pd.Series:
+        wrapper = textwrap.TextWrapper(width=width, expand_tabs=False)
+        memo: dict[str, list[str]] = {}
+
+        def one(s):
+            if not isinstance(s, str):
+                return []
+            lines = memo.get(s)
+            if lines is None:
+                lines = memo[s] = wrapper.wrap(s)
+            return lines
+
+        return texts.map(one)
+
+    return _wrap(_col(text))
 
 
 def title_wrap(product_name, width: int = TITLE_WIDTH) -> Column:

@@ -118,7 +118,9 @@ PIECES = st.sampled_from(["a", "b", "é", "Z", "1", "-", " ", "  ", "x" * 12, "l
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(PIECES, max_size=30).map("".join), min_size=1, max_size=40), st.sampled_from([5, 10, 32]))
-def test_wrap_equals_greedy_wrapper_on_random_text(spark, texts, width):
+def test_both_wraps_equal_greedy_wrapper_on_random_text(spark, texts, width):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
-    got = [r[0] for r in df.select(tx.wrap_text(F.col("v"), width)).collect()]
-    assert got == [textwrap.TextWrapper(width=width, expand_tabs=False).wrap(t) for t in texts]
+    expected = [textwrap.TextWrapper(width=width, expand_tabs=False).wrap(t) for t in texts]
+    got = df.select(tx.wrap_text(F.col("v"), width).alias("udf"), tx.wrap_text_jvm(F.col("v"), width).alias("jvm")).collect()
+    assert [r.udf for r in got] == expected
+    assert [r.jvm for r in got] == expected
