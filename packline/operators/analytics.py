@@ -18,7 +18,7 @@ ORDER_SIZE_PROBS = (0.5, 0.9, 0.99, 0.999)
 
 def daily_pick_demand(lines: DataFrame) -> DataFrame:
     """Paid quantity to pick per inventory SKU and UTC day."""
-    paid = ex.paid_lines(lines).filter(F.col("inventory_sku").isNotNull())
+    paid = ex.paid_lines(lines.filter(F.col("inventory_sku").isNotNull()))
     return paid.groupBy(tx.utc_date("exported_at").alias("day"), "inventory_sku").agg(
         F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty_total"),
         F.count_distinct("batch_id").alias("n_batches"),
@@ -32,7 +32,7 @@ def approx_distinct_orders_per_day(lines: DataFrame, rsd: float = 0.01) -> DataF
     Copies of a line do not change a distinct count, so no de-duplication
     shuffle is needed; the sketch aggregates map-side.
     """
-    paid = lines.filter(ex.is_paid() & F.col("order_id").isNotNull())
+    paid = lines.filter((F.col("product_status") == ex.PAID) & F.col("order_id").isNotNull())
     return paid.groupBy(tx.utc_date("exported_at").alias("day")).agg(
         F.approx_count_distinct("order_id", rsd).alias("n_orders_est")
     )
@@ -45,7 +45,7 @@ def top_inventory_skus(lines: DataFrame, min_share: float = 0.0075) -> DataFrame
     is returned with its true quantity. The grand total is a one-row aggregate
     joined on a constant key, so its size is fixed.
     """
-    paid = ex.paid_lines(lines).filter(F.col("inventory_sku").isNotNull() & F.col("qty").isNotNull())
+    paid = ex.paid_lines(lines.filter(F.col("inventory_sku").isNotNull() & F.col("qty").isNotNull()))
     per_sku = paid.groupBy("inventory_sku").agg(F.sum("qty").alias("qty_est"))
     total = per_sku.agg(F.sum("qty_est").alias("_q")).withColumn("_k", F.lit(0))
     joined = per_sku.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
@@ -56,7 +56,7 @@ def top_inventory_skus(lines: DataFrame, min_share: float = 0.0075) -> DataFrame
 
 def approx_order_size_quantiles(lines: DataFrame, probs=ORDER_SIZE_PROBS, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of paid lines per order (rank error about n / accuracy)."""
-    paid = ex.paid_lines(lines).filter(F.col("order_no").isNotNull())
+    paid = ex.paid_lines(lines.filter(F.col("order_no").isNotNull()))
     sizes = paid.groupBy("batch_id", "order_no").agg(F.count(F.lit(1)).alias("size"))
     q = sizes.agg(F.percentile_approx("size", list(probs), accuracy).alias("_q"))
     ps = F.array(*[F.lit(float(p)) for p in probs])

@@ -65,8 +65,13 @@ def is_paid(column: str = "product_status", value: str = PAID) -> F.Column:
 
 
 def paid_lines(lines: DataFrame, column: str = "product_status", value: str = PAID) -> DataFrame:
-    """Distinct lines whose status is exactly ``value``."""
-    return distinct_lines(lines).filter(is_paid(column, value))
+    """Distinct lines whose status is exactly ``value``.
+
+    Copies of a line are equal rows, so the status filter runs before the
+    de-duplication: it reaches the Parquet scan and the shuffle carries paid
+    lines only.
+    """
+    return distinct_lines(lines.filter(F.col(column) == F.lit(value)))
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def picking_list(lines: DataFrame) -> DataFrame:
     column on its own. Rows are ranked per batch by their SKU (code-point order,
     nulls last), ties broken by inventory SKU.
     """
-    paid = paid_lines(lines).filter(F.col("inventory_sku").isNotNull())
+    paid = paid_lines(lines.filter(F.col("inventory_sku").isNotNull()))
     paid = paid.withColumn("product_variation", F.coalesce("product_variation", F.lit("")))
     picks = paid.groupBy("batch_id", "inventory_sku").agg(
         F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty_total"),
@@ -112,7 +117,8 @@ def sort_picking_list(picks: DataFrame) -> DataFrame:
 
 def paid_order_lines(lines: DataFrame) -> DataFrame:
     """Paid lines that belong to an order: order_no is a whole number."""
-    return paid_lines(lines).withColumn("order_no", whole_order_no("order_no")).filter(F.col("order_no").isNotNull())
+    paid = paid_lines(lines.filter(F.col("order_no").isNotNull()))
+    return paid.withColumn("order_no", whole_order_no("order_no")).filter(F.col("order_no").isNotNull())
 
 
 def order_summary(order_lines: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def export_orders_not_registered(spark: SparkSession, root: str) -> DataFrame:
     """Paid export order IDs the registry never saw."""
     lines = read_table(spark, root, "export_lines")
-    paid = lines.filter(ex.is_paid() & F.col("order_id").isNotNull())
+    paid = lines.filter((F.col("product_status") == ex.PAID) & F.col("order_id").isNotNull())
     orders = paid.groupBy("order_id").agg(
         F.count_distinct("batch_id").cast("int").alias("n_batches"), F.min("exported_at").alias("first_exported_at")
     )
