@@ -140,8 +140,14 @@ def _parsed(layout_pages: DataFrame) -> DataFrame:
     return parse_layout_pages(layout_pages).filter(F.col("reject_reason").isNull())
 
 
-def read_layout_blocks(layout_pages: DataFrame) -> DataFrame:
-    """One row per block of every parsed page, in reading order, with its first span."""
+def layout_block_rows(layout_pages: DataFrame) -> DataFrame:
+    """One row per block of every parsed page, with all of the block's span texts.
+
+    The layout JSON (images included) is parsed once; the block rows, which no
+    longer carry image data, are then hash-partitioned by page so the page
+    windows and aggregates that follow need no further shuffle and every later
+    step reads them from that one exchange.
+    """
     pages = _parsed(layout_pages)
     blocks = pages.select(
         *PAGE_KEY,
@@ -151,7 +157,8 @@ def read_layout_blocks(layout_pages: DataFrame) -> DataFrame:
     )
     span = F.get(F.get(F.col("b.lines"), 0)["spans"], 0)
     bbox = span["bbox"]
-    return blocks.select(
+    spans = F.flatten(F.filter(F.transform("b.lines", lambda ln: ln["spans"]["text"]), lambda texts: texts.isNotNull()))
+    rows = blocks.select(
         *PAGE_KEY,
         F.col("block_no").cast("int").alias("block_no"),
         F.col("b.image").isNotNull().alias("is_image"),
@@ -162,16 +169,22 @@ def read_layout_blocks(layout_pages: DataFrame) -> DataFrame:
         F.get(bbox, 3).alias("y1"),
         "width",
         "height",
+        spans.alias("span_texts"),
     )
+    return rows.repartition(*PAGE_KEY)
 
 
-def span_texts(layout_pages: DataFrame) -> DataFrame:
-    """Every span text of every parsed page, one row per span."""
-    pages = _parsed(layout_pages)
-    blocks = pages.select(*PAGE_KEY, F.posexplode("layout.blocks").alias("block_no", "b"))
-    lines = blocks.select(*BLOCK_KEY, F.posexplode("b.lines").alias("line_no", "l"))
-    spans = lines.select(*BLOCK_KEY, "line_no", F.posexplode("l.spans").alias("span_no", "s"))
-    return spans.select(*BLOCK_KEY, "line_no", "span_no", F.col("s.text").alias("text")).filter(
+BLOCK_COLUMNS = ["doc_id", "page_no", "block_no", "is_image", "text", "x0", "y0", "x1", "y1", "width", "height"]
+
+
+def read_layout_blocks(layout_pages: DataFrame) -> DataFrame:
+    """One row per block of every parsed page, in reading order, with its first span."""
+    return layout_block_rows(layout_pages).select(*BLOCK_COLUMNS)
+
+
+def span_texts(block_rows: DataFrame) -> DataFrame:
+    """Every span text of the blocks, one row per span (from :func:`layout_block_rows`)."""
+    return block_rows.select(*BLOCK_KEY, F.posexplode("span_texts").alias("span_no", "text")).filter(
         F.col("text").isNotNull()
     )
 
@@ -213,22 +226,20 @@ def scale_boxes(blocks: DataFrame) -> DataFrame:
 def anchor_blocks(blocks: DataFrame) -> DataFrame:
     """Non-image blocks whose previous block, across page breaks, is an image.
 
-    Adds ``crosses_page``: the image is the last block of an earlier page.
+    Inside a page the previous block comes from a window over the page; for a
+    page's first block it is the last block of the document's previous parsed
+    page, carried over by a window over one summary row per page. Adds
+    ``crosses_page``: the image is the last block of an earlier page.
     """
     in_page = Window.partitionBy(*PAGE_KEY).orderBy("block_no")
-    prev_in_page = F.lag("is_image").over(in_page)
     page_last = blocks.groupBy(*PAGE_KEY).agg(F.max_by("is_image", "block_no").alias("_last_is_image"))
     by_doc = Window.partitionBy("doc_id").orderBy("page_no")
     carried = page_last.select(*PAGE_KEY, F.lag("_last_is_image").over(by_doc).alias("_prev_page_image"))
-    first_blocks = blocks.filter(F.col("block_no") == 0)
-    later = blocks.withColumn("_prev_image", prev_in_page).filter(F.col("block_no") > 0)
-    crossing = first_blocks.join(carried, PAGE_KEY, "left").withColumn("_prev_image", F.col("_prev_page_image")).drop(
-        "_prev_page_image"
-    )
-    later = later.withColumn("crosses_page", F.lit(False))
-    crossing = crossing.withColumn("crosses_page", F.lit(True))
-    both = later.unionByName(crossing)
-    return both.filter(~F.col("is_image") & F.coalesce(F.col("_prev_image"), F.lit(False))).drop("_prev_image")
+    with_prev = blocks.withColumn("_prev_in_page", F.lag("is_image").over(in_page)).join(carried, PAGE_KEY, "left")
+    first = F.col("block_no") == 0
+    prev_image = F.when(first, F.col("_prev_page_image")).otherwise(F.col("_prev_in_page"))
+    anchors = with_prev.filter(~F.col("is_image") & F.coalesce(prev_image, F.lit(False)))
+    return anchors.withColumn("crosses_page", first).drop("_prev_in_page", "_prev_page_image")
 
 
 def anchor_tokens(anchors: DataFrame) -> DataFrame:
@@ -248,14 +259,14 @@ def token_occurrences(tokens: DataFrame, spans: DataFrame) -> DataFrame:
     doc_tokens = tokens.select("doc_id", "token").filter(F.col("token").isNotNull()).distinct()
     lengths = doc_tokens.select("doc_id", F.length("token").alias("_len")).distinct()
     words = spans.select(
-        *BLOCK_KEY, "line_no", "span_no", F.posexplode(F.regexp_extract_all("text", F.lit(r"([\p{L}\p{N}_]+)"), 1)).alias("_w_no", "_word")
+        *BLOCK_KEY, "span_no", F.posexplode(F.regexp_extract_all("text", F.lit(r"([\p{L}\p{N}_]+)"), 1)).alias("_w_no", "_word")
     )
     cut = words.join(lengths, "doc_id").filter(F.length("_word") >= F.col("_len"))
     pieces = cut.select(
         "*",
         F.explode(F.sequence(F.lit(1), F.length("_word") - F.col("_len") + 1)).alias("_pos"),
-    ).select(*BLOCK_KEY, "line_no", "span_no", "_w_no", "_word", F.substring("_word", F.col("_pos"), F.col("_len")).alias("token"))
-    hits = pieces.join(doc_tokens, ["doc_id", "token"]).dropDuplicates(BLOCK_KEY + ["line_no", "span_no", "_w_no", "token"])
+    ).select(*BLOCK_KEY, "span_no", "_w_no", "_word", F.substring("_word", F.col("_pos"), F.col("_len")).alias("token"))
+    hits = pieces.join(doc_tokens, ["doc_id", "token"]).dropDuplicates(BLOCK_KEY + ["span_no", "_w_no", "token"])
     counted = hits.select("doc_id", "token", tx.count_occurrences(F.col("_word"), F.col("token")).alias("_n"))
     totals = counted.groupBy("doc_id", "token").agg(F.sum("_n").cast("int").alias("occurrences"))
     return doc_tokens.join(totals, ["doc_id", "token"], "left").select(
@@ -312,7 +323,7 @@ def document_overlays(layout_pages: DataFrame, doc_ids: DataFrame | None = None)
     """The overlay marks of every (or every listed) document, from its layout pages."""
     if doc_ids is not None:
         layout_pages = layout_pages.join(doc_ids, "doc_id", "left_semi")
-    blocks = read_layout_blocks(layout_pages)
-    anchors = anchor_tokens(anchor_blocks(with_scaled_box(blocks)))
-    flagged = flag_repeated_orders(anchors, span_texts(layout_pages))
+    rows = layout_block_rows(layout_pages)
+    anchors = anchor_tokens(anchor_blocks(with_scaled_box(rows.select(*BLOCK_COLUMNS))))
+    flagged = flag_repeated_orders(anchors, span_texts(rows))
     return overlay_elements(flagged)

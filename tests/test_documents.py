@@ -43,11 +43,11 @@ def test_anchor_across_a_page_break_and_a_rejected_page(spark):
 
 def test_substring_repeats_and_exact_repeats(spark):
     pages = [page(7, 0, [block(image=True), block("123"), block(image=True), block("1234")])]
-    lp = layouts(spark, pages)
-    anchors = dc.anchor_tokens(dc.anchor_blocks(dc.read_layout_blocks(lp)))
-    sub = {r.token: (r.occurrences, r.repeated) for r in dc.flag_repeated_orders(anchors, dc.span_texts(lp)).collect()}
+    rows = dc.layout_block_rows(layouts(spark, pages))
+    anchors = dc.anchor_tokens(dc.anchor_blocks(rows.select(*dc.BLOCK_COLUMNS)))
+    sub = {r.token: (r.occurrences, r.repeated) for r in dc.flag_repeated_orders(anchors, dc.span_texts(rows)).collect()}
     assert sub == {"123": (2, True), "1234": (1, False)}
-    exact = {r.token: r.repeated for r in dc.flag_repeated_orders(anchors, dc.span_texts(lp), match="exact").collect()}
+    exact = {r.token: r.repeated for r in dc.flag_repeated_orders(anchors, dc.span_texts(rows), match="exact").collect()}
     assert exact == {"123": False, "1234": False}
 
 
