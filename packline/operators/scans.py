@@ -261,13 +261,45 @@ def idle_refreshes(classified: DataFrame, idle_micros: int = IDLE_MICROS) -> Dat
 # --- keystrokes ---------------------------------------------------------------------
 
 
-def scan_sessions(keys: DataFrame, gap: str = "2 seconds") -> DataFrame:
-    """Keystrokes grouped into scans: a key more than ``gap`` after the previous one
-    of its station starts a new scan (a key exactly ``gap`` later continues it)."""
-    keys = keys.dropDuplicates(["key_seq"])
-    sessions = keys.groupBy("station_id", F.session_window("ts", gap).alias("w")).agg(
-        F.array_sort(F.collect_list(F.struct("ts", "key_seq", "ch"))).alias("_keys")
+SESSION_CHUNK_MICROS = tx.HOUR_MICROS
+
+
+def scan_sessions(keys: DataFrame, gap_seconds: float = 2.0, chunk_micros: int = SESSION_CHUNK_MICROS) -> DataFrame:
+    """Keystrokes grouped into scans: a key more than ``gap_seconds`` after the previous
+    key of its station starts a new scan (a key exactly that much later continues it).
+
+    Keys are ordered per station by (ts, key_seq). Each key's predecessor and
+    the scan it belongs to come from a window per station and hour; the first
+    keys of an hour take them from a small per-hour summary carried across the
+    station's hours. Only the keys of one scan are ever gathered together.
+    """
+    gap = int(round(gap_seconds * 1_000_000))
+    keys = keys.dropDuplicates(["key_seq"]).withColumn("_chunk", _chunk("ts", chunk_micros))
+    order = F.struct("ts", "key_seq")
+    local = Window.partitionBy("station_id", "_chunk").orderBy("ts", "key_seq")
+
+    bounds = keys.groupBy("station_id", "_chunk").agg(F.max("ts").alias("_last_ts"))
+    prior = Window.partitionBy("station_id").orderBy("_chunk")
+    bounds = bounds.select("station_id", "_chunk", F.lag("_last_ts").over(prior).alias("_prev_chunk_ts"))
+    keyed = keys.join(bounds, ["station_id", "_chunk"], "left")
+
+    prev = F.coalesce(F.lag("ts").over(local), F.col("_prev_chunk_ts"))
+    starts = prev.isNull() | ((F.unix_micros("ts") - F.unix_micros(prev)) > F.lit(gap))
+    keyed = keyed.withColumn("_start", F.when(starts, order))
+    keyed = keyed.withColumn(
+        "_local_scan", F.last("_start", ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+    last_start = keyed.groupBy("station_id", "_chunk").agg(F.max("_start").alias("_chunk_last_start"))
+    carried = last_start.select(
+        "station_id",
+        "_chunk",
+        F.last("_chunk_last_start", ignorenulls=True).over(prior.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_scan"),
+    )
+    assigned = keyed.join(carried, ["station_id", "_chunk"], "left").withColumn(
+        "_scan", F.coalesce("_local_scan", "_in_scan")
     )
+    sessions = assigned.groupBy("station_id", "_scan").agg(F.array_sort(F.collect_list(F.struct("ts", "key_seq", "ch"))).alias("_keys"))
     return sessions.select(
         "station_id",
         F.col("_keys")[0]["ts"].alias("scan_start"),

@@ -85,3 +85,14 @@ def test_idle_signals_every_thirty_minutes(spark):
     events = table(spark, "scan_events", [scan(1, 0, "x"), scan(2, 61 * 60, "x"), scan(3, 121 * 60, "x"), scan(4, 0, "y", station=2)])
     got = sorted((r.station_id, r.signal_at) for r in sc.idle_refreshes(sc.classify(sc.distinct_scans(events))).collect())
     assert got == [(1, seen(30 * 60)), (1, seen(60 * 60)), (1, seen(91 * 60))]
+
+
+def test_sessions_continue_across_hours_and_restart_after_silence(spark):
+    hour = 3600
+    keys = table(
+        spark,
+        "keystrokes",
+        [key(1, hour - 0.5, "4"), key(2, hour + 1.0, "2"), key(3, hour + 2.0, "\n"), key(4, 3 * hour, "P"), key(5, 3 * hour + 2.0, "X")],
+    )
+    got = sc.scan_sessions(keys, chunk_micros=hour * 1_000_000).orderBy("scan_start").collect()
+    assert [(r.n_keys, r.text) for r in got] == [(3, "42\n"), (2, "PX")]
