@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from packline.operators import documents as dc
 from rows import table
@@ -31,6 +30,7 @@ def test_anchor_needs_an_image_right_before(spark):
 def test_anchor_across_a_page_break_and_a_rejected_page(spark):
     pages = [
         page(1, 0, [block("x"), block(image=True)]),
+        # A page whose JSON is cut off, made up for the test.
         {"doc_id": 1, "page_no": 1, "layout_json": '{"width": 298, "blocks": [ {"number"'},
         page(1, 2, [block("2603ABC (COD)"), block("tail")]),
         page(2, 0, [block("first")]),

@@ -1,6 +1,5 @@
 """Scan classification, lookups as of scan time, the current order and keystroke sessions."""
 
-import datetime as dt
 
 from packline.operators import scans as sc
 from rows import at, seen, table
