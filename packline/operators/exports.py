@@ -220,9 +220,21 @@ def packing_slip_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Row counts up to which the whole table's count is used as the batch bound.
+COUNT_BOUND_ROWS = 1_000_000
+
+
 def largest_batch_lines(lines: DataFrame) -> int:
-    """The most lines any batch has, copies included: a bound on its picking rows
-    or orders. One small aggregate job whose result is a single number."""
+    """An upper bound on the lines of any batch, copies included: a bound on its
+    picking rows or orders.
+
+    A table of at most ``COUNT_BOUND_ROWS`` rows is bounded by its row count
+    (read from file footers); a larger one by its largest batch, one small
+    aggregate job whose result is a single number.
+    """
+    total = lines.count()
+    if total <= COUNT_BOUND_ROWS:
+        return int(total)
     largest = lines.groupBy("batch_id").count().agg(F.max("count")).first()[0]
     return int(largest or 0)
 

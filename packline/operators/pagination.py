@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_CHUNK_ROWS = 4096
+# Groups of up to this many rows are filled in one pass inside one task.
+SINGLE_PASS_ROWS = 1_000_000
 
 
 def _key_fields(df: DataFrame, by: list[str]) -> list[T.StructField]:
@@ -41,6 +43,7 @@ def paginate(
     close: int = 80,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_group_rows: int | None = None,
+    single_pass_rows: int = SINGLE_PASS_ROWS,
 ) -> DataFrame:
     """Adds ``page_no`` and ``slot`` (both 1-based) to every row.
 
@@ -49,10 +52,10 @@ def paginate(
     unit and must be positive.
 
     ``max_group_rows``, when given, is an upper bound on the rows of any group.
-    When it is at most ``chunk_rows``, every group fits one task and is filled
-    in a single grouped pass; otherwise the chunked scan runs.
+    When it is at most ``single_pass_rows``, every group fits one task and is
+    filled in a single grouped pass; otherwise the chunked scan runs.
     """
-    if max_group_rows is not None and max_group_rows <= chunk_rows:
+    if max_group_rows is not None and max_group_rows <= single_pass_rows:
         return _fill_whole_groups(rows, by, order, height, top, close)
     return _paginate_chunked(rows, by, order, height, top, close, chunk_rows)
 

@@ -51,7 +51,7 @@ def test_matches_brute_force_across_chunks(spark, chunk_rows):
         assert [placed[(g, i + 1)] for i in range(len(hs))] == brute_force(hs)
 
 
-@pytest.mark.parametrize("bound", [40, 4096])
+@pytest.mark.parametrize("bound", [40, 4096, 10**9])
 def test_single_pass_when_groups_fit_one_task(spark, bound):
     rnd = random.Random(11)
     groups = {f"g{k}": [rnd.choice([3, 5, 7]) for _ in range(rnd.randint(1, 40))] for k in range(8)}
