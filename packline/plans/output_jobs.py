@@ -3,11 +3,15 @@
 Print batches and picking-page plans are partitioned by batch, document
 overlays by document. Each write replaces only the partitions present in the
 new data (dynamic partition overwrite), so re-running a batch or a document
-rewrites exactly its own files and leaves every other partition in place.
+rewrites exactly its own files and leaves every other partition in place. The
+export tables and the document overlays do not depend on each other, so they
+are submitted as concurrent Spark jobs from two driver threads.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +27,18 @@ def write_fulfilment_outputs(spark: SparkSession, root: str, out: str | None = N
     base = (out or work_path(spark, "fulfilment_outputs")).rstrip("/")
     lines = read_table(spark, root, "export_lines")
     layouts = read_table(spark, root, "layout_pages")
-    plan = write_and_read(spark, pr.picking_page_plan(lines), f"{base}/picking_page_plan", "picking_page_plan", ["batch_id"])
-    pages = write_and_read(spark, pr.print_batch_pages(lines, plan), f"{base}/print_batch_pages", "print_batch_pages", ["batch_id"])
-    overlays = write_and_read(spark, dc.document_overlays(layouts), f"{base}/document_overlays", "document_overlays", ["doc_id"])
+
+    def export_tables():
+        plan = write_and_read(spark, pr.picking_page_plan(lines), f"{base}/picking_page_plan", "picking_page_plan", ["batch_id"])
+        pages = write_and_read(spark, pr.print_batch_pages(lines, plan), f"{base}/print_batch_pages", "print_batch_pages", ["batch_id"])
+        return plan, pages
+
+    def overlay_table():
+        return write_and_read(spark, dc.document_overlays(layouts), f"{base}/document_overlays", "document_overlays", ["doc_id"])
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        exports, overlays = pool.submit(export_tables), pool.submit(overlay_table)
+        (plan, pages), overlays = exports.result(), overlays.result()
     written = [("print_batch_pages", "batch_id", pages), ("picking_page_plan", "batch_id", plan), ("document_overlays", "doc_id", overlays)]
     summaries = [
         df.groupBy(F.col(key).cast("string").alias("partition")).agg(F.count(F.lit(1)).alias("rows")).select(
