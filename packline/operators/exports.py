@@ -268,3 +268,16 @@ def slip_overflow_orders(slip_lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("on_canvas"), 1)).cast("int").alias("n_visible"),
     )
     return per_order.filter(F.col("n_visible") < F.col("n_lines"))
+
+
+def export_landing_copies(lines: DataFrame) -> DataFrame:
+    """Per batch: rows landed, distinct lines and the copies between them, which a
+    workbook landing more than once leaves behind. Batches without copies are
+    listed too, so the report shows every batch."""
+    per_line = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return per_line.groupBy("batch_id").agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_lines"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("n_copies"),
+        F.count(F.when(F.col("_n") > 1, 1)).alias("n_copied_lines"),
+    )

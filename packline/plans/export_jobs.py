@@ -184,6 +184,11 @@ def slip_overflow_orders(spark: SparkSession, root: str) -> DataFrame:
     return ex.slip_overflow_orders(ex.packing_slip_lines(_lines(spark, root)))
 
 
+def export_landing_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Copied lines per batch, left by workbooks that landed more than once."""
+    return ex.export_landing_copies(_lines(spark, root))
+
+
 # The queries of this module, by name.
 QUERIES = (
     "normalize_export",
@@ -212,6 +217,7 @@ QUERIES = (
     "approx_top_inventory_skus",
     "approx_order_size_quantiles",
     "slip_overflow_orders",
+    "export_landing_copies",
 )
 
 
@@ -352,3 +358,10 @@ FROM lines WHERE product_status = 'Paid' AND inventory_sku IS NOT NULL
 GROUP BY ALL
 """
 
+
+EXPORT_LANDING_COPIES_SQL = """
+WITH per_line AS (SELECT batch_id, row_idx, count(*) AS n FROM export_lines GROUP BY batch_id, row_idx)
+SELECT batch_id, sum(n) AS n_rows, count(*) AS n_lines, sum(n) - count(*) AS n_copies,
+  count(*) FILTER (WHERE n > 1) AS n_copied_lines
+FROM per_line GROUP BY batch_id
+"""
