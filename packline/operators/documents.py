@@ -5,9 +5,9 @@ are parsed with a declared schema by ``from_json`` and flattened to one row per
 block. Order numbers on a picking list are the text blocks printed right after
 an image (the barcode); the block before a page's first block is the last
 block of the previous parsed page, so anchors are found per page with a window
-over the page's blocks plus a per-page summary that carries the last block of
-each page to the next one. No window or group ever spans a whole document's
-blocks.
+over the page's blocks plus per-page summaries that carry the last block of
+each page to the next one, themselves chained in runs of pages. No window or
+group ever spans a whole document.
 """
 
 from __future__ import annotations
@@ -223,18 +223,39 @@ def scale_boxes(blocks: DataFrame) -> DataFrame:
     return with_scaled_box(boxed).select(*BLOCK_KEY, "sx0", "sy0", "sx1", "sy1")
 
 
+PAGE_CHUNK = 4096
+
+
+def _previous_page_last_image(blocks: DataFrame, page_chunk: int | None = None) -> DataFrame:
+    """Per (doc_id, page_no): whether the last block of the document's previous
+    parsed page is an image (null on its first page).
+
+    Pages are summarised to one row each; a window over each run of
+    ``page_chunk`` page numbers finds the previous page inside the run, and the
+    first page of a run takes the last page of the document's previous
+    non-empty run from one summary row per run.
+    """
+    page_chunk = page_chunk or PAGE_CHUNK
+    pages = blocks.groupBy(*PAGE_KEY).agg(F.max_by("is_image", "block_no").alias("_last_is_image"))
+    pages = pages.withColumn("_run", F.floor(F.col("page_no") / F.lit(page_chunk)).cast("long"))
+    in_run = Window.partitionBy("doc_id", "_run").orderBy("page_no")
+    runs = pages.groupBy("doc_id", "_run").agg(F.max_by("_last_is_image", "page_no").alias("_run_last"))
+    runs = runs.select("doc_id", "_run", F.lag("_run_last").over(Window.partitionBy("doc_id").orderBy("_run")).alias("_prev_run_last"))
+    pages = pages.join(runs, ["doc_id", "_run"], "left")
+    prev = F.when(F.lag("page_no").over(in_run).isNull(), F.col("_prev_run_last")).otherwise(F.lag("_last_is_image").over(in_run))
+    return pages.select(*PAGE_KEY, prev.alias("_prev_page_image"))
+
+
 def anchor_blocks(blocks: DataFrame) -> DataFrame:
     """Non-image blocks whose previous block, across page breaks, is an image.
 
     Inside a page the previous block comes from a window over the page; for a
     page's first block it is the last block of the document's previous parsed
-    page, carried over by a window over one summary row per page. Adds
-    ``crosses_page``: the image is the last block of an earlier page.
+    page (:func:`_previous_page_last_image`). Adds ``crosses_page``: the image
+    is the last block of an earlier page.
     """
     in_page = Window.partitionBy(*PAGE_KEY).orderBy("block_no")
-    page_last = blocks.groupBy(*PAGE_KEY).agg(F.max_by("is_image", "block_no").alias("_last_is_image"))
-    by_doc = Window.partitionBy("doc_id").orderBy("page_no")
-    carried = page_last.select(*PAGE_KEY, F.lag("_last_is_image").over(by_doc).alias("_prev_page_image"))
+    carried = _previous_page_last_image(blocks)
     with_prev = blocks.withColumn("_prev_in_page", F.lag("is_image").over(in_page)).join(carried, PAGE_KEY, "left")
     first = F.col("block_no") == 0
     prev_image = F.when(first, F.col("_prev_page_image")).otherwise(F.col("_prev_in_page"))

@@ -80,3 +80,18 @@ def test_document_text_in_page_order(spark):
     rows = [{"doc_id": 1, "page_no": 1, "text": "b"}, {"doc_id": 1, "page_no": 0, "text": "a"}, {"doc_id": 1, "page_no": 0, "text": "a"}]
     r = dc.document_stats(table(spark, "doc_pages", rows)).first()
     assert (r.n_pages, r.full_text, r.chars) == (2, "ab", 2)
+
+
+def test_anchor_across_page_runs(spark, monkeypatch):
+    monkeypatch.setattr(dc, "PAGE_CHUNK", 2)
+    pages = [
+        page(5, 0, [block("a")]),
+        page(5, 1, [block(image=True)]),
+        page(5, 3, [block("ORD1")]),
+        page(5, 4, [block(image=True)]),
+        page(5, 9, [block("ORD2"), block(image=True)]),
+        page(5, 10, [block("ORD3")]),
+    ]
+    blocks = dc.read_layout_blocks(layouts(spark, pages))
+    got = dc.anchor_blocks(blocks).orderBy("page_no").collect()
+    assert [(r.page_no, r.text, r.crosses_page) for r in got] == [(3, "ORD1", True), (9, "ORD2", True), (10, "ORD3", True)]
