@@ -246,9 +246,9 @@ def next_event(events: DataFrame, by: str, ts: str, chunk_micros: int = CHUNK_MI
     )
 
 
-def idle_refreshes(classified: DataFrame, idle_micros: int = IDLE_MICROS) -> DataFrame:
+def idle_refreshes(classified: DataFrame, idle_micros: int = IDLE_MICROS, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
     """A refresh signal at every whole idle period between consecutive scans of a station."""
-    pairs = next_event(classified, "station_id", "ts").filter(F.col("next_ts").isNotNull())
+    pairs = next_event(classified, "station_id", "ts", chunk_micros).filter(F.col("next_ts").isNotNull())
     a, b = F.unix_micros("ts"), F.unix_micros("next_ts")
     n = F.floor((b - a - F.lit(1)) / F.lit(idle_micros)).cast("long")
     pairs = pairs.withColumn("_n", n).filter(F.col("_n") >= 1)

@@ -2,6 +2,8 @@
 
 
 from packline.operators import scans as sc
+import datetime as dt
+
 from rows import at, seen, table
 
 ORDER_A = "26030200000AAA"
@@ -95,3 +97,81 @@ def test_sessions_continue_across_hours_and_restart_after_silence(spark):
     )
     got = sc.scan_sessions(keys, chunk_micros=hour * 1_000_000).orderBy("scan_start").collect()
     assert [(r.n_keys, r.text) for r in got] == [(3, "42\n"), (2, "PX")]
+
+
+def _brute_force_current_order(scans):
+    """Per station in (ts, scan_id) order: the last found key and whether a failed lookup followed it."""
+    out = {}
+    for station in {s["station_id"] for s in scans}:
+        current, failed = None, False
+        for s in sorted((s for s in scans if s["station_id"] == station), key=lambda s: (s["ts"], s["scan_id"])):
+            if s["kind"] == "order":
+                if s["found"]:
+                    current, failed = s["row_key"], False
+                else:
+                    failed = True
+            elif s["kind"] == "command":
+                out[s["scan_id"]] = (current, current is not None and failed)
+    return out
+
+
+def test_current_order_matches_brute_force_across_many_chunks(spark):
+    import random
+
+    rnd = random.Random(3)
+    scans = []
+    for i in range(600):
+        kind = rnd.choice(["order", "order", "command", "command", "empty"])
+        found = rnd.random() < 0.6 if kind == "order" else None
+        scans.append(
+            {
+                "scan_id": i,
+                "station_id": rnd.randint(1, 3),
+                "ts": at(rnd.choice([rnd.uniform(0, 40), rnd.uniform(0, 400), rnd.uniform(1000, 1300)])),
+                "text": "x",
+                "kind": kind,
+                "found": found,
+                "row_key": f"K{i}" if found else None,
+            }
+        )
+    df = spark.createDataFrame(
+        [(s["scan_id"], s["station_id"], s["ts"], s["text"], s["kind"], s["found"], s["row_key"]) for s in scans],
+        "scan_id long, station_id long, ts timestamp, text string, kind string, found boolean, row_key string",
+    )
+    got = sc.attach_current_order(df, chunk_micros=10_000_000).filter("kind = 'command'").collect()
+    expected = _brute_force_current_order(scans)
+    assert {r.scan_id: (r.current_key, r.after_failed_lookup) for r in got} == expected
+
+
+def test_sessions_and_idle_signals_match_brute_force_with_small_chunks(spark):
+    import random
+
+    rnd = random.Random(8)
+    keys = [key(i, round(rnd.uniform(0, 90), 3), rnd.choice("AB\n"), station=rnd.randint(1, 2)) for i in range(400)]
+    got = sc.scan_sessions(table(spark, "keystrokes", keys), chunk_micros=5_000_000).collect()
+    expected = []
+    for station in (1, 2):
+        run = sorted((k for k in keys if k["station_id"] == station), key=lambda k: (k["ts"], k["key_seq"]))
+        current = []
+        for k in run:
+            if current and (k["ts"] - current[-1]["ts"]).total_seconds() > 2:
+                expected.append((station, "".join(c["ch"] for c in current)))
+                current = []
+            current.append(k)
+        if current:
+            expected.append((station, "".join(c["ch"] for c in current)))
+    assert sorted((r.station_id, r.text) for r in got) == sorted(expected)
+
+    times = sorted({(k["station_id"], k["ts"]) for k in keys})
+    events = table(spark, "scan_events", [scan(i, (t - at(0)).total_seconds(), "x", station=s) for i, (s, t) in enumerate(times)])
+    idle = sc.idle_refreshes(sc.classify(sc.distinct_scans(events)), idle_micros=7_000_000, chunk_micros=5_000_000)
+    signals = sorted((r.station_id, r.signal_at) for r in idle.collect())
+    want = []
+    for station in (1, 2):
+        ts = [t for s, t in times if s == station]
+        for a, b in zip(ts, ts[1:]):
+            k = 1
+            while a + dt.timedelta(seconds=7 * k) < b:
+                want.append((station, (a + dt.timedelta(seconds=7 * k)).replace(tzinfo=None)))
+                k += 1
+    assert signals == sorted(want)
