@@ -41,11 +41,12 @@ def _cell_text(cell) -> F.Column:
 def extract_listing_rows(pages: DataFrame) -> DataFrame:
     """Every complete table-body row of every saved listing page: its key and text.
 
-    Rows are taken from inside ``<tbody>`` elements, in document order; a row cut
-    off by a truncated page is left out. The row text joins the non-empty cell
+    Rows are taken from inside ``<tbody>`` elements, in document order, after
+    HTML comments are removed; a row cut off by a truncated page is left out. The row text joins the non-empty cell
     texts with newlines.
     """
-    bodies = F.regexp_extract_all(F.col("html"), F.lit(r"(?s)<tbody\b[^>]*>(.*?)(?:</tbody>|$)"), 1)
+    visible = F.regexp_replace(F.col("html"), r"(?s)<!--.*?-->", "")
+    bodies = F.regexp_extract_all(visible, F.lit(r"(?s)<tbody\b[^>]*>(.*?)(?:</tbody>|$)"), 1)
     rows = F.flatten(F.transform(bodies, lambda b: F.regexp_extract_all(b, F.lit(r"(?s)<tr\b[^>]*>.*?</tr>"), 0)))
     exploded = pages.filter(F.col("html").isNotNull()).select(
         "snapshot_id", "captured_at", "tab", F.posexplode(rows).alias("_pos", "_tr")

@@ -157,7 +157,7 @@ _CELL = (
 _LISTING_ROWS = f"""
 bodies AS (
   SELECT snapshot_id, captured_at, tab,
-    flatten(list_transform(regexp_extract_all(html, '(?s)<tbody\\b[^>]*>(.*?)(?:</tbody>|$)', 1),
+    flatten(list_transform(regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?s)<tbody\\b[^>]*>(.*?)(?:</tbody>|$)', 1),
       lambda b: regexp_extract_all(b, '(?s)<tr\\b[^>]*>.*?</tr>', 0))) AS trs
   FROM listing_pages WHERE html IS NOT NULL),
 rows AS (

@@ -45,6 +45,7 @@ def test_listing_html_rows(spark):
         '<tr data-row-key="700001"><td><span>26030200000AB</span> </td><td>North Pier Store</td>'
         "<td>Ana &amp; Bo <br/> Rp&nbsp;14.000 <!-- note --></td><td></td></tr>"
         "<tr class='x'><td>no key</td><td>&lt;b&gt; &quot;q&quot; &#39;s&#39;</td></tr>"
+        '<!-- <tr data-row-key="700009"><td>old row</td></tr> -->'
         '<tr data-row-key="700002"><td>cut'
     )
     pages = table(spark, "listing_pages", [{"snapshot_id": 1, "captured_at": at(0), "tab": "PAID", "page_no": 1, "html": html}])
