@@ -98,32 +98,33 @@ def _element(kind: str, payload, box: tuple[int, int, int, int], when=None) -> F
     return element if when is None else F.when(when, element)
 
 
-def print_batch_elements(lines: DataFrame) -> DataFrame:
+def print_batch_elements(lines: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Every positioned element of every page of every print batch.
 
     Slip pages carry the greeting, a fixed thank-you image, the order ID as text
     and as QR payload, the line table and, when there is one, the buyer's note.
-    Picking pages carry the line table and the print-date label.
+    Picking pages carry the line table and the print-date label. ``pages``,
+    when given, is the batches' page sequence (:func:`print_batch_pages`),
+    already computed; otherwise it is computed here.
     """
-    bound = ex.largest_batch_lines(lines)
-    pages = picking_pages(picking_page_plan(lines, bound))
-    counts = _batch_page_counts(pages)
+    if pages is None:
+        pages = print_batch_pages(lines)
     labels = ex.batch_as_of(lines).select("batch_id", tx.print_date_label("as_of").alias("label"))
-    slips = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)), bound)
+    orders = ex.order_summary(ex.paid_order_lines(lines)).select("batch_id", "order_no", "buyer_name", "order_id", "note")
 
-    picking = pages.join(labels, "batch_id").select(
+    picking = pages.filter(F.col("section") == "picking").join(labels, "batch_id").select(
         "batch_id",
-        F.col("page_no").alias("page_seq"),
-        F.lit("picking").alias("section"),
+        "page_seq",
+        "section",
         F.array(
-            _element("line_table", F.concat(F.lit("picking page "), F.col("page_no").cast("string")), PICKING_TABLE_BOX),
+            _element("line_table", F.concat(F.lit("picking page "), F.col("section_page").cast("string")), PICKING_TABLE_BOX),
             _element("date_label", F.col("label"), PICKING_DATE_BOX),
         ).alias("elements"),
     )
-    slip = slips.join(counts, "batch_id", "left").select(
+    slip = pages.filter(F.col("section") == "slip").join(orders, ["batch_id", "order_no"]).select(
         "batch_id",
-        (F.coalesce("n_pick_pages", F.lit(0)) + F.col("seq")).cast("int").alias("page_seq"),
-        F.lit("slip").alias("section"),
+        "page_seq",
+        "section",
         F.filter(
             F.array(
                 _element("text", tx.greeting("buyer_name"), SLIP_GREETING_BOX),

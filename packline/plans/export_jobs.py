@@ -14,6 +14,7 @@ from packline.functions import text as tx
 from packline.operators import analytics as an
 from packline.operators import exports as ex
 from packline.operators import printing as pr
+from packline.session import work_path
 from packline.sources.sinks import write_and_read
 from packline.sources.tables import read_table
 
@@ -81,14 +82,18 @@ def print_batch_elements(spark: SparkSession, root: str) -> DataFrame:
 def export_to_print_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole export job over the newest export of every source.
 
-    Picks the newest landed workbook per source folder, leaves out lines that
-    would be rejected, and writes the batch's page sequence, partitioned by
-    batch, as one ordered print batch.
+    Picks the newest landed workbook per source folder, quarantines the lines
+    a print job cannot use in a rejects table, and writes the print batch of
+    the rest: its page sequence and every page's positioned elements, each
+    partitioned by batch. Returns the page sequence as written.
     """
+    base = (out or work_path(spark, "print_batches")).rstrip("/")
     lines = an.newest_batches(_lines(spark, root))
     usable = ex.usable_lines(lines)
-    pages = pr.print_batch_pages(usable)
-    return write_and_read(spark, pages, out, "print_batches", ["batch_id"])
+    write_and_read(spark, ex.line_rejects(lines), f"{base}/rejects", "rejects", ["batch_id"])
+    pages = write_and_read(spark, pr.print_batch_pages(usable), f"{base}/pages", "pages", ["batch_id"])
+    write_and_read(spark, pr.print_batch_elements(usable, pages), f"{base}/elements", "elements", ["batch_id"])
+    return pages
 
 
 def clean_buyer_name(spark: SparkSession, root: str) -> DataFrame:

@@ -142,3 +142,15 @@ def test_order_ranks_agree_for_both_strategies(spark, sf001):
     by_window = {(r.batch_id, r.order_no): r.seq for r in ex.sequence_orders(orders, 1000).collect()}
     by_pieces = {(r.batch_id, r.order_no): r.seq for r in ex.sequence_orders(orders, None).collect()}
     assert by_window == by_pieces
+
+
+def test_elements_from_given_pages_equal_computed_ones(spark, sf001):
+    lines = read_table(spark, sf001, "export_lines")
+    pages = pr.print_batch_pages(lines)
+    a = sorted(map(tuple, pr.print_batch_elements(lines).collect()), key=repr)
+    b = sorted(map(tuple, pr.print_batch_elements(lines, pages).collect()), key=repr)
+    assert a == b
+    per_page = {}
+    for r in a:
+        per_page.setdefault((r[0], r[1]), []).append(r[4])
+    assert all(kinds[:2] == ["line_table", "date_label"] or kinds[:4] == ["text", "image", "text", "qr"] for kinds in per_page.values())
