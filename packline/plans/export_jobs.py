@@ -7,6 +7,8 @@ Jobs whose purpose includes a write perform it and return the table as written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,10 +92,18 @@ def export_to_print_batch(spark: SparkSession, root: str, out: str | None = None
     base = (out or work_path(spark, "print_batches")).rstrip("/")
     lines = an.newest_batches(_lines(spark, root))
     usable = ex.usable_lines(lines)
-    write_and_read(spark, ex.line_rejects(lines), f"{base}/rejects", "rejects", ["batch_id"])
-    pages = write_and_read(spark, pr.print_batch_pages(usable), f"{base}/pages", "pages", ["batch_id"])
-    write_and_read(spark, pr.print_batch_elements(usable, pages), f"{base}/elements", "elements", ["batch_id"])
-    return pages
+
+    def batch_pages() -> DataFrame:
+        pages = write_and_read(spark, pr.print_batch_pages(usable), f"{base}/pages", "pages", ["batch_id"])
+        write_and_read(spark, pr.print_batch_elements(usable, pages), f"{base}/elements", "elements", ["batch_id"])
+        return pages
+
+    # The rejects table does not depend on the pages: both run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rejects = pool.submit(write_and_read, spark, ex.line_rejects(lines), f"{base}/rejects", "rejects", ["batch_id"])
+        pages = pool.submit(batch_pages)
+        rejects.result()
+        return pages.result()
 
 
 def clean_buyer_name(spark: SparkSession, root: str) -> DataFrame:
