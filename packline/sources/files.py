@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_text_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
@@ -44,3 +45,19 @@ def read_listing_page_files(spark: SparkSession, folder: str, glob: str = "*.htm
         F.col("page_no").cast("int").alias("page_no"),
         F.col("text").alias("html"),
     )
+
+
+def stream_layout_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """Per-page layout JSON files as a stream of ``layout_pages`` rows, one per new file."""
+    schema = T.StructType(
+        [
+            T.StructField("path", T.StringType()),
+            T.StructField("modificationTime", T.TimestampType()),
+            T.StructField("length", T.LongType()),
+            T.StructField("content", T.BinaryType()),
+            T.StructField("doc_id", T.LongType()),
+            T.StructField("page_no", T.IntegerType()),
+        ]
+    )
+    files = spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", glob).load(folder)
+    return files.select("doc_id", "page_no", F.col("content").cast("string").alias("layout_json"))

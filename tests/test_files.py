@@ -39,3 +39,24 @@ def test_listing_files_round_trip(spark, sf001, tmp_path):
     from_files = sorted(map(tuple, rg.extract_listing_rows(landed).select(*key).collect()), key=repr)
     from_table = sorted(map(tuple, rg.extract_listing_rows(pages).select(*key).collect()), key=repr)
     assert from_files == from_table
+
+
+def test_documents_annotated_from_streamed_layout_files(spark, sf001, tmp_path):
+    from packline.sources.files import stream_layout_files
+    from packline.streaming import jobs
+
+    texts = read_table(spark, sf001, "doc_pages")
+    texts_dir = str(tmp_path / "texts")
+    texts.write.parquet(texts_dir)
+    pages = read_table(spark, sf001, "layout_pages").dropDuplicates(["doc_id", "page_no"]).filter(F.col("layout_json").isNotNull())
+    layout_dir = tmp_path / "layout"
+    for r in pages.collect():
+        _write(str(layout_dir / f"doc_id={r.doc_id}" / f"page_no={r.page_no}" / "layout.json"), r.layout_json)
+    out, rejects, done, ck = (str(tmp_path / n) for n in ("out", "rejects", "done", "ck"))
+    q = jobs.watch_documents_stream(stream_layout_files(spark, str(layout_dir)), texts_dir, out, rejects, done, ck, {"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+    got = spark.read.schema(jobs.OVERLAY_SCHEMA).parquet(out).select(*jobs.OVERLAY_SCHEMA.names)
+    detected = dc.detected_doc_ids(dc.distinct_pages(texts))
+    expected = dc.document_overlays(pages, detected)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
