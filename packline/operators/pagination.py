@@ -14,7 +14,8 @@ pages it closes and the number of rows left on its last open page. Chaining the
 small tables per group gives each chunk's start cursor, page offset and slot
 offset; then every chunk assigns its rows on its own. No task ever holds more
 than one chunk of rows, however large a group is, and the chained tables are
-``close - top`` integers per chunk.
+``close - top`` integers per chunk, for at most ``MAX_CHUNKS_PER_GROUP``
+chunks of a group when its size bound is known.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.sql import types as T
 DEFAULT_CHUNK_ROWS = 4096
 # Groups of up to this many rows are filled in one pass inside one task.
 SINGLE_PASS_ROWS = 1_000_000
+# Most chunks one group is cut into; larger groups get larger chunks, so the
+# chained transition tables of a group stay small.
+MAX_CHUNKS_PER_GROUP = 4096
 
 
 def _key_fields(df: DataFrame, by: list[str]) -> list[T.StructField]:
@@ -57,6 +61,8 @@ def paginate(
     """
     if max_group_rows is not None and max_group_rows <= single_pass_rows:
         return _fill_whole_groups(rows, by, order, height, top, close)
+    if max_group_rows is not None:
+        chunk_rows = max(chunk_rows, -(-max_group_rows // MAX_CHUNKS_PER_GROUP))
     return _paginate_chunked(rows, by, order, height, top, close, chunk_rows)
 
 
