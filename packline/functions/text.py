@@ -276,11 +276,11 @@ def scan_text(raw) -> Column:
     return strip_ws(F.coalesce(_col(raw), F.lit("")))
 
 
-def scan_kind(text, min_order_len: int = 12) -> Column:
+def scan_kind(text, min_order_len: int = 12, commands: tuple[str, ...] = COMMANDS) -> Column:
     """'command', 'order', 'empty' or 'partial', tested in that order."""
     t = _col(text)
     return (
-        F.when(t.isin(*COMMANDS), "command")
+        F.when(t.isin(*commands), "command")
         .when(F.length(t) >= min_order_len, "order")
         .when(t == "", "empty")
         .otherwise("partial")

@@ -35,14 +35,18 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
     return scans.dropDuplicates(["scan_id"])
 
 
-def classify(scans: DataFrame, min_order_len: int = MIN_ORDER_LEN) -> DataFrame:
+def classify(scans: DataFrame, min_order_len: int = MIN_ORDER_LEN, commands: tuple[str, ...] = tx.COMMANDS) -> DataFrame:
     """Adds the stripped ``text`` and its ``kind`` to already distinct scans."""
-    return scans.withColumn("text", tx.scan_text("input")).withColumn("kind", tx.scan_kind("text", min_order_len))
+    return scans.withColumn("text", tx.scan_text("input")).withColumn("kind", tx.scan_kind("text", min_order_len, commands))
 
 
-def classify_scans(scans: DataFrame, min_order_len: int = MIN_ORDER_LEN) -> DataFrame:
-    """Every scan as command, order candidate, empty or partial read."""
-    return classify(distinct_scans(scans), min_order_len).select("scan_id", "station_id", "ts", "text", "kind")
+def classify_scans(scans: DataFrame, min_order_len: int = MIN_ORDER_LEN, commands: tuple[str, ...] = tx.COMMANDS) -> DataFrame:
+    """Every scan as command, order candidate, empty or partial read.
+
+    ``commands`` are matched exactly and before the length test, so a command
+    as long as an order number is still a command.
+    """
+    return classify(distinct_scans(scans), min_order_len, commands).select("scan_id", "station_id", "ts", "text", "kind")
 
 
 def expand_commands(classified: DataFrame) -> DataFrame:
