@@ -66,9 +66,16 @@ def greeting_name(name, max_chars: int = GREETING_MAX_CHARS) -> Column:
     return F.coalesce(F.element_at(fitting, -1), F.lit(""))
 
 
-def greeting(name, max_chars: int = GREETING_MAX_CHARS) -> Column:
-    """The slip greeting 'Hi <name>!'."""
-    return F.concat(F.lit("Hi "), title_case_runs(greeting_name(name, max_chars)), F.lit("!"))
+def greeting(name, max_chars: int = GREETING_MAX_CHARS, fallback: str | None = None) -> Column:
+    """The slip greeting 'Hi <name>!'.
+
+    The last token never fits (only proper prefixes count), so a one-word name
+    gives 'Hi !'; ``fallback``, when given, is printed in place of an empty name.
+    """
+    shown = title_case_runs(greeting_name(name, max_chars))
+    if fallback is not None:
+        shown = F.when(shown == "", F.lit(fallback)).otherwise(shown)
+    return F.concat(F.lit("Hi "), shown, F.lit("!"))
 
 
 def title_text(product_name) -> Column:

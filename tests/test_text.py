@@ -124,3 +124,9 @@ def test_both_wraps_equal_greedy_wrapper_on_random_text(spark, texts, width):
     got = df.select(tx.wrap_text(F.col("v"), width).alias("udf"), tx.wrap_text_jvm(F.col("v"), width).alias("jvm")).collect()
     assert [r.udf for r in got] == expected
     assert [r.jvm for r in got] == expected
+
+
+def test_greeting_fallback_for_one_word_names(spark):
+    df = spark.createDataFrame([("Madonna",), ("juan d. cruz",)], "v string")
+    got = [r[0] for r in df.select(tx.greeting(F.col("v"), fallback="there")).collect()]
+    assert got == ["Hi there!", "Hi Juan!"]
