@@ -155,6 +155,31 @@ def attach_current_order(looked_up: DataFrame, order_cols=("ts", "scan_id"), chu
     ).drop("_after_failed")
 
 
+def station_current_order(looked_up: DataFrame) -> DataFrame:
+    """Per station, after all its scans: the order a next command would act on.
+
+    The latest found order scan by (ts, scan_id) gives ``row_key`` and
+    ``found_at``; ``after_failed_lookup`` says a not-found order scan came after
+    it; ``last_scan_at`` is the station's latest scan. A per-station aggregate
+    with map-side partial results, so a busy station is no single task.
+    """
+    is_order = F.col("kind") == "order"
+    per_station = looked_up.groupBy("station_id").agg(
+        F.max(F.when(is_order & F.col("found"), F.struct("ts", "scan_id", "row_key"))).alias("_lf"),
+        F.max(F.when(is_order & ~F.col("found"), F.struct("ts", "scan_id"))).alias("_lx"),
+        F.max("ts").alias("last_scan_at"),
+    )
+    return per_station.select(
+        "station_id",
+        F.col("_lf.row_key").alias("row_key"),
+        F.col("_lf.ts").alias("found_at"),
+        F.coalesce(F.col("_lx") > F.struct(F.col("_lf.ts").alias("ts"), F.col("_lf.scan_id").alias("scan_id")), F.lit(False)).alias(
+            "after_failed_lookup"
+        ),
+        "last_scan_at",
+    )
+
+
 def scan_outcomes(attached: DataFrame) -> DataFrame:
     """Outcome of every scan and the order it concerns."""
     kind = F.col("kind")

@@ -101,6 +101,11 @@ def risky_commands_by_station(spark: SparkSession, root: str) -> DataFrame:
     return sc.risky_commands_by_station(_outcomes(spark, root))
 
 
+def station_current_order(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, the order its next command would act on after all its scans."""
+    return sc.station_current_order(_looked_up(spark, root))
+
+
 # The queries of this module, by name.
 QUERIES = (
     "classify_scans",
@@ -117,6 +122,7 @@ QUERIES = (
     "order_ship_requests",
     "unshipped_registered_orders",
     "risky_commands_by_station",
+    "station_current_order",
 )
 
 
@@ -272,3 +278,14 @@ SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day,
   count(*) FILTER (WHERE outcome = 'not_found') AS n_not_found
 FROM outcomes GROUP BY ALL HAVING count(*) FILTER (WHERE kind = 'command') > 0
 """
+
+STATION_CURRENT_ORDER_SQL = f"""
+WITH {_CLASSIFIED}, {_LOOKED_UP}
+SELECT station_id,
+  arg_max(row_key, {{'t': ts, 'i': scan_id}}) FILTER (WHERE kind = 'order' AND found) AS row_key,
+  arg_max(ts, {{'t': ts, 'i': scan_id}}) FILTER (WHERE kind = 'order' AND found) AS found_at,
+  coalesce(max({{'t': ts, 'i': scan_id}}) FILTER (WHERE kind = 'order' AND NOT found)
+    > max({{'t': ts, 'i': scan_id}}) FILTER (WHERE kind = 'order' AND found), false) AS after_failed_lookup,
+  max(ts) AS last_scan_at
+FROM seq GROUP BY station_id
+"""
