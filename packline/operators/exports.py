@@ -2,8 +2,10 @@
 
 Every function takes and returns DataFrames. Lines are identified by
 ``(batch_id, row_idx)``; a workbook that landed twice gives exact copies of its
-lines, so the first step of every job is :func:`distinct_lines`, a shuffle on
-that near-unique key that spreads evenly however skewed batches or SKUs are.
+lines, so every job keeps one row per line with :func:`distinct_lines`, a
+shuffle on that near-unique key that spreads evenly however skewed batches or
+SKUs are. Row filters that copies share (the paid status, non-null keys) run
+before it, so they reach the Parquet scan.
 Aggregations after it (picking list, order headers) get Spark's map-side
 partial aggregation, which collapses a hot inventory SKU or a huge batch
 before the shuffle instead of sending its lines to one task.

@@ -7,7 +7,8 @@ task holds a station's whole history: a window per station and time chunk
 (a day by default, bounded by how fast a person can scan) gives each scan the
 state from earlier scans of its chunk, and a small per-chunk summary, carried
 across the chunks of the station, supplies the state at each chunk's start.
-The same two-level pattern finds each scan's successor for idle signals.
+The same two-level pattern finds each scan's successor for idle signals and
+groups keystrokes into scans (per station and hour).
 """
 
 from __future__ import annotations
