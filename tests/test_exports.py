@@ -154,3 +154,27 @@ def test_elements_from_given_pages_equal_computed_ones(spark, sf001):
     for r in a:
         per_page.setdefault((r[0], r[1]), []).append(r[4])
     assert all(kinds[:2] == ["line_table", "date_label"] or kinds[:4] == ["text", "image", "text", "qr"] for kinds in per_page.values())
+
+
+def test_export_job_writes_a_consistent_print_batch(spark, sf001, tmp_path):
+    from packline.operators import analytics as an
+    from packline.plans import export_jobs
+
+    out = str(tmp_path / "print")
+    pages = export_jobs.export_to_print_batch(spark, sf001, out)
+    lines = read_table(spark, sf001, "export_lines")
+    newest = {r.batch_id for r in an.newest_batches(lines).select("batch_id").distinct().collect()}
+    page_rows = pages.collect()
+    assert {r.batch_id for r in page_rows} <= newest
+    elements = spark.read.parquet(f"{out}/elements").select("batch_id", "page_seq").distinct().collect()
+    assert {(r.batch_id, r.page_seq) for r in elements} == {(r.batch_id, r.page_seq) for r in page_rows}
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert {r.batch_id for r in rejects} <= newest
+    rejected = {(r.batch_id, r.row_idx) for r in rejects}
+    slips = {(r.batch_id, r.order_no) for r in page_rows if r.section == "slip"}
+    usable_orders = {
+        (r.batch_id, int(r.order_no))
+        for r in ex.paid_order_lines(lines).collect()
+        if r.batch_id in newest and (r.batch_id, r.row_idx) not in rejected
+    }
+    assert slips == usable_orders
