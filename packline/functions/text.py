@@ -167,25 +167,32 @@ def wrap_lines_py(text: str | None, width: int = TITLE_WIDTH) -> list[str]:
     return textwrap.TextWrapper(width=width, expand_tabs=False).wrap(text)
 
 
+# Most distinct texts a wrapping task remembers before it starts over.
+WRAP_MEMO_LIMIT = 100_000
+
+
 def wrap_text(text, width: int = TITLE_WIDTH) -> Column:
     """Greedy word wrap as an array of lines, as an Arrow-batched pandas UDF.
 
-    Product titles repeat across very many order lines, so each batch wraps
-    every distinct text once; measured on the order lines this is several
-    times faster than the row-by-row fold of :func:`wrap_text_jvm`, which
-    gives the same lines without Python workers.
+    Product titles repeat across very many order lines, so each task wraps
+    every distinct text once (remembering up to ``WRAP_MEMO_LIMIT`` of them);
+    measured on the order lines this is several times faster than the
+    row-by-row fold of :func:`wrap_text_jvm`, which gives the same lines
+    without Python workers.
     """
+    memo: dict[str, list[str]] = {}
 
     @F.pandas_udf("array<string>")
     def _wrap(texts: pd.Series) -> pd.Series:
         wrapper = textwrap.TextWrapper(width=width, expand_tabs=False)
-        memo: dict[str, list[str]] = {}
 
         def one(s):
             if not isinstance(s, str):
                 return []
             lines = memo.get(s)
             if lines is None:
+                if len(memo) >= WRAP_MEMO_LIMIT:
+                    memo.clear()
                 lines = memo[s] = wrapper.wrap(s)
             return lines
 
