@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packline.llm.decontamination import contaminated
+from packline.llm.language_model import score_documents
+from packline.llm.licences import find_licences
 from packline.llm.near_duplicates import near_duplicates
 from packline.llm.packing import pack_documents
+from packline.llm.quality import score_quality
 from packline.llm.repeated_sentences import remove_repeats
 from packline.llm.token_files import read_token_files, write_token_files
 from packline.llm.tokens import default_tokenizer
+from packline.llm.top_scores import top_scores
 from packline.session import work_path
 
 
@@ -32,6 +37,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"))
 
 
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and paragraphs of documents that name or state a known licence."""
+    return find_licences(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all vectors for each vector whose id is divisible by 100."""
+    vectors = table(spark, folder, "embeddings")
+    return top_scores(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a word model of the corpus; one in seven is held out."""
+    return score_documents(table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as compressed token files, and list what is read back from them."""
     path = work_path(spark, "token-files")
