@@ -6,14 +6,14 @@ a third of the smaller set's size. So, for sets of one size band, the shingle
 domain is cut into partitions, more than two sets may differ in. What a set holds
 of a partition, hashed, is a signature, and a third of a set's size plus one of its
 non-empty partitions, chosen in one order for all sets, are certain to include one
-that a linked set shares. Partitions with nothing but very common shingles come
-last in that order, so that a line or passage that many documents share does not
-make them candidates.
-
-Equal sets are one class throughout. Sets that share a signature are first
-compared with one of them only, which settles most large groups of copies; then
-only sets that are still in different components are compared, if their counts
-of shingles that occur elsewhere at all leave a link possible.
+that a linked set shares. Partitions that hold several shingles come first in that
+order and those with nothing but very common shingles last, so that a phrase, line
+or passage that many documents share does not make them candidates.
+
+Equal sets are one class throughout. Each set is first compared only with the one
+it shares most signatures with, twice, which settles most large groups of copies.
+Then all other pairs that share a signature and are not connected yet are compared,
+if enough of their shingles occur in any other such set.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ from packline.llm.tables import kept
 from packline.llm.words import mix, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
-BAND = 4  # a band's largest set size over its smallest
+BAND = 2  # a band's end over its start
 COMMON_SHINGLES = 1 << 16  # most common shingles that are put last; only the order of signatures depends on them
-COMMON_IN_SLICE = 4  # sets of a few megabytes of text that hold a shingle for it to count as common
+COMMON_IN_SLICE = 2  # sets of a few megabytes of text that hold a shingle for it to count as common
 _COMMON_SLOTS = 22
 
 
@@ -53,19 +53,20 @@ def signatures(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     n = len(shingles)
     if not n:
         return shingles
-    low = 1
-    while low * BAND <= n:
-        low *= BAND
+    end = BAND
+    while end <= n:
+        end *= BAND
     out = []
-    for partitions in [low * BAND] + [low * BAND * BAND] * (4 * n // 3 >= low * BAND):
+    for end in [end] + [end * BAND] * (4 * n // 3 >= end):
+        partitions = end // 2 if end > 16 else 4 * end
         part = (shingles >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
         begin = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        own = mix(np.add.reduceat(shingles, begin) + part[begin] + np.uint64(partitions))
-        needed = n // 3 + 1
-        if len(own) < needed:  # two such sets may share no whole partition, but do share a shingle
+        own = mix(np.add.reduceat(shingles, begin) + (part[begin] + np.uint64(partitions)) * np.uint64(77))
+        if len(own) <= n // 3:  # two such sets may share no whole partition, but do share a shingle
             out.append(mix(shingles + np.uint64(1)))
+        held = np.minimum(np.diff(np.append(begin, n)), 99)
         last = np.logical_and.reduceat(common[shingles >> np.uint64(64 - _COMMON_SLOTS)], begin)
-        out.append(own[np.argsort(last, kind="stable")[:needed]])
+        out.append(own[np.argsort(100 * last - held, kind="stable")[: n // 3 + 1]])
     return np.concatenate(out)
 
 
@@ -144,18 +145,31 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
 
 def _open_pairs(contents: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets with a common signature that are not connected yet and may be linked."""
-    named = components.withColumnRenamed("node", "set_id")
-    rows = contents.select("set_id", "n", F.explode("signatures").alias("signature")).distinct()
-    rows = rows.join(named, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    named = contents.select("set_id", "n", "signatures").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    rows = named.select(F.explode("signatures").alias("signature"), "set_id", "n", F.coalesce("component", "set_id").alias("component")).repartition("signature")
     mixed = rows.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     rows = kept(rows.join(mixed.select("signature"), "signature"), "open-signatures")
-    inside = contents.join(rows.select("set_id").distinct(), "set_id").select("set_id", F.explode("shingles").alias("shingle"))
-    elsewhere = inside.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    rows = rows.join(inside.join(elsewhere, "shingle").groupBy("set_id").agg(F.count("*").alias("shared")), "set_id")
+    inside = contents.select("set_id", "shingles").join(rows.select("set_id").distinct(), "set_id").select("set_id", F.explode("shingles").alias("shingle"))
+    once = inside.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
+    alone = kept(once.groupBy("set_id").agg(F.count("*").alias("alone")), "lone-shingles")
+    rows = rows.join(alone, "set_id", "left").withColumn("shared", F.col("n") - F.coalesce("alone", F.lit(0))).where(100 * F.col("shared") >= percent * F.col("n"))
     a, b = rows.alias("a"), rows.alias("b")
     possible = (100 + percent) * F.least("a.shared", "b.shared") >= percent * (F.col("a.n") + F.col("b.n"))
     pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & possible)
-    return pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    return pairs.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(F.count("*").alias("shared"))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """For each set the one it shares most signatures with."""
+    return pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose sets are not connected."""
+    for side in ("a", "b"):
+        named = components.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
+        pairs = pairs.join(named, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
+    return pairs.where("in_a <> in_b").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 75) -> DataFrame:
@@ -181,10 +195,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 7
     chosen = texts.join(classes.join(named, "set_id").select("doc_id"), "doc_id", "left_semi")
     contents = kept(chosen.mapInArrow(lambda b: _contents(b, size, common), "set_id long, n long, shingles array<long>, signatures array<long>").dropDuplicates(["set_id"]), "set-contents")
 
-    closest = found.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-    links = kept(_linked(closest, contents, percent), "links")
-    more = kept(_linked(_open_pairs(contents, connected_components(links), percent), contents, percent), "links")
-    components = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
+    links = kept(_linked(_closest(found), contents, percent), "links")
+    pairs = kept(_open_pairs(contents, connected_components(links), percent), "open-pairs")
+    both_ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
+    links = links.unionByName(kept(_linked(_closest(both_ways), contents, percent), "links"))
+    rest = _still_apart(pairs, connected_components(links))
+    links = links.unionByName(kept(_linked(rest, contents, percent), "links"))
+    components = connected_components(links).withColumnRenamed("node", "set_id")
 
     grouped = classes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))

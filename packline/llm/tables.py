@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame
 from packline.session import work_path
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def kept(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared work folder and read it from there.
 
-    Later steps neither compute it again nor depend on the executors that did.
+    Later steps neither compute it again nor depend on the executors that did, so
+    its shuffle files are freed as soon as it is written.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
