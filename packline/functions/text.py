@@ -1,16 +1,12 @@
 """Column expressions for the printed text of slips, picking pages and scans.
 
-All of these stay in the JVM except ``wrap_text``. Word wrapping follows the
-greedy rules of Python's ``textwrap`` (breaks at spaces and after hyphens
-between letters, over-long words cut to fill the line); ``wrap_text`` runs it
-in an Arrow-batched pandas UDF that wraps each distinct title once per batch,
-and ``wrap_text_jvm`` states the same rules as a regular expression that splits
-the text into pieces and a fold over the pieces.
+All of these stay in the JVM except ``wrap_text``, an Arrow-batched pandas UDF
+that wraps each distinct title once per batch.
 """
 
 from __future__ import annotations
 
-import textwrap
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -83,120 +79,47 @@ def title_text(product_name) -> Column:
     return F.substring_index(F.coalesce(_col(product_name), F.lit("")), "//", 1)
 
 
-# Word pieces a greedy wrapper breaks between, after white space is mapped to
-# spaces: runs of spaces; "--" dashes between words; and words, which break
-# after a hyphen that has two letters before it (or letter-hyphen-letter) and
-# a letter after it. Letters are Unicode letters, letter-like numerals and "_".
-_WORD = r"[\p{L}\p{N}_]"
-_LETTER = r"[\p{L}\p{Nl}\p{No}_]"
-_WORD_PUNCT = r"[\p{L}\p{N}_!\"'&.,?]"
-WRAP_PIECES = (
-    r"( +"
-    rf"|(?<={_WORD_PUNCT})-{{2,}}(?={_WORD})"
-    rf"|[^ ]+?(?:-(?:(?<={_LETTER}{{2}}-)|(?<={_LETTER}-{_LETTER}-))(?={_LETTER}-?{_LETTER})"
-    rf"|(?= |\z)|(?<={_WORD_PUNCT})(?=-{{2,}}{_WORD})))"
-)
-
-
-def _long_word_cut(piece: Column, space_left: Column) -> Column:
-    """Where a word too long for any line is cut: after the last hyphen within the
-    room left when something other than hyphens precedes it, else at the room left."""
-    head = piece.substr(F.lit(1), space_left)
-    from_end = F.locate("-", F.reverse(head))
-    hyphen = F.length(head) - from_end
-    breaks = (from_end > 0) & (hyphen > 0) & piece.substr(F.lit(1), hyphen).rlike("[^-]")
-    return F.when(breaks, hyphen + 1).otherwise(space_left)
-
-
-def wrap_text_jvm(text, width: int = TITLE_WIDTH) -> Column:
-    """Greedy word wrap as an array of lines, evaluated in the JVM.
-
-    White space becomes spaces; lines fill greedily with word pieces and never
-    exceed ``width``; a word longer than ``width`` fills the rest of the current
-    line and continues on the next; spaces at line ends and line starts are
-    dropped (a text's leading spaces stay on its first line).
+# Between a title's pieces: runs of spaces, and the place after a hyphen between two letters.
+_BREAKS = re.compile(r"( +)|(?<=[^\W\d_]-)(?=[^\W\d_])")
+
+
+def wrap_lines(text: str, width: int = TITLE_WIDTH) -> list[str]:
+    """Greedy word wrap of one text.
+
+    White space becomes spaces, and spaces at the start and end of a line are
+    dropped. A piece longer than ``width`` fills the room left on its line and goes
+    on on the next.
     """
-    w = F.lit(width)
-    pieces = F.regexp_extract_all(F.regexp_replace(_col(text), "[\t\n\u000b\f\r]", " "), F.lit(WRAP_PIECES), 0)
-    start = F.struct(F.array().cast("array<string>").alias("lines"), F.lit("").alias("cur"))
-
-    def rstrip(c):
-        return F.regexp_replace(c, " +$", "")
-
-    def push(lines, line):
-        return F.when(line != "", F.array_append(lines, line)).otherwise(lines)
-
-    def step(acc, piece):
-        lines, cur = acc["lines"], acc["cur"]
-        n, size = F.length(cur), F.length(piece)
-        blank = piece.rlike("^ +$")
-        room = w - n
-        first_end = _long_word_cut(piece, room)
-        first_line = F.concat(cur, piece.substr(F.lit(1), first_end))
-        head_lines = F.when(room > 0, F.array_append(lines, first_line)).otherwise(push(lines, cur))
-        rest = F.when(room > 0, piece.substr(first_end + 1, size)).otherwise(piece)
-
-        def cut(inner, _):
-            rem = inner["rem"]
-            end = _long_word_cut(rem, w)
-            return F.when(
-                F.length(rem) > w,
-                F.struct(F.array_append(inner["lines"], rem.substr(F.lit(1), end)).alias("lines"), rem.substr(end + 1, F.length(rem)).alias("rem")),
-            ).otherwise(inner)
-
-        long_word = F.aggregate(
-            F.sequence(F.lit(1), size), F.struct(head_lines.alias("lines"), rest.alias("rem")), cut
-        )
-        return (
-            F.when(blank & (n == 0) & (F.size(lines) > 0), acc)
-            .when(n + size <= w, F.struct(lines.alias("lines"), F.concat(cur, piece).alias("cur")))
-            .when(blank & (n == 0), F.struct(lines.alias("lines"), F.repeat(F.lit(" "), (size - 1) % w + 1).alias("cur")))
-            .when(blank, F.struct(push(lines, rstrip(cur)).alias("lines"), F.lit("").alias("cur")))
-            .when(size <= w, F.struct(push(lines, rstrip(cur)).alias("lines"), piece.alias("cur")))
-            .otherwise(F.struct(long_word["lines"].alias("lines"), long_word["rem"].alias("cur")))
-        )
-
-    done = F.aggregate(pieces, start, step, lambda acc: push(acc["lines"], rstrip(acc["cur"])))
-    return F.when(_col(text).isNull(), F.array().cast("array<string>")).otherwise(done)
-
-
-def wrap_lines_py(text: str | None, width: int = TITLE_WIDTH) -> list[str]:
-    """Greedy word wrap of one text with Python's wrapper (white space mapped to spaces)."""
-    if not isinstance(text, str):
-        return []
-    return textwrap.TextWrapper(width=width, expand_tabs=False).wrap(text)
-
-
-# Most distinct texts a wrapping task remembers before it starts over.
-WRAP_MEMO_LIMIT = 100_000
+    lines, line, gap = [], "", ""
+    for piece in filter(None, _BREAKS.split(re.sub(r"\s", " ", text))):
+        if piece[0] == " ":
+            gap = piece if line else ""
+            continue
+        room = width - len(line) - len(gap)
+        if len(piece) > width and line and room > 0:
+            line, piece, room = line + gap + piece[:room], piece[room:], 0
+            gap = ""
+        if len(piece) > room and line:
+            lines.append(line)
+            line, gap = "", ""
+        while len(piece) > width:
+            lines.append(piece[:width])
+            piece = piece[width:]
+        line, gap = line + gap + piece, ""
+    return lines + [line] * bool(line)
 
 
 def wrap_text(text, width: int = TITLE_WIDTH) -> Column:
-    """Greedy word wrap as an array of lines, as an Arrow-batched pandas UDF.
+    """Greedy word wrap as an array of lines; null gives none.
 
-    Product titles repeat across very many order lines, so each task wraps
-    every distinct text once (remembering up to ``WRAP_MEMO_LIMIT`` of them);
-    measured on the order lines this is several times faster than the
-    row-by-row fold of :func:`wrap_text_jvm`, which gives the same lines
-    without Python workers.
+    Product titles repeat across very many order lines, so each batch wraps
+    every distinct text once.
     """
-    memo: dict[str, list[str]] = {}
 
     @F.pandas_udf("array<string>")
     def _wrap(texts: pd.Series) -> pd.Series:
-        wrapper = textwrap.TextWrapper(width=width, expand_tabs=False)
-
-        def one(s):
-            if not isinstance(s, str):
-                return []
-            lines = memo.get(s)
-            if lines is None:
-                if len(memo) >= WRAP_MEMO_LIMIT:
-                    memo.clear()
-                lines = memo[s] = wrapper.wrap(s)
-            return lines
-
-        return texts.map(one)
+        wrapped = {t: wrap_lines(t, width) for t in texts.dropna().unique()}
+        return texts.map(lambda t: wrapped.get(t, []))
 
     return _wrap(_col(text))
 

@@ -68,14 +68,3 @@ def approx_order_size_quantiles(lines: DataFrame, probs=ORDER_SIZE_PROBS, accura
 def source_folder(path) -> F.Column:
     """The folder part of a file path."""
     return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"^(.*)/[^/]*$", 1)
-
-
-def newest_batches(lines: DataFrame) -> DataFrame:
-    """Lines of the newest landed export of every source folder."""
-    batches = lines.groupBy("batch_id", "source_file").agg(F.max("exported_at").alias("_at"))
-    newest = (
-        batches.groupBy(source_folder("source_file").alias("_src"))
-        .agg(F.max_by("batch_id", F.struct("_at", "source_file", "batch_id")).alias("batch_id"))
-        .select("batch_id")
-    )
-    return lines.join(newest, "batch_id", "left_semi")

@@ -144,21 +144,12 @@ def order_summary(order_lines: DataFrame) -> DataFrame:
     )
 
 
-# Batches with at most this many lines are ranked by one window task each.
-WINDOW_BATCH_LINES = 2_000_000
-
-
-def sequence_orders(orders: DataFrame, max_batch_lines: int | None = None) -> DataFrame:
+def sequence_orders(orders: DataFrame) -> DataFrame:
     """Adds ``seq``: print order per batch by smallest paid SKU (nulls last), then first row.
 
-    When every batch is known to have at most ``WINDOW_BATCH_LINES`` lines the
-    rank is a window per batch. Otherwise (or when the bound is unknown) it is
-    computed from bounded pieces, so a batch holding a large share of all
-    orders is never ranked by one task.
+    The rank is computed from bounded pieces, so a batch holding a large share of
+    all orders is never ranked by one task.
     """
-    if max_batch_lines is not None and max_batch_lines <= WINDOW_BATCH_LINES:
-        w = Window.partitionBy("batch_id").orderBy(F.col("min_sku").asc_nulls_last(), F.col("first_row").asc())
-        return orders.withColumn("seq", F.row_number().over(w))
     return rank_by_key_then_position(orders, ["batch_id"], "min_sku", "first_row", "seq")
 
 
@@ -167,7 +158,7 @@ def order_sequence(lines: DataFrame) -> DataFrame:
     orders = paid_order_lines(lines).groupBy(*ORDER_KEY).agg(
         F.min("sku").alias("min_sku"), F.min("row_idx").alias("first_row")
     )
-    return sequence_orders(orders, largest_batch_lines(lines)).select(*ORDER_KEY, "min_sku", "first_row", "seq")
+    return sequence_orders(orders).select(*ORDER_KEY, "min_sku", "first_row", "seq")
 
 
 def order_headers_and_notes(lines: DataFrame) -> DataFrame:
@@ -177,7 +168,7 @@ def order_headers_and_notes(lines: DataFrame) -> DataFrame:
 
 def packing_slips(lines: DataFrame) -> DataFrame:
     """One slip header per paid order, in print order, with its greeting."""
-    slips = sequence_orders(order_summary(paid_order_lines(lines)), largest_batch_lines(lines))
+    slips = sequence_orders(order_summary(paid_order_lines(lines)))
     return slips.select(
         *ORDER_KEY,
         F.col("seq").alias("slip_seq"),
@@ -222,25 +213,6 @@ def packing_slip_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-# Row counts up to which the whole table's count is used as the batch bound.
-COUNT_BOUND_ROWS = 1_000_000
-
-
-def largest_batch_lines(lines: DataFrame) -> int:
-    """An upper bound on the lines of any batch, copies included: a bound on its
-    picking rows or orders.
-
-    A table of at most ``COUNT_BOUND_ROWS`` rows is bounded by its row count
-    (read from file footers); a larger one by its largest batch, one small
-    aggregate job whose result is a single number.
-    """
-    total = lines.count()
-    if total <= COUNT_BOUND_ROWS:
-        return int(total)
-    largest = lines.groupBy("batch_id").count().agg(F.max("count")).first()[0]
-    return int(largest or 0)
-
-
 def batch_as_of(lines: DataFrame) -> DataFrame:
     """Each batch with the time it is printed at: its latest export time."""
     return lines.groupBy("batch_id").agg(F.max("exported_at").alias("as_of"))
@@ -256,11 +228,6 @@ def rejected() -> F.Column:
     )
 
 
-def usable_lines(lines: DataFrame) -> DataFrame:
-    """Lines a print job accepts: paid lines with any reject reason are left out."""
-    return lines.filter(~rejected())
-
-
 def slip_overflow_orders(slip_lines: DataFrame) -> DataFrame:
     """Orders whose packing slip cannot show every line: the table runs past the
     page or past the visible canvas, so a packer reading the slip misses items."""

@@ -27,10 +27,8 @@ PICKING_TABLE_BOX = (0, 0, 298, 420)
 PICKING_DATE_BOX = (200, 400, 290, 415)
 
 
-def picking_page_plan(lines: DataFrame, max_batch_lines: int | None = None) -> DataFrame:
+def picking_page_plan(lines: DataFrame) -> DataFrame:
     """Each picking-list row of a batch with its height, page and slot on the page."""
-    if max_batch_lines is None:
-        max_batch_lines = ex.largest_batch_lines(lines)
     picks = ex.line_heights(ex.picking_list(lines))
     planned = paginate(
         picks.select("batch_id", "inventory_sku", "pick_rank", "height"),
@@ -39,7 +37,6 @@ def picking_page_plan(lines: DataFrame, max_batch_lines: int | None = None) -> D
         height="height",
         top=ex.TABLE_TOP,
         close=ex.PAGE_CLOSE,
-        max_group_rows=max_batch_lines,
     )
     return planned.select(
         "batch_id",
@@ -65,9 +62,8 @@ def print_batch_pages(lines: DataFrame, plan: DataFrame | None = None) -> DataFr
 
     ``plan``, when given, is the batches' picking-page plan, already computed.
     """
-    bound = ex.largest_batch_lines(lines)
-    pages = picking_pages(plan if plan is not None else picking_page_plan(lines, bound))
-    slips = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)), bound)
+    pages = picking_pages(plan if plan is not None else picking_page_plan(lines))
+    slips = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)))
     counts = _batch_page_counts(pages)
     picking = pages.select(
         "batch_id",

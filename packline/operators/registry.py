@@ -54,7 +54,7 @@ def extract_listing_rows(pages: DataFrame) -> DataFrame:
     open_tag = F.regexp_extract("_tr", r"^<tr\b[^>]*>", 0)
     key = F.when(
         open_tag.rlike(r"data-row-key\s*="),
-        F.regexp_extract(open_tag, r"""data-row-key\s*=\s*["']?([^"'\s>]*)""", 1),
+        F.concat(*(F.regexp_extract(open_tag, rf"data-row-key\s*=\s*{value}", 1) for value in ('"([^"]*)"', "'([^']*)'", "([^\"'\\s>]+)"))),
     )
     cells = F.regexp_extract_all(F.col("_tr"), F.lit(r"(?s)<td\b[^>]*>(.*?)</td>"), 1)
     texts = F.filter(F.transform(cells, _cell_text), lambda c: c != "")

@@ -1,6 +1,6 @@
 """Export jobs: each takes a session and the folder holding the landed tables.
 
-They read ``export_lines`` (and ``export_files``) with declared schemas, so the
+They read ``export_lines`` (and ``landed_files``) with declared schemas, so the
 scans prune columns and push the status filter down, and return a DataFrame.
 Jobs whose purpose includes a write perform it and return the table as written.
 """
@@ -82,20 +82,22 @@ def print_batch_elements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_to_print_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The whole export job over the newest export of every source.
+    """The whole export job: print the newest landed workbook of every download folder.
 
-    Picks the newest landed workbook per source folder, quarantines the lines
-    a print job cannot use in a rejects table, and writes the print batch of
-    the rest: its page sequence and every page's positioned elements, each
-    partitioned by batch. Returns the page sequence as written.
+    Per source the newest ``.xlsx`` file that was read as an order batch is printed,
+    ties going to the greatest path. Writes the chosen batches' page sequence, every
+    page's positioned elements, and a rejects table of paid lines that lack a field;
+    these stay on their order's slip. Returns each source's pages.
     """
     base = (out or work_path(spark, "print_batches")).rstrip("/")
-    lines = an.newest_batches(_lines(spark, root))
-    usable = ex.usable_lines(lines)
+    files = read_table(spark, root, "landed_files").where(F.col("batch_id").isNotNull() & F.col("path").endswith(".xlsx"))
+    newest = files.groupBy("source_id").agg(F.max_by(F.struct("path", "batch_id"), F.struct("modified_at", "path")).alias("f"))
+    chosen = newest.select("source_id", "f.path", "f.batch_id")
+    lines = _lines(spark, root).join(chosen.select("batch_id").distinct(), "batch_id", "left_semi")
 
     def batch_pages() -> DataFrame:
-        pages = write_and_read(spark, pr.print_batch_pages(usable), f"{base}/pages", "pages", ["batch_id"])
-        write_and_read(spark, pr.print_batch_elements(usable, pages), f"{base}/elements", "elements", ["batch_id"])
+        pages = write_and_read(spark, pr.print_batch_pages(lines), f"{base}/pages", "pages", ["batch_id"])
+        write_and_read(spark, pr.print_batch_elements(lines, pages), f"{base}/elements", "elements", ["batch_id"])
         return pages
 
     # The rejects table does not depend on the pages: both run as concurrent jobs.
@@ -103,7 +105,8 @@ def export_to_print_batch(spark: SparkSession, root: str, out: str | None = None
         rejects = pool.submit(write_and_read, spark, ex.line_rejects(lines), f"{base}/rejects", "rejects", ["batch_id"])
         pages = pool.submit(batch_pages)
         rejects.result()
-        return pages.result()
+        printed = pages.result().join(chosen, "batch_id")
+        return printed.select("source_id", "path", "batch_id", "page_seq", "section", "section_page", "order_no", "rows_on_page")
 
 
 def clean_buyer_name(spark: SparkSession, root: str) -> DataFrame:

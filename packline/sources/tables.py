@@ -107,6 +107,16 @@ KEYSTROKES = T.StructType(
     ]
 )
 
+LANDED_FILES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("source_id", T.LongType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("doc_id", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "export_lines": EXPORT_LINES,
     "export_files": EXPORT_FILES,
@@ -117,6 +127,7 @@ SCHEMAS = {
     "order_registry": ORDER_REGISTRY,
     "scan_events": SCAN_EVENTS,
     "keystrokes": KEYSTROKES,
+    "landed_files": LANDED_FILES,
 }
 
 

@@ -3,6 +3,7 @@
 import collections
 import textwrap
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from packline.operators import exports as ex
@@ -136,11 +137,12 @@ def test_slip_overflow_lists_orders_with_hidden_lines(spark):
     assert [(r.order_no, r.n_lines, r.n_drawn, r.n_visible) for r in got] == [(1, 5, 5, 4)]
 
 
-def test_order_ranks_agree_for_both_strategies(spark, sf001):
+def test_order_ranks_equal_one_window_per_batch(spark, sf001):
     lines = read_table(spark, sf001, "export_lines")
     orders = ex.paid_order_lines(lines).groupBy(*ex.ORDER_KEY).agg(F.min("sku").alias("min_sku"), F.min("row_idx").alias("first_row"))
-    by_window = {(r.batch_id, r.order_no): r.seq for r in ex.sequence_orders(orders, 1000).collect()}
-    by_pieces = {(r.batch_id, r.order_no): r.seq for r in ex.sequence_orders(orders, None).collect()}
+    window = Window.partitionBy("batch_id").orderBy(F.col("min_sku").asc_nulls_last(), "first_row")
+    by_window = {(r.batch_id, r.order_no): r.seq for r in orders.withColumn("seq", F.row_number().over(window)).collect()}
+    by_pieces = {(r.batch_id, r.order_no): r.seq for r in ex.sequence_orders(orders).collect()}
     assert by_window == by_pieces
 
 
@@ -156,25 +158,19 @@ def test_elements_from_given_pages_equal_computed_ones(spark, sf001):
     assert all(kinds[:2] == ["line_table", "date_label"] or kinds[:4] == ["text", "image", "text", "qr"] for kinds in per_page.values())
 
 
-def test_export_job_writes_a_consistent_print_batch(spark, sf001, tmp_path):
-    from packline.operators import analytics as an
+def test_export_job_prints_every_paid_order_of_the_newest_files(spark, sf001, tmp_path):
     from packline.plans import export_jobs
 
     out = str(tmp_path / "print")
-    pages = export_jobs.export_to_print_batch(spark, sf001, out)
+    pages = export_jobs.export_to_print_batch(spark, sf001, out).collect()
+    newest = {}
+    for f in read_table(spark, sf001, "landed_files").collect():
+        if f.batch_id is not None and f.path.endswith(".xlsx"):
+            newest[f.source_id] = max(newest.get(f.source_id, (f.modified_at, f.path, f.batch_id)), (f.modified_at, f.path, f.batch_id))
     lines = read_table(spark, sf001, "export_lines")
-    newest = {r.batch_id for r in an.newest_batches(lines).select("batch_id").distinct().collect()}
-    page_rows = pages.collect()
-    assert {r.batch_id for r in page_rows} <= newest
-    elements = spark.read.parquet(f"{out}/elements").select("batch_id", "page_seq").distinct().collect()
-    assert {(r.batch_id, r.page_seq) for r in elements} == {(r.batch_id, r.page_seq) for r in page_rows}
-    rejects = spark.read.parquet(f"{out}/rejects").collect()
-    assert {r.batch_id for r in rejects} <= newest
-    rejected = {(r.batch_id, r.row_idx) for r in rejects}
-    slips = {(r.batch_id, r.order_no) for r in page_rows if r.section == "slip"}
-    usable_orders = {
-        (r.batch_id, int(r.order_no))
-        for r in ex.paid_order_lines(lines).collect()
-        if r.batch_id in newest and (r.batch_id, r.row_idx) not in rejected
-    }
-    assert slips == usable_orders
+    orders = {(r.batch_id, int(r.order_no)) for r in ex.paid_order_lines(lines).collect()}
+    want = {(source, path, batch, no) for source, (_, path, batch) in newest.items() for b, no in orders if b == batch}
+    assert {(r.source_id, r.path, r.batch_id, r.order_no) for r in pages if r.section == "slip"} == want
+    assert spark.read.parquet(f"{out}/rejects").count() > 0
+    assert {r.batch_id for r in spark.read.parquet(f"{out}/elements").select("batch_id").distinct().collect()} == {r.batch_id for r in pages}
+

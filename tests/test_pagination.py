@@ -49,16 +49,3 @@ def test_matches_brute_force_across_chunks(spark, chunk_rows):
     placed = run(spark, groups, chunk_rows)
     for g, hs in groups.items():
         assert [placed[(g, i + 1)] for i in range(len(hs))] == brute_force(hs)
-
-
-@pytest.mark.parametrize("bound", [40, 4096, 10**9])
-def test_single_pass_when_groups_fit_one_task(spark, bound):
-    rnd = random.Random(11)
-    groups = {f"g{k}": [rnd.choice([3, 5, 7]) for _ in range(rnd.randint(1, 40))] for k in range(8)}
-    rows = [(g, i + 1, h) for g, hs in groups.items() for i, h in enumerate(hs)]
-    df = spark.createDataFrame(rows, "g string, rank long, h int")
-    got = paginate(df, by=["g"], order="rank", height="h", chunk_rows=1000, max_group_rows=bound).collect()
-    placed = {(r.g, r.rank): (r.page_no, r.slot) for r in got}
-    assert len(placed) == len(rows)
-    for g, hs in groups.items():
-        assert [placed[(g, i + 1)] for i in range(len(hs))] == brute_force(hs)

@@ -65,3 +65,10 @@ def test_conflicts(spark):
     ]
     got = sorted(tuple(r) for r in rg.registry_conflicts(table(spark, "order_registry", rows)).collect())
     assert got == [("key", "K1", 2), ("number", "O1", 2)]
+
+
+def test_row_keys_are_read_up_to_their_closing_quote(spark):
+    # Made-up keys with a space and a quote in them.
+    html = """<tbody><tr data-row-key="a b'c"><td>1</td></tr><tr data-row-key='d "e'><td>2</td></tr><tr data-row-key=f><td>3</td></tr></tbody>"""
+    pages = spark.createDataFrame([(1, None, "PAID", 1, html)], "snapshot_id long, captured_at timestamp, tab string, page_no int, html string")
+    assert [r.row_key for r in rg.extract_listing_rows(pages).orderBy("row_pos").collect()] == ["a b'c", 'd "e', "f"]
