@@ -175,7 +175,8 @@ def command_stream(
     order by a stateful function once the watermark has passed them. The
     station's current order and its pending scans live in the checkpointed
     state. Each micro-batch writes its outcomes and the action requests of its
-    accepted commands.
+    accepted commands to partitions of its own (``micro_batch``), which it replaces
+    when it is run again after a stop.
     """
     deduped = scans.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["scan_id"])
     looked = sc.lookup_orders(sc.classify(deduped), registry)
@@ -185,13 +186,13 @@ def command_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.drop("text").write.mode("append").parquet(outcomes_out)
+        batch.drop("text").write.mode("overwrite").parquet(f"{outcomes_out}/micro_batch={batch_id}")
         actions = batch.filter(F.col("outcome") == "accepted").select(
             "scan_id", F.posexplode(tx.command_actions("text")).alias("_pos", "action"), "row_key", "station_id", "ts"
         )
         actions.select("scan_id", (F.col("_pos") + 1).cast("int").alias("action_seq"), "action", "row_key", "station_id", "ts").write.mode(
-            "append"
-        ).parquet(actions_out)
+            "overwrite"
+        ).parquet(f"{actions_out}/micro_batch={batch_id}")
         batch.unpersist()
 
     writer = applied.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("append")
