@@ -33,6 +33,7 @@ SHINGLE_WORDS = 5
 BAND = 2  # a band's end over its start
 COMMON_SHINGLES = 1 << 16  # most common shingles that are put last; only the order of signatures depends on them
 COMMON_IN_SLICE = 2  # sets of a few megabytes of text that hold a shingle for it to count as common
+CROWDED = 10  # a set is crowded from one pairing per so many shingles on
 _COMMON_SLOTS = 22
 
 
@@ -143,18 +144,41 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
+def _one_signature_each(rows: DataFrame) -> DataFrame:
+    """``(signature, holders)``: of all signatures that the same sets hold, one; only those that unconnected sets hold.
+
+    Two 64-bit sums of hashes stand for the sets that hold a signature.
+    """
+    sums = [F.sum(F.xxhash64("set_id", F.lit(i)).cast("decimal(38,0)")).alias(f"sets_{i}") for i in (0, 1)]
+    held = rows.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("holders"), *sums)
+    return held.where("least < most").groupBy("sets_0", "sets_1").agg(F.min("signature").alias("signature"), F.first("holders").alias("holders")).select("signature", "holders")
+
+
+def _shared_shingles(crowded: DataFrame, contents: DataFrame) -> DataFrame:
+    """``(set_id, shared)``: how many shingles of each crowded set occur in another crowded set."""
+    inside = contents.select("set_id", "shingles").join(crowded, "set_id").select("set_id", F.explode("shingles").alias("shingle"))
+    once = inside.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
+    alone = once.groupBy("set_id").agg(F.count("*").alias("alone"))
+    return crowded.join(alone, "set_id", "left").select("set_id", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def _open_pairs(contents: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets with a common signature that are not connected yet and may be linked."""
+    """Pairs of sets with a common signature that are not connected yet and may be linked.
+
+    A set is crowded if it would be paired often for its size: then its pairs cost more
+    to compare than its shingles to count, which changes no result. Two
+    crowded sets are paired only if enough of their shingles occur in other such sets.
+    """
     named = contents.select("set_id", "n", "signatures").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rows = named.select(F.explode("signatures").alias("signature"), "set_id", "n", F.coalesce("component", "set_id").alias("component")).repartition("signature")
-    mixed = rows.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    rows = kept(rows.join(mixed.select("signature"), "signature"), "open-signatures")
-    inside = contents.select("set_id", "shingles").join(rows.select("set_id").distinct(), "set_id").select("set_id", F.explode("shingles").alias("shingle"))
-    once = inside.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
-    alone = kept(once.groupBy("set_id").agg(F.count("*").alias("alone")), "lone-shingles")
-    rows = rows.join(alone, "set_id", "left").withColumn("shared", F.col("n") - F.coalesce("alone", F.lit(0))).where(100 * F.col("shared") >= percent * F.col("n"))
+    rows = named.select(F.explode("signatures").alias("signature"), "set_id", "n", F.coalesce("component", "set_id").alias("component"))
+    rows = kept(rows.join(_one_signature_each(rows), "signature"), "open-signatures")
+    crowded = rows.groupBy("set_id", "n").agg(F.sum("holders").alias("met")).where(F.col("met") * CROWDED > F.col("n")).select("set_id", "n")
+    shared = kept(_shared_shingles(crowded, contents), "shared-shingles")
+    rows = rows.join(shared, "set_id", "left")
     a, b = rows.alias("a"), rows.alias("b")
-    possible = (100 + percent) * F.least("a.shared", "b.shared") >= percent * (F.col("a.n") + F.col("b.n"))
+    near = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
+    enough = (100 + percent) * F.least("a.shared", "b.shared") >= percent * (F.col("a.n") + F.col("b.n"))
+    possible = near & (F.col("a.shared").isNull() | F.col("b.shared").isNull() | enough)
     pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & possible)
     return pairs.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(F.count("*").alias("shared"))
 
@@ -192,8 +216,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 7
     found = kept(found.groupBy("a", "b").agg(F.sum("shared").alias("shared")), "candidates")
     classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     named = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = texts.join(classes.join(named, "set_id").select("doc_id"), "doc_id", "left_semi")
-    contents = kept(chosen.mapInArrow(lambda b: _contents(b, size, common), "set_id long, n long, shingles array<long>, signatures array<long>").dropDuplicates(["set_id"]), "set-contents")
+    chosen = texts.join(classes.join(named, "set_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    contents = kept(chosen.mapInArrow(lambda b: _contents(b, size, common), "set_id long, n long, shingles array<long>, signatures array<long>"), "set-contents")
 
     links = kept(_linked(_closest(found), contents, percent), "links")
     pairs = kept(_open_pairs(contents, connected_components(links), percent), "open-pairs")
