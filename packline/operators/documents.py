@@ -120,20 +120,23 @@ def document_stats(pages: DataFrame) -> DataFrame:
 
 
 def parse_layout_pages(layout_pages: DataFrame) -> DataFrame:
-    """Parsed pages plus a reject reason; copies of (doc_id, page_no) count once."""
-    parsed = distinct_pages(layout_pages).select(*PAGE_KEY, F.from_json("layout_json", LAYOUT).alias("layout"), "layout_json")
-    reason = (
-        F.when(F.col("layout_json").isNull(), F.lit("null_layout"))
-        .when(F.col("layout").isNull() | F.col("layout.blocks").isNull(), F.lit("unparseable_or_no_blocks"))
-    )
-    return parsed.withColumn("reject_reason", reason).drop("layout_json")
+    """Every page's parsed layout, or the reason to reject it.
+
+    The text is read as a list of one layout, so that anything after the layout
+    makes it malformed. Exploding a one-element array keeps the optimizer from
+    repeating the parse in the filters and columns that use it.
+    """
+    read = F.from_json(F.concat(F.lit("["), "layout_json", F.lit("]")), T.ArrayType(LAYOUT))
+    parsed = layout_pages.select(*PAGE_KEY, F.col("layout_json").isNull().alias("_missing"), F.explode_outer(F.array(read)).alias("_read"))
+    layout = F.when(F.size("_read") == 1, F.get("_read", F.lit(0)))
+    reason = F.when(F.col("_missing"), F.lit("null_layout")).when(layout["blocks"].isNull(), F.lit("unparseable_or_no_blocks"))
+    return parsed.select(*PAGE_KEY, layout.alias("layout"), reason.alias("reject_reason"))
 
 
 def layout_rejects(layout_pages: DataFrame) -> DataFrame:
-    """Pages that do not parse or have no blocks array, with the reason."""
-    return parse_layout_pages(layout_pages).filter(F.col("reject_reason").isNotNull()).select(
-        *PAGE_KEY, F.col("reject_reason").alias("reason")
-    )
+    """Pages that do not parse or have no blocks array, with the reason; copies of a page count once."""
+    rejected = parse_layout_pages(layout_pages).filter(F.col("reject_reason").isNotNull())
+    return distinct_pages(rejected.select(*PAGE_KEY, F.col("reject_reason").alias("reason")))
 
 
 def _parsed(layout_pages: DataFrame) -> DataFrame:
@@ -144,9 +147,9 @@ def layout_block_rows(layout_pages: DataFrame) -> DataFrame:
     """One row per block of every parsed page, with all of the block's span texts.
 
     The layout JSON (images included) is parsed once; the block rows, which no
-    longer carry image data, are then hash-partitioned by page so the page
-    windows and aggregates that follow need no further shuffle and every later
-    step reads them from that one exchange.
+    longer carry image data, are then hash-partitioned by page, where copies of
+    a page count once. The page windows and aggregates that follow need no further
+    shuffle, and every later step reads them from that one exchange.
     """
     pages = _parsed(layout_pages)
     blocks = pages.select(
@@ -171,7 +174,7 @@ def layout_block_rows(layout_pages: DataFrame) -> DataFrame:
         "height",
         spans.alias("span_texts"),
     )
-    return rows.repartition(*PAGE_KEY)
+    return rows.repartition(*PAGE_KEY).dropDuplicates(BLOCK_KEY)
 
 
 BLOCK_COLUMNS = ["doc_id", "page_no", "block_no", "is_image", "text", "x0", "y0", "x1", "y1", "width", "height"]

@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +30,7 @@ from packline.operators import documents as dc
 from packline.operators import registry as rg
 from packline.operators import scans as sc
 from packline.sources.sinks import RegistryTable, write_partitioned
-from packline.sources.tables import DOC_PAGES
+from packline.sources.tables import LAYOUT_PAGES
 from packline.sources.workbooks import parse_workbooks
 
 DOCUMENT_POLL = "3 seconds"
@@ -271,7 +270,6 @@ def registry_stream(rows: DataFrame, registry: RegistryTable, checkpoint: str, t
 
 # --- documents -> overlays --------------------------------------------------------------
 
-DONE_DOCS = T.StructType([T.StructField("doc_id", T.LongType())])
 OVERLAY_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -282,52 +280,55 @@ OVERLAY_SCHEMA = T.StructType(
         *[T.StructField(c, T.DoubleType()) for c in ("bx0", "by0", "bx1", "by1")],
     ]
 )
-
-
-def _read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
+LANDED_PAGE = T.StructType([*LAYOUT_PAGES.fields, T.StructField("text", T.StringType()), T.StructField("is_layout", T.BooleanType())])
+MICRO_BATCH = T.StructField("micro_batch", T.LongType())
 
 
 def watch_documents_stream(
     layout_pages: DataFrame,
-    doc_pages_path: str,
+    doc_pages: DataFrame,
     out: str,
     rejects_out: str,
-    done_out: str,
+    pages_out: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Annotate picking-list documents as their layout pages arrive, each document once.
-
-    A micro-batch takes the documents whose pages it carries, leaves out those
-    already annotated (listed in ``done_out``), recognises picking lists from
-    the page texts landed under ``doc_pages_path``, writes their overlay marks
-    partitioned by document (replacing only those documents' partitions, so a
-    replayed batch rewrites the same rows) and records them as done. Pages that
-    do not parse go to ``rejects_out``.
+    """Annotate picking-list documents as their layouts and page texts arrive, in any order.
+
+    Each micro-batch lands its pages under ``pages_out`` and annotates the documents
+    it touches anew, from all of their pages so far. ``out`` keeps the marks by
+    micro-batch, with one row without a mark for a document that has none;
+    :func:`document_marks` reads the latest marks of each document. Pages that do
+    not parse go to ``rejects_out``. All three are partitioned by micro-batch, and
+    a micro-batch that runs again after a stop replaces its own partitions.
     """
     spark = layout_pages.sparkSession
+    layouts = layout_pages.select("doc_id", "page_no", "layout_json", F.lit(None).cast("string").alias("text"), F.lit(True).alias("is_layout"))
+    texts = doc_pages.select("doc_id", "page_no", F.lit(None).cast("string").alias("layout_json"), "text", F.lit(False).alias("is_layout"))
 
     def annotate(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.select("doc_id").distinct()
-        done = _read_if_present(spark, done_out, DONE_DOCS)
-        if done is not None:
-            docs = docs.join(done, "doc_id", "left_anti")
-        pages = batch.join(docs, "doc_id", "left_semi")
-        texts = spark.read.schema(DOC_PAGES).parquet(doc_pages_path)
-        detected = dc.detected_doc_ids(dc.distinct_pages(texts.join(docs, "doc_id", "left_semi")))
-        dc.layout_rejects(pages).write.mode("append").parquet(rejects_out)
-        write_partitioned(dc.document_overlays(pages, detected), out, ["doc_id"])
-        docs.write.mode("append").parquet(done_out)
-
-    writer = layout_pages.writeStream.foreachBatch(annotate).option("checkpointLocation", checkpoint)
+        part = f"micro_batch={batch_id}"
+        batch.sortWithinPartitions("doc_id").write.mode("overwrite").parquet(f"{pages_out}/{part}")
+        arrived = spark.read.schema(LANDED_PAGE).parquet(f"{pages_out}/{part}")
+        dc.layout_rejects(arrived.filter("is_layout")).write.mode("overwrite").parquet(f"{rejects_out}/{part}")
+        docs = arrived.filter("doc_id is not null").select("doc_id").distinct()
+        first, last = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+        landed = spark.read.schema(T.StructType([*LANDED_PAGE.fields, MICRO_BATCH])).parquet(pages_out)
+        pages = landed.filter(F.col("doc_id").between(first, last) & (F.col("micro_batch") <= batch_id)).join(docs, "doc_id", "left_semi")
+        marks = dc.document_overlays(pages.filter("is_layout"), dc.detected_doc_ids(pages.filter("not is_layout")))
+        docs.join(marks, "doc_id", "left").select(*OVERLAY_SCHEMA.names).write.mode("overwrite").parquet(f"{out}/{part}")
+
+    writer = layouts.unionByName(texts).writeStream.foreachBatch(annotate).option("checkpointLocation", checkpoint)
     return _start(writer, trigger or {"processingTime": DOCUMENT_POLL})
 
 
+def document_marks(spark: SparkSession, out: str) -> DataFrame:
+    """The marks that :func:`watch_documents_stream` last wrote for each document."""
+    written = spark.read.schema(T.StructType([*OVERLAY_SCHEMA.fields, MICRO_BATCH])).parquet(out)
+    latest = written.groupBy("doc_id").agg(F.max("micro_batch").alias("micro_batch"))
+    return written.filter("kind is not null").join(latest, ["doc_id", "micro_batch"]).select(*OVERLAY_SCHEMA.names)
+
+
 # --- workbooks -> landed lines ----------------------------------------------------------
 
 BINARY_FILE = T.StructType(

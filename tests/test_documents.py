@@ -95,3 +95,13 @@ def test_anchor_across_page_runs(spark, monkeypatch):
     blocks = dc.read_layout_blocks(layouts(spark, pages))
     got = dc.anchor_blocks(blocks).orderBy("page_no").collect()
     assert [(r.page_no, r.text, r.crosses_page) for r in got] == [(3, "ORD1", True), (9, "ORD2", True), (10, "ORD3", True)]
+
+
+def test_text_after_a_layout_rejects_the_page(spark):
+    good = '{"width": 298.0, "height": 420.0, "blocks": [{"number": 0, "type": 1, "image": "aGk="}]}'
+    # Deliberately damaged copies, made up for the test.
+    pages = spark.createDataFrame([(1, 0, good), (1, 1, good + " rest"), (1, 2, good[:-5]), (1, 3, None), (1, 4, f"{good},{good}"), (1, 0, good)], "doc_id long, page_no int, layout_json string")
+    assert [tuple(r)[:4] for r in dc.read_layout_blocks(pages).collect()] == [(1, 0, 0, True)]
+    assert sorted(r.page_no for r in dc.layout_rejects(pages).collect()) == [1, 2, 3, 4]
+    plan = dc.read_layout_blocks(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

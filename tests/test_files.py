@@ -52,11 +52,28 @@ def test_documents_annotated_from_streamed_layout_files(spark, sf001, tmp_path):
     layout_dir = tmp_path / "layout"
     for r in pages.collect():
         _write(str(layout_dir / f"doc_id={r.doc_id}" / f"page_no={r.page_no}" / "layout.json"), r.layout_json)
-    out, rejects, done, ck = (str(tmp_path / n) for n in ("out", "rejects", "done", "ck"))
-    q = jobs.watch_documents_stream(stream_layout_files(spark, str(layout_dir)), texts_dir, out, rejects, done, ck, {"availableNow": True})
+    out, rejects, landed, ck = (str(tmp_path / n) for n in ("out", "rejects", "landed", "ck"))
+    arriving = spark.readStream.schema(texts.schema).parquet(texts_dir)
+    q = jobs.watch_documents_stream(stream_layout_files(spark, str(layout_dir)), arriving, out, rejects, landed, ck, {"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None
-    got = spark.read.schema(jobs.OVERLAY_SCHEMA).parquet(out).select(*jobs.OVERLAY_SCHEMA.names)
+    got = jobs.document_marks(spark, out)
     detected = dc.detected_doc_ids(dc.distinct_pages(texts))
     expected = dc.document_overlays(pages, detected)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_documents_whose_pages_arrive_in_parts_get_all_marks(spark, sf001, tmp_path):
+    from packline.streaming import jobs
+
+    tables = {name: read_table(spark, sf001, name) for name in ("layout_pages", "doc_pages")}
+    out, rejects, landed, ck = (str(tmp_path / n) for n in ("out", "rejects", "landed", "ck"))
+    for first_pages, other_pages in (("layout_pages", "doc_pages"), ("doc_pages", "layout_pages")):
+        tables[first_pages].filter("page_no = 0").write.mode("append").parquet(str(tmp_path / first_pages))
+        tables[other_pages].filter("page_no > 0").write.mode("append").parquet(str(tmp_path / other_pages))
+        streams = [spark.readStream.schema(tables[n].schema).parquet(str(tmp_path / n)) for n in ("layout_pages", "doc_pages")]
+        q = jobs.watch_documents_stream(*streams, out, rejects, landed, ck, {"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None
+    expected = dc.document_overlays(tables["layout_pages"], dc.detected_doc_ids(tables["doc_pages"]))
+    assert sorted(map(tuple, jobs.document_marks(spark, out).collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
