@@ -1,11 +1,11 @@
-"""Publishing job: the fulfilment tables written as partitioned Parquet.
-
-Print batches and picking-page plans are partitioned by batch, document
-overlays by document. Each write replaces only the partitions present in the
-new data (dynamic partition overwrite), so re-running a batch or a document
-rewrites exactly its own files and leaves every other partition in place. The
-export tables and the document overlays do not depend on each other, so they
-are submitted as concurrent Spark jobs from two driver threads.
+"""Publishing job: the fulfilment tables written as Parquet.
+
+Print batches and picking-page plans are partitioned by batch; each write replaces
+only the partitions of the batches it holds (dynamic partition overwrite), so
+re-running a batch rewrites its own files and leaves the others in place. Document
+overlays are a new run of their table, without a folder per document. New orders are
+appended to the order registry. The three do not depend on each other, so they are
+submitted as concurrent Spark jobs from driver threads.
 """
 
 from __future__ import annotations
@@ -17,29 +17,39 @@ from pyspark.sql import functions as F
 
 from packline.operators import documents as dc
 from packline.operators import printing as pr
+from packline.plans.registry_jobs import refresh_order_registry
 from packline.session import work_path
-from packline.sources.sinks import write_and_read
+from packline.sources.sinks import write_and_read, write_partitioned
 from packline.sources.tables import read_table
 
 
 def write_fulfilment_outputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write print batches, page plans and overlays; return rows written per table and partition."""
+    """Write print batches, page plans, overlays and new registry rows; return the rows of each table by batch, document or store."""
     base = (out or work_path(spark, "fulfilment_outputs")).rstrip("/")
     lines = read_table(spark, root, "export_lines")
     layouts = read_table(spark, root, "layout_pages")
 
-    def export_tables():
-        plan = write_and_read(spark, pr.picking_page_plan(lines), f"{base}/picking_page_plan", "picking_page_plan", ["batch_id"])
-        pages = write_and_read(spark, pr.print_batch_pages(lines, plan), f"{base}/print_batch_pages", "print_batch_pages", ["batch_id"])
-        return plan, pages
+    batches = lines.select("batch_id").distinct()
 
-    def overlay_table():
-        return write_and_read(spark, dc.document_overlays(layouts), f"{base}/document_overlays", "document_overlays", ["doc_id"])
+    def by_batch(df: DataFrame, name: str) -> DataFrame:
+        write_partitioned(df, f"{base}/{name}", ["batch_id"])
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}").join(batches, "batch_id", "left_semi")
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        exports, overlays = pool.submit(export_tables), pool.submit(overlay_table)
-        (plan, pages), overlays = exports.result(), overlays.result()
-    written = [("print_batch_pages", "batch_id", pages), ("picking_page_plan", "batch_id", plan), ("document_overlays", "doc_id", overlays)]
+    def export_tables():
+        plan = by_batch(pr.picking_page_plan(lines), "picking_page_plan")
+        return plan, by_batch(pr.print_batch_pages(lines, plan), "print_batch_pages")
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        exports = pool.submit(export_tables)
+        overlays = pool.submit(write_and_read, spark, dc.document_overlays(layouts), f"{base}/document_overlays", "document_overlays", [])
+        registry = pool.submit(refresh_order_registry, spark, root, f"{base}/order_registry")
+        plan, pages = exports.result()
+    written = [
+        ("print_batch_pages", "batch_id", pages),
+        ("picking_page_plan", "batch_id", plan),
+        ("document_overlays", "doc_id", overlays.result()),
+        ("order_registry", "store", registry.result()),
+    ]
     summaries = [
         df.groupBy(F.col(key).cast("string").alias("partition")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "partition", "rows"

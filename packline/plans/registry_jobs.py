@@ -25,7 +25,7 @@ def registry_table(spark: SparkSession, root: str, path: str | None = None) -> R
 def extract_listing_rows(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
     """Rows of every saved listing page; pages without rows are counted as rejects."""
     pages = read_table(spark, root, "listing_pages")
-    write_and_read(spark, rg.listing_page_rejects(pages), rejects_out, "listing_page_rejects", ["reason"])
+    write_and_read(spark, rg.listing_page_rejects(pages), rejects_out, "listing_page_rejects", [])
     return rg.extract_listing_rows(pages)
 
 

@@ -9,6 +9,7 @@ every executor of a cluster can reach.
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,8 +36,12 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str | None, name: str, by: list[str]) -> DataFrame:
-    """Write ``df`` as a partitioned table and return the table as written."""
-    target = path or work_path(spark, name)
+    """Write ``df`` as a new run of the table under ``path`` and return exactly the rows written.
+
+    Every run has a folder of its own, ``run=<UTC time>``, so no run replaces or
+    returns what another one wrote; the last one is the table as it stands.
+    """
+    target = f"{path or work_path(spark, name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     schema = df.schema
     write_partitioned(df, target, by)
     ordered = T.StructType([f for f in schema.fields if f.name not in by] + [schema[c] for c in by])

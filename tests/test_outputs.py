@@ -1,8 +1,9 @@
-"""The publishing job writes each table whole, one partition per batch or document."""
+"""The publishing job writes each table whole, and the same again when it is run again."""
 
 from packline.operators import documents as dc
 from packline.operators import printing as pr
 from packline.plans import output_jobs
+from packline.sources.sinks import write_and_read
 from packline.sources.tables import read_table
 
 
@@ -19,5 +20,14 @@ def test_published_tables_add_up(spark, sf001, tmp_path):
     assert totals["document_overlays"] == dc.document_overlays(layouts).count()
     batches = {r.batch_id for r in lines.select("batch_id").distinct().collect()}
     assert {r.partition for r in summary if r.table == "print_batch_pages"} <= batches
+    assert totals["order_registry"] >= read_table(spark, sf001, "order_registry").count()
     again = output_jobs.write_fulfilment_outputs(spark, sf001, out).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, summary))
+
+
+def test_a_run_returns_only_its_own_rows(spark, tmp_path):
+    path = str(tmp_path / "rejects")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "batch_id string, row_idx long")
+    assert write_and_read(spark, rows, path, "rejects", ["batch_id"]).count() == 2
+    assert [tuple(r) for r in write_and_read(spark, rows.filter("batch_id = 'b'"), path, "rejects", ["batch_id"]).collect()] == [("b", 2)]
+    assert spark.read.parquet(path).count() == 3
