@@ -24,7 +24,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with passages cut out that occur earlier in the corpus."""
-    return remove_repeats(table(spark, folder, "documents")).select("doc_id", "text", "removed_sentences")
+    return remove_repeats(table(spark, folder, "documents")).select("doc_id", "text", "removed_words")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

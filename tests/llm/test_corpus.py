@@ -59,6 +59,31 @@ def test_repeats_are_cut_and_the_first_copy_stays(docs, texts):
     assert not any(s in got[i] for s in whole for i in (38, 39, 40))
 
 
+def test_repeats_inside_sentences_are_cut_word_by_word(spark):
+    # Made-up texts: a passage inside one long sentence, and passages of just enough words and one too few.
+    words = [f"v{i}" for i in range(400)]
+    own = lambda k: " ".join(words[k : k + 20])
+    long, least, short = (" ".join(words[a:b]) for a, b in ((200, 260), (300, 325), (330, 354)))
+    rows = [(1, f"{own(0)} {long} {own(20)}"), (2, f"{own(40)} {long.upper()} {own(60)}"), (3, f"{own(80)} {least} {short} end"), (4, f"{short} {own(100)} {least}"), (4, f"{short} {own(100)} {least}"), (5, f"{own(120)} {own(120)} {own(120)}")]
+    want = [(1, rows[0][1], 0), (2, f"{own(40)} {own(60)}", 60), (3, rows[2][1], 0), (4, f"{short} {own(100)} ", 25), (4, f"{short} {own(100)} ", 25), (5, f"{own(120)} ", 40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 5):
+        assert sorted(map(tuple, repeated_sentences.remove_repeats(df.repartition(parts)).collect())) == want
+
+
+def test_repeats_equal_brute_force(docs, texts):
+    seen, want = set(), {}
+    for i, t in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
+        gone = set()
+        for k in range(len(words) - 24):
+            window = tuple(words[k : k + 25])
+            gone |= set(range(k, k + 25)) if window in seen else set()
+            seen.add(window)
+        want[i] = len(gone)
+    assert {r.doc_id: r.removed_words for r in repeated_sentences.remove_repeats(docs).collect()} == want
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, texts):
     halves = texts[5].split(". ")[2:6]
     items = [(0, ". ".join(halves)), (1, ". ".join(halves[2:] + halves[:2])), (2, "not in any of these texts at all"), (3, None), (4, "w1x")]
