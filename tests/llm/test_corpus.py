@@ -147,6 +147,31 @@ def test_licence_lines(spark):
     assert [(r.doc_id, r.first_line, r.licence) for r in found] == [(1, 1, "MIT")]
 
 
+def test_licence_notices_inside_longer_lines(spark):
+    from packline.llm.licence_texts import LICENCES
+
+    mit = max(LICENCES["MIT"], key=len)
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    # Made-up notices of made-up owners.
+    texts = {
+        "Copyright (c) 2024 Jane Doe. Released under the MIT License.": ["MIT"],
+        "Copyright (c) 2024 Jane Doe. All of it is licensed under the Apache License, Version 2.0. Thank you.": ["Apache-2.0"],
+        f"MIT License Copyright (c) 2024 Jane Doe {mit} Read on for more about this project and its makers.": ["MIT"],
+        header.format("Lesser", "2.1"): ["LGPL-2.1"],
+        header.format("Affero", "3"): ["AGPL-3.0"],
+        header.format("", "3").replace("  ", " "): ["GPL-3.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Code is under the MIT License and texts are licensed under CC BY-NC-SA 4.0.": ["MIT", "CC-BY-NC-SA-4.0"],
+        "A driver under the age of 20 needs a license; the terms of the school are under the roof.": [],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {i: set() for i in range(len(texts))}
+    for r in licences.find_licences(df).collect():
+        assert r.first_line == r.last_line == 0
+        got[r.doc_id].add(r.licence)
+    assert list(got.values()) == [set(names) for names in texts.values()]
+
+
 def test_quality_and_likelihood_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     given, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
