@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,12 +55,15 @@ BLOCK_KEY = ["doc_id", "page_no", "block_no"]
 # --- download folders ---------------------------------------------------------
 
 
+def is_recent(suffix: str, as_of: dt.datetime, max_age_seconds: int) -> Column:
+    """Whether a file's name ends with ``suffix`` (case-sensitive) and its age is at most the limit."""
+    oldest = F.lit(as_of) - F.make_dt_interval(secs=F.lit(max_age_seconds))
+    return F.col("path").endswith(suffix) & (F.col("modified_at") >= oldest)
+
+
 def recent_files(files: DataFrame, suffix: str, as_of: dt.datetime, max_age_seconds: int) -> DataFrame:
     """Files whose name ends with ``suffix`` (case-sensitive) and whose age is at most the limit."""
-    oldest = F.lit(as_of) - F.make_dt_interval(secs=F.lit(max_age_seconds))
-    return files.filter(F.col("path").endswith(suffix) & (F.col("modified_at") >= oldest)).select(
-        "path", "source_id", "modified_at"
-    )
+    return files.filter(is_recent(suffix, as_of, max_age_seconds)).select("path", "source_id", "modified_at")
 
 
 def latest_export(files: DataFrame, suffix: str = ".xlsx", by: str = "source_id") -> DataFrame:

@@ -19,6 +19,7 @@ TABLES = (
     "order_registry",
     "scan_events",
     "keystrokes",
+    "landed_files",
 )
 
 

@@ -1,9 +1,11 @@
 """Layout operators on hand-made pages: anchors across pages, tokens, repeats, rejects."""
 
+import datetime as dt
 import json
 
 
 from packline.operators import documents as dc
+from packline.plans import document_jobs
 from rows import table
 
 
@@ -105,3 +107,20 @@ def test_text_after_a_layout_rejects_the_page(spark):
     assert sorted(r.page_no for r in dc.layout_rejects(pages).collect()) == [1, 2, 3, 4]
     plan = dc.read_layout_blocks(pages)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_only_recent_pdfs_are_annotated(spark, tmp_path):
+    oldest = document_jobs.RECENT_AS_OF - dt.timedelta(seconds=document_jobs.RECENT_MAX_AGE_SECONDS)
+    older = oldest - dt.timedelta(seconds=1)
+    # Made-up files: just young enough, too old, upper-case suffix, an old and a young copy, and no file at all.
+    named = [("a.pdf", 1, oldest), ("b.pdf", 2, older), ("c.PDF", 3, oldest), ("d.pdf", 4, older), ("e.pdf", 4, oldest), ("f.pdf", 4, oldest), ("g.pdf", None, oldest)]
+    tables = {
+        "landed_files": [{"path": p, "source_id": 1, "doc_id": d, "modified_at": at} for p, d, at in named],
+        "doc_pages": [{"doc_id": d, "page_no": 0, "text": "Picking List Print Date Operator Total Product"} for d in range(1, 6)],
+        "layout_pages": [page(d, 0, [block(image=True), block(f"ORD{d}")]) for d in range(1, 6)] + [{"doc_id": 1, "page_no": 1, "layout_json": None}],
+    }
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = document_jobs.annotate_picking_documents(spark, str(tmp_path), f"{tmp_path}/marks", f"{tmp_path}/rejects")
+    assert sorted((r.doc_id, r.kind, r.payload) for r in got.collect()) == [(1, "qr", "ORD1"), (4, "qr", "ORD4")]
+    assert [(r.doc_id, r.page_no) for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == [(1, 1)]
