@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packline.llm.centroids import cluster, with_inertia
 from packline.llm.decontamination import contaminated
 from packline.llm.language_model import score_documents
 from packline.llm.licences import find_licences
@@ -68,3 +69,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(table(spark, folder, "documents"), default_tokenizer())
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The centroid each vector belongs to, and how tight its cluster is."""
+    return with_inertia(*cluster(table(spark, folder, "embeddings")))
