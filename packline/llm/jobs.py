@@ -16,6 +16,7 @@ from packline.llm.repeated_sentences import remove_repeats
 from packline.llm.token_files import read_token_files, write_token_files
 from packline.llm.tokens import default_tokenizer
 from packline.llm.top_scores import top_scores
+from packline.llm.word_table import digests, encode
 from packline.session import work_path
 
 
@@ -74,3 +75,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The centroid each vector belongs to, and how tight its cluster is."""
     return with_inertia(*cluster(table(spark, folder, "embeddings")))
+
+
+def word_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded through a table of distinct words and decoded again, as digests of both."""
+    tokenizer = default_tokenizer()
+    return digests(encode(table(spark, folder, "documents"), tokenizer), tokenizer)

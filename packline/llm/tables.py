@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from packline.session import work_path
 
@@ -10,18 +10,28 @@ from packline.session import work_path
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared work folder and read it from there.
+def written(df: DataFrame, name: str, by: str | None = None) -> str:
+    """Write ``df`` to a fresh path in the cluster's shared work folder, in a folder per value of ``by`` if given.
 
-    Later steps neither compute it again nor depend on the executors that did, so
-    its shuffle files are freed as soon as it is written.
+    The shuffle files behind it are freed as soon as it is written.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        (df.write.partitionBy(by) if by else df.write).parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read again, so that later steps neither compute it anew nor depend on the executors that did."""
+    return df.sparkSession.read.schema(df.schema).parquet(written(df, name))
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete what ``written`` wrote, once no later step reads it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
