@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packline.llm.alignment import align_documents
 from packline.llm.centroids import cluster, with_inertia
 from packline.llm.decontamination import contaminated
 from packline.llm.language_model import score_documents
@@ -81,3 +84,9 @@ def word_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded through a table of distinct words and decoded again, as digests of both."""
     tokenizer = default_tokenizer()
     return digests(encode(table(spark, folder, "documents"), tokenizer), tokenizer)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model line up in every document."""
+    byte_level, piece_model = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_documents(table(spark, folder, "documents"), byte_level, piece_model)

@@ -19,18 +19,17 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packline.llm.numbers import pack, unpack
 from packline.llm.tables import discard, written
 from packline.llm.words import Words, find_words, text_slices, utf8_buffer
 
 BLOCK_BYTES = 32 << 20
 LEAST_RANGES = 10  # hash ranges, as a power of two
 RANGE_BYTES = 28  # text behind one more range, likewise
-LEVEL = 6
 
 SPLIT = "kind string, block long, page int, doc_ids array<long>, n_words array<long>, data binary"
 SPELLED = "block long, page int, sizes binary, ids binary"
@@ -53,17 +52,6 @@ def cased_words(texts: pa.Array) -> Words:
     return words
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers, compressed byte plane by byte plane."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.ZstdCompressor(level=LEVEL).compress(planes.tobytes())
-
-
-def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
 def _split(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Per block a row with its documents' words as numbers, and a row for each page of its word list."""
     block = TaskContext.get().partitionId() << 32
