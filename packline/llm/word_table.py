@@ -27,12 +27,12 @@ from packline.llm.numbers import pack, unpack
 from packline.llm.tables import discard, written
 from packline.llm.words import Words, find_words, text_slices, utf8_buffer
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 LEAST_RANGES = 10  # hash ranges, as a power of two
 RANGE_BYTES = 28  # text behind one more range, likewise
 
-SPLIT = "kind string, block long, page int, doc_ids array<long>, n_words array<long>, data binary"
-SPELLED = "block long, page int, sizes binary, ids binary"
+SPLIT = "kind string, block long, page int, doc_ids array<long>, n_words array<long>, data binary, classes binary"
+SPELLED = "block long, page int, sizes binary, ids binary"  # compressed
 
 
 def _load(path: str):
@@ -53,58 +53,64 @@ def cased_words(texts: pa.Array) -> Words:
 
 
 def _split(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Per block a row with its documents' words as numbers, and a row for each page of its word list."""
+    """Per block a row with its documents' words as numbers, and a row for each page of its word list.
+
+    The list is in order of the words' hashes. Numbers are given to the most frequent
+    words first, by powers of two, so that they compress well.
+    """
     block = TaskContext.get().partitionId() << 32
-    names = ["kind", "block", "page", "doc_ids", "n_words", "data"]
+    names = ["kind", "block", "page", "doc_ids", "n_words", "data", "classes"]
     for batch in batches:
         for at, texts in text_slices(batch.column(1), BLOCK_BYTES):
             words = cased_words(texts)
-            hashes, sample, numbers = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            ids = batch.column(0).slice(at, len(texts)).to_pylist()
-            yield pa.record_batch([pa.array(["text"]), pa.array([block]), pa.array([None], pa.int32()), pa.array([ids], pa.list_(pa.int64())), pa.array([np.diff(words.first)], pa.list_(pa.int64())), pa.array([pack(numbers)], pa.binary())], names=names)
+            hashes, sample, which, times = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
+            classes = 64 - np.log2(times).astype(np.int64)
+            number = np.empty(len(hashes), dtype=np.uint32)
+            number[np.argsort(classes, kind="stable")] = np.arange(len(hashes))
+            longs = [pa.array([x], pa.list_(pa.int64())) for x in (batch.column(0).slice(at, len(texts)).to_pylist(), np.diff(words.first))]
+            yield pa.record_batch([pa.array(["text"]), pa.array([block]), pa.array([None], pa.int32()), *longs, pa.array([pack(number[which])], pa.binary()), pa.array([pack(classes)], pa.binary())], names=names)
             listed = words.strings(sample)
             pages, begin = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
-            ends = [*begin[1:].tolist(), len(listed)]
-            data = [" ".join(listed[a:b]).encode() for a, b in zip(begin.tolist(), ends)]
-            none = pa.nulls(len(pages), pa.list_(pa.int64()))
-            yield pa.record_batch([pa.array(["words"] * len(pages), pa.string()), pa.array([block] * len(pages), pa.int64()), pa.array(pages.astype(np.int32)), none, none, pa.array(data, pa.binary())], names=names)
+            data = [" ".join(listed[a:b]).encode() for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(listed)])]
+            lists, none = pa.nulls(len(pages), pa.list_(pa.int64())), pa.nulls(len(pages), pa.binary())
+            yield pa.record_batch([pa.array(["words"] * len(pages), pa.string()), pa.array([block] * len(pages), pa.int64()), pa.array(pages.astype(np.int32)), lists, lists, pa.array(data, pa.binary()), none], names=names)
             block += 1
 
 
 def _spell(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """The ids of each page's words; rows come ordered by page, and a word is encoded where it first occurs."""
     tokenizer = _load(path)
-    kind = np.min_scalar_type(tokenizer.get_vocab_size())
     page, known = None, {}
     for batch in batches:
         sizes, ids = [], []
-        for own, data in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+        for own, data in zip(batch.column(1).to_pylist(), batch.column(2)):
             if own != page:
                 page, known = own, {}
-            listed = data.decode().split(" ")
+            listed = data.as_py().decode().split(" ")
             fresh = [w for w in listed if w not in known]
             known.update(zip(fresh, (e.ids for e in tokenizer.encode_batch_fast(fresh, add_special_tokens=False))))
             found = [known[w] for w in listed]
-            sizes.append(np.fromiter(map(len, found), "<u4", len(found)).tobytes())
-            ids.append(np.array([i for word in found for i in word], dtype=kind).tobytes())
+            sizes.append(pack(np.fromiter(map(len, found), np.uint32, len(found))))
+            ids.append(pack(np.array([i for word in found for i in word], dtype=np.uint32)))
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], names=["block", "page", "sizes", "ids"])
 
 
-def _put_back(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's ids: those of its words, one after the other."""
-    kind = np.min_scalar_type(_load(path).get_vocab_size())
     for batch in batches:
-        for row in batch.to_pylist():
-            numbers, pages = unpack(row["data"]), row["pages"] or []
-            size = np.frombuffer(b"".join(p["sizes"] for p in pages), "<u4").astype(np.int64)
-            ids = np.frombuffer(b"".join(p["ids"] for p in pages), kind)
+        for at in range(len(batch)):
+            (row,) = batch.slice(at, 1).to_pylist()
+            pages = row["pages"] or []
+            size, ids = (np.concatenate([unpack(p[k]) for p in pages] or [np.empty(0, np.uint32)]).astype(np.int32) for k in ("sizes", "ids"))
+            order = np.argsort(unpack(row["classes"]), kind="stable")
+            begin, size = (np.cumsum(size, dtype=np.int32) - size)[order], size[order]
+            numbers = unpack(row["data"])
             length = size[numbers]
-            ends = np.cumsum(length)
-            from_word = np.repeat((np.cumsum(size) - size)[numbers] - ends + length, length)
-            placed = ids[np.arange(len(from_word)) + from_word].astype(np.int32)
-            cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(row["n_words"])])]
-            rows = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(placed))
-            yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), rows], names=["doc_id", "ids"])
+            ends = np.concatenate([[0], np.cumsum(length)])
+            from_word = np.repeat(begin[numbers] - ends[:-1].astype(np.int32), length)
+            placed = ids[np.arange(len(from_word), dtype=np.int32) + from_word]
+            cuts = ends[np.concatenate([[0], np.cumsum(row["n_words"])])]
+            yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(placed))], names=["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -125,8 +131,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     spelled = spark.read.schema(SPELLED).parquet(written(pages.mapInArrow(lambda b: _spell(b, tokenizer), SPELLED), "spelled-words"))
     discard(spark, f"{split}/kind=words")
     lists = spelled.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("page", "sizes", "ids"))).alias("pages"))
-    blocks = part("text").select("block", "doc_ids", "n_words", "data").join(lists, "block", "left")
-    return blocks.select("doc_ids", "n_words", "data", "pages").mapInArrow(lambda b: _put_back(b, tokenizer), "doc_id long, ids array<int>")
+    blocks = part("text").select("block", "doc_ids", "n_words", "data", "classes").join(lists, "block", "left")
+    return blocks.mapInArrow(_put_back, "doc_id long, ids array<int>")
 
 
 def pieces(tokenizer: str) -> list[str]:
