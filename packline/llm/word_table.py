@@ -28,9 +28,12 @@ from packline.llm.tables import discard, written
 from packline.llm.words import Words, find_words, text_slices, utf8_buffer
 
 BLOCK_BYTES = 16 << 20
-LEAST_RANGES = 10  # hash ranges, as a power of two
+LEAST_RANGES = 8  # hash ranges, as a power of two
 RANGE_BYTES = 28  # text behind one more range, likewise
 
+# Control strings are known by their case, and some letters join an accent only in lower case.
+CASE_MATTERS = r"(?i)<\|(start|end)oftext\|>|[\x{0300}-\x{036f}]"
+
 SPLIT = "kind string, block long, page int, doc_ids array<long>, n_words array<long>, data binary, classes binary"
 SPELLED = "block long, page int, sizes binary, ids binary"  # compressed
 
@@ -45,14 +48,16 @@ def _load(path: str):
     return tokenizer
 
 
-def cased_words(texts: pa.Array) -> Words:
-    """The words of a null-free large-string array, as they are written."""
-    words, (raw, _) = find_words(texts), utf8_buffer(texts)
-    words.data[: len(raw)] = raw
+def words_to_encode(texts: pa.Array, lower: bool) -> Words:
+    """The words of a null-free large-string array; A-Z in lower case where that changes no ids, and if ``lower`` is set."""
+    words, (raw, offsets) = find_words(texts), utf8_buffer(texts)
+    as_written = pc.match_substring_regex(texts, CASE_MATTERS).to_numpy(zero_copy_only=False) | (not lower)
+    for at in np.flatnonzero(as_written):
+        words.data[offsets[at] : offsets[at + 1]] = raw[offsets[at] : offsets[at + 1]]
     return words
 
 
-def _split(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch], bits: int, lower: bool) -> Iterator[pa.RecordBatch]:
     """Per block a row with its documents' words as numbers, and a row for each page of its word list.
 
     The list is in order of the words' hashes. Numbers are given to the most frequent
@@ -62,7 +67,7 @@ def _split(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
     names = ["kind", "block", "page", "doc_ids", "n_words", "data", "classes"]
     for batch in batches:
         for at, texts in text_slices(batch.column(1), BLOCK_BYTES):
-            words = cased_words(texts)
+            words = words_to_encode(texts, lower)
             hashes, sample, which, times = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
             classes = 64 - np.log2(times).astype(np.int64)
             number = np.empty(len(hashes), dtype=np.uint32)
@@ -124,7 +129,9 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     texts = docs.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(LEAST_RANGES, (size >> RANGE_BYTES).bit_length())
-    split = written(texts.mapInArrow(lambda b: _split(b, bits), SPLIT), "split-texts", by="kind")
+    normalizer = _load(tokenizer).normalizer
+    lower = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+    split = written(texts.mapInArrow(lambda b: _split(b, bits, lower), SPLIT), "split-texts", by="kind")
     part = lambda kind: spark.read.schema(SPLIT).parquet(split).where(F.col("kind") == kind)
 
     pages = part("words").select("block", "page", "data").repartition("page").sortWithinPartitions("page")

@@ -10,7 +10,7 @@ from packline.llm.tokens import default_tokenizer
 
 ODD = [
     None, "", " \n\t", "one", "One  two\r\nTHREE", "it's DON'T we'll 'S '", "é é ́x İstanbul ΣΑΣ ς ß", "a <|endoftext|> b<|startoftext|>c <|ENDOFTEXT|> <|endof text|>",
-    "nbsp joins words\u0085here \x1c\x1d \x00", "日本語 テキスト １２３ ½", "👩‍👩‍👧 🏳️‍🌈!!", "a1b22c333 4.5,6", "﻿bom", "one", "x" * 5000,
+    "nbsp joins words\u0085here \x1c\x1d \x00", "日本語 テキスト １２３ ½", "👩‍👩‍👧 🏳️‍🌈!!", "a1b22c333 4.5,6", "J\u030cJ j\u030c H\u0331A e\u0301 E\u0301", "THE the The",  "﻿bom", "one", "x" * 5000,
 ]
 
 
