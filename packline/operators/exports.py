@@ -188,20 +188,24 @@ def line_heights(df: DataFrame, name_col: str = "product_name", variation_col: s
     )
 
 
-def packing_slip_lines(lines: DataFrame) -> DataFrame:
-    """Every paid line of every slip, in file order, with its offset and visibility.
+def with_starts(rows: DataFrame, table: list[str], order: str) -> DataFrame:
+    """Adds ``start``: the half-line at which each row of a printed table begins, below the rows before it."""
+    before = Window.partitionBy(*table).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("start", (F.lit(TABLE_TOP) + F.coalesce(F.sum("height").over(before), F.lit(0))).cast("int"))
+
 
-    Lines are never merged. ``start`` is the line's first half-line on the slip
-    table; the running sum runs per order, whose lines are few.
+def placed_slip_lines(lines: DataFrame) -> DataFrame:
+    """Every paid line with its number and its start on the slip table.
+
+    Lines are in file order and never merged. The window runs per order, whose lines are few.
     """
-    order_lines = line_heights(paid_order_lines(lines))
-    w = Window.partitionBy(*ORDER_KEY).orderBy("row_idx")
-    before = F.coalesce(F.sum("height").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    out = (
-        order_lines.withColumn("line_seq", F.row_number().over(w))
-        .withColumn("start", (F.lit(TABLE_TOP) + before).cast("int"))
-    )
-    return out.select(
+    numbered = F.row_number().over(Window.partitionBy(*ORDER_KEY).orderBy("row_idx"))
+    return with_starts(line_heights(paid_order_lines(lines)).withColumn("line_seq", numbered), ORDER_KEY, "line_seq")
+
+
+def packing_slip_lines(lines: DataFrame) -> DataFrame:
+    """Every paid line of every slip with its offset and visibility."""
+    return placed_slip_lines(lines).select(
         *ORDER_KEY,
         "row_idx",
         "line_seq",

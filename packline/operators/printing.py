@@ -26,6 +26,13 @@ SLIP_NOTE_BOX = (5, 401, 140, 418)
 PICKING_TABLE_BOX = (0, 0, 298, 420)
 PICKING_DATE_BOX = (200, 400, 290, 415)
 
+# Printed tables, in points: where cells begin, and how high a half-line is.
+HEADERS = {"title": ("Product Name", 5.0), "variation": ("Variation Name", 150.0), "qty": ("Qty", 275.0)}
+CELL_X = {"title": 5.0, "variation": 150.0, "qty": 280.0}
+HEADER_Y = 12.0
+HALF_LINE = 5.0
+PAGE_HEIGHT = 420
+
 
 def picking_page_plan(lines: DataFrame) -> DataFrame:
     """Each picking-list row of a batch with its height, page and slot on the page."""
@@ -126,7 +133,7 @@ def print_batch_elements(lines: DataFrame, pages: DataFrame | None = None) -> Da
                 _element("text", tx.greeting("buyer_name"), SLIP_GREETING_BOX),
                 _element("image", THANK_YOU_ASSET, SLIP_IMAGE_BOX),
                 _element("text", F.coalesce("order_id", F.lit("")), SLIP_ORDER_ID_BOX),
-                _element("qr", F.col("order_id"), SLIP_QR_BOX),
+                _element("qr", F.col("order_id"), SLIP_QR_BOX, when=F.col("order_id").isNotNull()),
                 _element("line_table", F.concat(F.lit("order "), F.col("order_no").cast("string")), SLIP_TABLE_BOX),
                 _element("text", F.col("note"), SLIP_NOTE_BOX, when=F.col("note").isNotNull()),
             ),
@@ -151,6 +158,39 @@ def print_batch_elements(lines: DataFrame, pages: DataFrame | None = None) -> Da
     )
 
 
+def _cells(rows: DataFrame, qty: str) -> DataFrame:
+    """The three text cells of each table row, at the baseline of its first text line."""
+    texts = {
+        "title": F.array_join(tx.title_lines("product_name"), "\n"),
+        "variation": F.array_join(tx.variation_values(F.coalesce("product_variation", F.lit("")), "sku"), "\n"),
+        "qty": tx.qty_text(qty),
+    }
+    cells = [F.struct(F.lit(c).alias("cell"), F.coalesce(t, F.lit("")).alias("text"), F.lit(CELL_X[c]).alias("x")) for c, t in texts.items()]
+    y = F.col("start") * F.lit(HALF_LINE) + F.col("table_y")
+    return rows.select("batch_id", "page_seq", "slot", F.inline(F.array(*cells)), y.alias("y"))
+
+
+def printed_table_cells(lines: DataFrame, plan: DataFrame | None = None) -> DataFrame:
+    """Every text cell of the table on every page of every print batch, with its place in points.
+
+    Slot 0 holds the headers. ``visible`` is false for cells below the page's end, which
+    long slips have. ``plan``, when given, is the batches' picking-page plan, already computed.
+    """
+    if plan is None:
+        plan = picking_page_plan(lines)
+    pages = print_batch_pages(lines, plan)
+    table_y = F.when(F.col("section") == "slip", F.lit(float(SLIP_TABLE_BOX[1]))).otherwise(F.lit(float(PICKING_TABLE_BOX[1])))
+
+    headers = [F.struct(F.lit(c).alias("cell"), F.lit(t).alias("text"), F.lit(x).alias("x")) for c, (t, x) in HEADERS.items()]
+    top = pages.select("batch_id", "page_seq", F.lit(0).alias("slot"), F.inline(F.array(*headers)), (table_y + HEADER_Y).alias("y"))
+
+    picks = ex.with_starts(plan, ["batch_id", "page_no"], "slot").join(ex.picking_list(lines).drop("pick_rank"), ["batch_id", "inventory_sku"])
+    picking = _cells(picks.withColumn("page_seq", F.col("page_no")).withColumn("table_y", F.lit(0.0)), "qty_total")
+    slips = pages.where("section = 'slip'").select("batch_id", "order_no", "page_seq", table_y.alias("table_y"))
+    slip = _cells(ex.placed_slip_lines(lines).join(slips, ex.ORDER_KEY).withColumnRenamed("line_seq", "slot"), "qty")
+    return top.unionByName(picking).unionByName(slip).withColumn("visible", F.col("y") <= PAGE_HEIGHT)
+
+
 def print_date_labels(lines: DataFrame) -> DataFrame:
     """The picking-page date label of every batch, printed at its latest export time."""
     return ex.batch_as_of(lines).select("batch_id", tx.print_date_label("as_of").alias("label"))

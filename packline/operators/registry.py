@@ -132,6 +132,13 @@ def saved_page_candidates(pages: DataFrame, tab: str = PAID_TAB) -> DataFrame:
     return first_seen_orders(rows, tab=tab, order_cols=("captured_at", "snapshot_id", "row_pos"))
 
 
+def repaired_registry(registry: DataFrame) -> DataFrame:
+    """One row per key: its first row, with the order number stripped so that scans find it, and ``n_rows`` it had."""
+    first = F.min(F.struct("first_seen_at", "order_number", "store"))
+    keys = registry.groupBy("row_key").agg(first.alias("f"), F.count(F.lit(1)).alias("n_rows"))
+    return keys.select("row_key", tx.strip_ws("f.order_number").alias("order_number"), "f.first_seen_at", "f.store", "n_rows")
+
+
 # --- registry checks and reports ------------------------------------------------------
 
 

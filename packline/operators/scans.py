@@ -288,6 +288,28 @@ def idle_refreshes(classified: DataFrame, idle_micros: int = IDLE_MICROS, chunk_
     )
 
 
+def first_at_or_after(events: DataFrame, ts: str, marks: DataFrame, mark: str, chunk_micros: int = CHUNK_MICROS) -> DataFrame:
+    """Adds ``mark``, the first time in ``marks`` that is at or after each event's ``ts`` (null if none is).
+
+    A forward as-of join without a join key: both sides are laid on one time line, cut
+    into chunks. Inside a chunk a window carries each mark back to the events before it;
+    an event after its chunk's last mark takes the first mark of a later chunk, from a
+    summary with one row per chunk.
+    """
+    own = F.struct(*events.columns)
+    line = events.select(F.col(ts).alias("_at"), own.alias("_event"), F.lit(None).cast("timestamp").alias("_mark"))
+    times = marks.select(F.col(mark).cast("timestamp").alias("_at")).where("_at is not null").distinct()
+    empty = F.lit(None).cast(line.schema["_event"].dataType)
+    line = line.unionByName(times.select("_at", empty.alias("_event"), F.col("_at").alias("_mark"))).withColumn("_chunk", _chunk("_at", chunk_micros))
+
+    chunks = line.groupBy("_chunk").agg(F.min("_mark").alias("_first"))
+    later = Window.orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    chunks = chunks.select("_chunk", F.min("_first").over(later).alias("_next"))
+    backwards = Window.partitionBy("_chunk").orderBy(F.col("_at").desc(), F.col("_mark").desc_nulls_last())
+    carried = line.withColumn("_near", F.last("_mark", ignorenulls=True).over(backwards)).where("_event is not null")
+    return carried.join(chunks, carried["_chunk"].eqNullSafe(chunks["_chunk"]), "left").select("_event.*", F.coalesce("_near", "_next").alias(mark))
+
+
 # --- keystrokes ---------------------------------------------------------------------
 
 

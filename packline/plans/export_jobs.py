@@ -81,6 +81,11 @@ def print_batch_elements(spark: SparkSession, root: str) -> DataFrame:
     return pr.print_batch_elements(_lines(spark, root))
 
 
+def printed_table_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every text cell of every printed table, with its place on the page."""
+    return pr.printed_table_cells(_lines(spark, root))
+
+
 def export_to_print_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole export job: print the newest landed workbook of every download folder.
 
@@ -218,6 +223,7 @@ QUERIES = (
     "packing_slip_lines",
     "print_batch_pages",
     "print_batch_elements",
+    "printed_table_cells",
     "export_to_print_batch",
     "clean_buyer_name",
     "greeting",

@@ -1,9 +1,8 @@
 """Publishing job: the fulfilment tables written as Parquet.
 
 Print batches and picking-page plans are partitioned by batch; each write replaces
-only the partitions of the batches it holds (dynamic partition overwrite), so
-re-running a batch rewrites its own files and leaves the others in place. Document
-overlays are a new run of their table, without a folder per document. New orders are
+the rows of its batches in one step, and leaves the others in place. A batch that has
+nothing to print any more loses its rows. Document overlays replace their whole table. New orders are
 appended to the order registry. The three do not depend on each other, so they are
 submitted as concurrent Spark jobs from driver threads.
 """
@@ -19,8 +18,9 @@ from packline.operators import documents as dc
 from packline.operators import printing as pr
 from packline.plans.registry_jobs import refresh_order_registry
 from packline.session import work_path
-from packline.sources.sinks import write_and_read, write_partitioned
+from packline.sources.sinks import write_and_read
 from packline.sources.tables import read_table
+from packline.sources.versions import VersionedTable
 
 
 def write_fulfilment_outputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -32,8 +32,7 @@ def write_fulfilment_outputs(spark: SparkSession, root: str, out: str | None = N
     batches = lines.select("batch_id").distinct()
 
     def by_batch(df: DataFrame, name: str) -> DataFrame:
-        write_partitioned(df, f"{base}/{name}", ["batch_id"])
-        return spark.read.schema(df.schema).parquet(f"{base}/{name}").join(batches, "batch_id", "left_semi")
+        return VersionedTable(spark, f"{base}/{name}", df.schema, ("batch_id",)).replace(df, batches)
 
     def export_tables():
         plan = by_batch(pr.picking_page_plan(lines), "picking_page_plan")

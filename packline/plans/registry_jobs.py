@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from packline.operators import exports as ex
 from packline.operators import registry as rg
+from packline.operators import scans as sc
 from packline.session import table_path, work_path
 from packline.sources.sinks import RegistryTable, write_and_read
 from packline.sources.tables import read_table
@@ -67,6 +68,30 @@ def registry_from_saved_pages(spark: SparkSession, root: str, registry_path: str
     return registry.append(rg.new_orders(candidates, registry.read()))
 
 
+def repair_order_registry(spark: SparkSession, root: str, registry_path: str | None = None) -> DataFrame:
+    """Rewrite the registry with one clean row per key, in one step; return its rows with how many each key had."""
+    registry = registry_table(spark, root, registry_path)
+    repaired = rg.repaired_registry(registry.read())
+    registry.rewrite(repaired)
+    return repaired
+
+
+def idle_registry_refresh(spark: SparkSession, root: str, registry_path: str | None = None) -> DataFrame:
+    """Insert the paid orders that wait whenever a station has been idle; return them with the refresh that did it.
+
+    Every idle signal is a refresh, which sees the listing rows captured by then. An order
+    is thus inserted by the first signal at or after its first capture.
+    """
+    registry = registry_table(spark, root, registry_path)
+    signals = sc.idle_refreshes(sc.distinct_scans(read_table(spark, root, "scan_events")))
+    waiting = rg.new_orders(rg.first_seen_orders(read_table(spark, root, "listing_rows")), registry.read())
+    inserted = sc.first_at_or_after(waiting, "first_seen_at", signals.withColumnRenamed("signal_at", "inserted_at"), "inserted_at")
+    # The log is written first: what the registry gets is read from it, and a rerun finds those keys registered.
+    log = write_and_read(spark, inserted.where(F.col("inserted_at").isNotNull()), None, "registry_refreshes", [])
+    registry.append(log)
+    return log
+
+
 def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Keys stored twice and order numbers held by several keys."""
     return rg.registry_conflicts(read_table(spark, root, "order_registry"))
@@ -106,6 +131,8 @@ QUERIES = (
     "export_orders_not_registered",
     "registry_daily_intake",
     "registry_as_of",
+    "repair_order_registry",
+    "idle_registry_refresh",
 )
 
 
@@ -213,3 +240,21 @@ SELECT order_number, arg_min(row_key, {'t': first_seen_at, 'k': row_key}) AS row
 FROM order_registry WHERE first_seen_at <= TIMESTAMPTZ '2026-05-01 00:00:00+00'
 GROUP BY order_number
 """
+
+REPAIR_ORDER_REGISTRY_SQL = """
+SELECT row_key, regexp_replace(arg_min(order_number, {'t': first_seen_at, 'n': order_number, 's': store}), '^\\s+|\\s+$', '', 'g') AS order_number,
+  min(first_seen_at) AS first_seen_at, arg_min(store, {'t': first_seen_at, 'n': order_number, 's': store}) AS store, count(*) AS n_rows
+FROM order_registry GROUP BY row_key
+"""
+
+IDLE_REGISTRY_REFRESH_SQL = f"""
+WITH {_CANDIDATES},
+times AS (SELECT DISTINCT station_id, ts FROM scan_events),
+gaps AS (SELECT ts AS a, lead(ts) OVER (PARTITION BY station_id ORDER BY ts) AS b FROM times),
+signals AS (
+  SELECT DISTINCT unnest(list_filter(generate_series(a + INTERVAL 30 MINUTE, b, INTERVAL 30 MINUTE), lambda s: s < b)) AS signal_at
+  FROM gaps WHERE b > a + INTERVAL 30 MINUTE)
+SELECT c.*, s.signal_at AS inserted_at
+FROM candidates c ASOF JOIN signals s ON c.first_seen_at <= s.signal_at
+WHERE row_key NOT IN (SELECT row_key FROM order_registry)
+"""

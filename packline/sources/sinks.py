@@ -1,5 +1,4 @@
-"""Table sinks: partitioned Parquet with per-partition overwrite, and the
-append-only registry table.
+"""Where jobs write: report tables, and the order registry.
 
 Jobs write under a folder the caller names; when none is named they write
 under the session's shared checkpoint folder (``spark.checkpoint.dir``), which
@@ -8,82 +7,48 @@ every executor of a cluster can reach.
 
 from __future__ import annotations
 
-import uuid
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from packline.session import work_path
-
-
-def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``by``; only the partitions present in ``df`` are replaced.
-
-    The rebalance hint lets adaptive execution gather each partition value's
-    rows into few files, splitting a value too large for one task and merging
-    small ones, instead of every task writing a file per value it holds.
-    """
-    (
-        df.hint("rebalance", *by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .format(fmt)
-        .save(path)
-    )
+from packline.sources.versions import ALL, VersionedTable
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str | None, name: str, by: list[str]) -> DataFrame:
-    """Write ``df`` as a new run of the table under ``path`` and return exactly the rows written.
+    """Make ``df`` the table under ``path``, in one step, and return exactly the rows written.
 
-    Every run has a folder of its own, ``run=<UTC time>``, so no run replaces or
-    returns what another one wrote; the last one is the table as it stands.
+    ``VersionedTable(spark, path, df.schema, by).read()`` gives the rows of the last run.
     """
-    target = f"{path or work_path(spark, name)}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    schema = df.schema
-    write_partitioned(df, target, by)
-    ordered = T.StructType([f for f in schema.fields if f.name not in by] + [schema[c] for c in by])
-    return spark.read.schema(ordered).parquet(target).select(*schema.names)
+    return VersionedTable(spark, path or work_path(spark, name), df.schema, tuple(by)).replace(df)
 
 
 class RegistryTable:
-    """The order registry: an append-only table of Parquet parts.
+    """The order registry: a table that grows by new orders and can be rewritten in one step.
 
-    It is the union of optional read-only base snapshots and the parts appended
-    under ``path``. Rows are only ever added, each append in a part folder of
-    its own; a reader never sees a part whose write did not commit. With a
-    single writer, inserting the anti-join of candidates against the current
-    table is safe to replay: a second run finds every key present.
+    It starts as the union of optional read-only base snapshots. Appends add rows and
+    never change any. With a single writer, inserting the anti-join of candidates
+    against the current table is safe to replay: a second run finds every key present.
     """
 
     def __init__(self, spark: SparkSession, path: str, base_paths: tuple[str, ...] = (), schema: T.StructType | None = None):
         from packline.sources.tables import ORDER_REGISTRY
 
         self.spark = spark
-        self.path = path.rstrip("/")
         self.base_paths = tuple(base_paths)
-        self.schema = schema or ORDER_REGISTRY
+        self.table = VersionedTable(spark, path, schema or ORDER_REGISTRY)
 
     def read(self) -> DataFrame:
-        """Every registry row: base snapshots, then appended parts."""
-        frames = [self.spark.read.schema(self.schema).parquet(p) for p in self.base_paths]
-        try:
-            appended = self.spark.read.schema(self.schema).parquet(f"{self.path}/append-*")
-            appended.inputFiles()
-            frames.append(appended)
-        except AnalysisException:
-            pass
-        if not frames:
-            return self.spark.createDataFrame([], self.schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        """Every registry row: base snapshots unless the registry was rewritten, then its own."""
+        own = self.table.read()
+        if not any(c.kind == ALL for c in self.table.changes()):
+            for path in self.base_paths:
+                own = self.spark.read.schema(self.table.schema).parquet(path).unionByName(own)
+        return own
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Append ``rows`` as one new part and return exactly the rows written."""
-        part = f"{self.path}/append-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.mode("errorifexists").parquet(part)
-        return self.spark.read.schema(self.schema).parquet(part)
+        """Append ``rows`` and return exactly the rows written."""
+        return self.table.append(rows)
+
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole registry; readers see the old registry or the new one."""
+        return self.table.replace(rows)

@@ -117,6 +117,14 @@ LANDED_FILES = T.StructType(
     ]
 )
 
+EXPORT_WORKBOOKS = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS = {
     "export_lines": EXPORT_LINES,
     "export_files": EXPORT_FILES,
@@ -128,6 +136,7 @@ SCHEMAS = {
     "scan_events": SCAN_EVENTS,
     "keystrokes": KEYSTROKES,
     "landed_files": LANDED_FILES,
+    "export_workbooks": EXPORT_WORKBOOKS,
 }
 
 

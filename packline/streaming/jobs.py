@@ -29,9 +29,9 @@ from packline.functions import text as tx
 from packline.operators import documents as dc
 from packline.operators import registry as rg
 from packline.operators import scans as sc
-from packline.sources.sinks import RegistryTable, write_partitioned
+from packline.sources.sinks import RegistryTable
 from packline.sources.tables import LAYOUT_PAGES
-from packline.sources.workbooks import parse_workbooks
+from packline.sources.workbooks import WorkbookIntake
 
 DOCUMENT_POLL = "3 seconds"
 
@@ -331,33 +331,18 @@ def document_marks(spark: SparkSession, out: str) -> DataFrame:
 
 # --- workbooks -> landed lines ----------------------------------------------------------
 
-BINARY_FILE = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modificationTime", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
+def export_landing_stream(files: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land every order workbook that arrives exactly once, under ``out``.
 
-
-def export_landing_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Land every new workbook that appears under ``folder`` exactly once.
-
-    The file source's checkpoint remembers which workbooks were taken; each
-    micro-batch writes its workbooks' lines partitioned by batch, replacing
-    only those batches, so a replayed micro-batch leaves the same table.
+    ``files`` streams ``(path, modified_at, content)``, from a table of waiting files or
+    from :func:`packline.sources.workbooks.arriving_workbooks`. A micro-batch that runs
+    again, and a file that arrives again, land nothing. Files that cannot be read go to
+    the intake's rejects.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE)
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
+    intake = WorkbookIntake(files.sparkSession, out)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_partitioned(parse_workbooks(batch), out, ["batch_id"])
+        intake.land(batch)
 
     writer = files.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

@@ -1,9 +1,11 @@
 """Scan classification, lookups as of scan time, the current order and keystroke sessions."""
 
-
-from packline.operators import scans as sc
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from packline.operators import scans as sc
 from rows import at, seen, table
 
 ORDER_A = "26030200000AAA"
@@ -175,3 +177,19 @@ def test_sessions_and_idle_signals_match_brute_force_with_small_chunks(spark):
                 want.append((station, (a + dt.timedelta(seconds=7 * k)).replace(tzinfo=None)))
                 k += 1
     assert signals == sorted(want)
+
+
+@pytest.mark.parametrize("chunk", [7_000_000, 3_600_000_000])
+def test_first_mark_at_or_after_each_event(spark, chunk):
+    import bisect
+    import random
+
+    rng = random.Random(5)
+    times = [rng.randrange(0, 400) for _ in range(120)]
+    marks = sorted({rng.randrange(0, 380) for _ in range(25)})
+    events = spark.createDataFrame([(i, at(t)) for i, t in enumerate(times)] + [(-1, None)], "n long, ts timestamp")
+    found = sc.first_at_or_after(events, "ts", spark.createDataFrame([(at(m),) for m in marks] * 2, "signal timestamp"), "signal", chunk)
+    want = {i: seen(marks[k]) if (k := bisect.bisect_left(marks, t)) < len(marks) else None for i, t in enumerate(times)}
+    assert {r.n: r.signal for r in found.collect() if r.n >= 0} == want
+    assert found.columns == ["n", "ts", "signal"] and found.count() == 121
+    assert sc.first_at_or_after(events, "ts", events.where("n < -1").select(F.col("ts").alias("signal")), "signal").where("signal is not null").count() == 0
