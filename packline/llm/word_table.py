@@ -57,28 +57,35 @@ def words_to_encode(texts: pa.Array, lower: bool) -> Words:
     return words
 
 
-def _split(batches: Iterator[pa.RecordBatch], bits: int, lower: bool) -> Iterator[pa.RecordBatch]:
-    """Per block a row with its documents' words as numbers, and a row for each page of its word list.
+def _block(block: int, doc_ids: list, texts: pa.Array, bits: int, lower: bool) -> list[pa.RecordBatch]:
+    """A row with the documents' words as numbers, and a row for each page of the block's word list.
 
     The list is in order of the words' hashes. Numbers are given to the most frequent
     words first, by powers of two, so that they compress well.
     """
-    block = TaskContext.get().partitionId() << 32
     names = ["kind", "block", "page", "doc_ids", "n_words", "data", "classes"]
+    words = words_to_encode(texts, lower)
+    hashes, sample, which, times = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
+    classes = 64 - np.log2(times).astype(np.int64)
+    number = np.empty(len(hashes), dtype=np.uint32)
+    number[np.argsort(classes, kind="stable")] = np.arange(len(hashes))
+    longs = [pa.array([x], pa.list_(pa.int64())) for x in (doc_ids, np.diff(words.first))]
+    text = [pa.array(["text"]), pa.array([block]), pa.array([None], pa.int32()), *longs, pa.array([pack(number[which])], pa.binary()), pa.array([pack(classes)], pa.binary())]
+    del which, number
+    listed = words.strings(sample)
+    pages, begin = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
+    data = [" ".join(listed[a:b]).encode() for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(listed)])]
+    lists, none = pa.nulls(len(pages), pa.list_(pa.int64())), pa.nulls(len(pages), pa.binary())
+    paged = [pa.array(["words"] * len(pages), pa.string()), pa.array([block] * len(pages), pa.int64()), pa.array(pages.astype(np.int32)), lists, lists, pa.array(data, pa.binary()), none]
+    return [pa.record_batch(columns, names=names) for columns in (text, paged)]
+
+
+def _split(batches: Iterator[pa.RecordBatch], bits: int, lower: bool) -> Iterator[pa.RecordBatch]:
+    """The blocks of one task's documents."""
+    block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for at, texts in text_slices(batch.column(1), BLOCK_BYTES):
-            words = words_to_encode(texts, lower)
-            hashes, sample, which, times = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
-            classes = 64 - np.log2(times).astype(np.int64)
-            number = np.empty(len(hashes), dtype=np.uint32)
-            number[np.argsort(classes, kind="stable")] = np.arange(len(hashes))
-            longs = [pa.array([x], pa.list_(pa.int64())) for x in (batch.column(0).slice(at, len(texts)).to_pylist(), np.diff(words.first))]
-            yield pa.record_batch([pa.array(["text"]), pa.array([block]), pa.array([None], pa.int32()), *longs, pa.array([pack(number[which])], pa.binary()), pa.array([pack(classes)], pa.binary())], names=names)
-            listed = words.strings(sample)
-            pages, begin = np.unique(hashes >> np.uint64(64 - bits), return_index=True)
-            data = [" ".join(listed[a:b]).encode() for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(listed)])]
-            lists, none = pa.nulls(len(pages), pa.list_(pa.int64())), pa.nulls(len(pages), pa.binary())
-            yield pa.record_batch([pa.array(["words"] * len(pages), pa.string()), pa.array([block] * len(pages), pa.int64()), pa.array(pages.astype(np.int32)), lists, lists, pa.array(data, pa.binary()), none], names=names)
+            yield from _block(block, batch.column(0).slice(at, len(texts)).to_pylist(), texts, bits, lower)
             block += 1
 
 
@@ -100,22 +107,25 @@ def _spell(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], names=["block", "page", "sizes", "ids"])
 
 
+def _document_ids(row: dict) -> pa.RecordBatch:
+    """The ids of a block's documents: those of their words, one after the other."""
+    pages = row["pages"] or []
+    size, ids = (np.concatenate([unpack(p[k]) for p in pages] or [np.empty(0, np.uint32)]).astype(np.int32) for k in ("sizes", "ids"))
+    order = np.argsort(unpack(row["classes"]), kind="stable")
+    begin, size = (np.cumsum(size, dtype=np.int32) - size)[order], size[order]
+    numbers = unpack(row["data"])
+    length = size[numbers]
+    ends = np.concatenate([[0], np.cumsum(length)])
+    place = np.repeat(begin[numbers] - ends[:-1].astype(np.int32), length)
+    place += np.arange(len(place), dtype=np.int32)
+    cuts = ends[np.concatenate([[0], np.cumsum(row["n_words"])])]
+    return pa.record_batch([pa.array(row["doc_ids"], pa.int64()), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids[place]))], names=["doc_id", "ids"])
+
+
 def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's ids: those of its words, one after the other."""
     for batch in batches:
         for at in range(len(batch)):
-            (row,) = batch.slice(at, 1).to_pylist()
-            pages = row["pages"] or []
-            size, ids = (np.concatenate([unpack(p[k]) for p in pages] or [np.empty(0, np.uint32)]).astype(np.int32) for k in ("sizes", "ids"))
-            order = np.argsort(unpack(row["classes"]), kind="stable")
-            begin, size = (np.cumsum(size, dtype=np.int32) - size)[order], size[order]
-            numbers = unpack(row["data"])
-            length = size[numbers]
-            ends = np.concatenate([[0], np.cumsum(length)])
-            from_word = np.repeat(begin[numbers] - ends[:-1].astype(np.int32), length)
-            placed = ids[np.arange(len(from_word), dtype=np.int32) + from_word]
-            cuts = ends[np.concatenate([[0], np.cumsum(row["n_words"])])]
-            yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(placed))], names=["doc_id", "ids"])
+            yield _document_ids(batch.slice(at, 1).to_pylist()[0])
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
