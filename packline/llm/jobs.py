@@ -19,7 +19,7 @@ from packline.llm.repeated_sentences import remove_repeats
 from packline.llm.token_files import read_token_files, write_token_files
 from packline.llm.tokens import default_tokenizer
 from packline.llm.top_scores import top_scores
-from packline.llm.word_table import digests, encode
+from packline.llm.word_table import round_trip
 from packline.session import work_path
 
 
@@ -82,8 +82,7 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded through a table of distinct words and decoded again, as digests of both."""
-    tokenizer = default_tokenizer()
-    return digests(encode(table(spark, folder, "documents"), tokenizer), tokenizer)
+    return round_trip(table(spark, folder, "documents"), default_tokenizer())
 
 
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:

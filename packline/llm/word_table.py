@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from hashlib import sha256
 from operator import itemgetter
 
 import numpy as np
@@ -128,13 +129,8 @@ def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _document_ids(batch.slice(at, 1).to_pylist()[0])
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``(doc_id, ids)`` of every document, equal to the whole text's ids without added special tokens.
-
-    ``tokenizer`` is a file of the tokenizers library whose tokens never span white
-    space. A null, empty or blank text has no ids. Repeated rows get a row each, a null
-    ``doc_id`` stays null, and other columns play no part.
-    """
+def _encoded_blocks(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Every block with its documents' words as numbers, and the ids of its word list."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -148,8 +144,17 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     spelled = spark.read.schema(SPELLED).parquet(written(pages.mapInArrow(lambda b: _spell(b, tokenizer), SPELLED), "spelled-words"))
     discard(spark, f"{split}/kind=words")
     lists = spelled.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("page", "sizes", "ids"))).alias("pages"))
-    blocks = part("text").select("block", "doc_ids", "n_words", "data", "classes").join(lists, "block", "left")
-    return blocks.mapInArrow(_put_back, "doc_id long, ids array<int>")
+    return part("text").select("block", "doc_ids", "n_words", "data", "classes").join(lists, "block", "left")
+
+
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``(doc_id, ids)`` of every document, equal to the whole text's ids without added special tokens.
+
+    ``tokenizer`` is a file of the tokenizers library whose tokens never span white
+    space. A null, empty or blank text has no ids. Repeated rows get a row each, a null
+    ``doc_id`` stays null, and other columns play no part.
+    """
+    return _encoded_blocks(docs, tokenizer).mapInArrow(_put_back, "doc_id long, ids array<int>")
 
 
 def pieces(tokenizer: str) -> list[str]:
@@ -182,15 +187,18 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(texts, "doc_id long, text string")
 
 
-def digests(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: what is needed to compare ids and decoded texts elsewhere."""
-    from hashlib import sha256
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: every document encoded and decoded again.
+
+    The same ids and texts as from ``encode`` and ``decode``, for comparison elsewhere; they
+    never leave the task. Odd rows are treated as there.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces(tokenizer)
-        for batch in batches:
+        for batch in _put_back(batches):
             found = [(len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(joined(ids, table).encode()).hexdigest()) for ids in _rows_of(batch.column(1))]
             n, coded, texts = zip(*found) if found else ((), (), ())
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(coded, pa.string()), pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(rows, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _encoded_blocks(docs, tokenizer).mapInArrow(rows, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -32,7 +32,7 @@ def test_ids_and_texts_equal_the_tokenizer(spark, texts, parts):
     whole = {i: plain.decode(ids, skip_special_tokens=False) for i, ids in want.items()}
     assert {r.doc_id: r.text for r in word_table.decode(encoded, path).collect()} == whole
     sha = lambda data: hashlib.sha256(data).hexdigest()
-    assert {tuple(r) for r in word_table.digests(encoded, path).collect()} == {(i, len(ids), sha(np.array(ids, "<u4").tobytes()), sha(whole[i].encode())) for i, ids in want.items()}
+    assert {tuple(r) for r in word_table.round_trip(df, path).collect()} == {(i, len(ids), sha(np.array(ids, "<u4").tobytes()), sha(whole[i].encode())) for i, ids in want.items()}
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
@@ -40,4 +40,4 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     path = default_tokenizer()
     got = sorted((r.doc_id or 0, len(r.ids)) for r in word_table.encode(df, path).collect())
     assert got == [(0, 2), (3, 0), (3, 1), (3, 1)]
-    assert word_table.digests(word_table.encode(df.where("doc_id < 0"), path), path).count() == 0
+    assert word_table.round_trip(df.where("doc_id < 0"), path).count() == 0
