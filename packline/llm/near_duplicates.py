@@ -11,9 +11,9 @@ order and those with nothing but very common shingles last, so that a phrase, li
 or passage that many documents share does not make them candidates.
 
 Equal sets are one class throughout. Each set is first compared only with the one
-it shares most signatures with, twice, which settles most large groups of copies.
-Then all other pairs that share a signature and are not connected yet are compared,
-if enough of their shingles occur in any other such set.
+it shares most signatures with. Sets that share a signature and are still not
+connected meet by their rarest shingles, step by step, until every pair that may be
+linked is either connected or compared.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packline.llm.components import connected_components
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 BAND = 2  # a band's end over its start
 COMMON_SHINGLES = 1 << 16  # most common shingles that are put last; only the order of signatures depends on them
 COMMON_IN_SLICE = 2  # sets of a few megabytes of text that hold a shingle for it to count as common
-CROWDED = 10  # a set is crowded from one pairing per so many shingles on
+STILL_WORTH = 500  # comparisons of single sets go on while one in so many rows gives a link; no result depends on it
 _COMMON_SLOTS = 22
 
 
@@ -144,43 +144,78 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
-def _one_signature_each(rows: DataFrame) -> DataFrame:
-    """``(signature, holders)``: of all signatures that the same sets hold, one; only those that unconnected sets hold.
+def _open_sets(contents: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets that share a signature with a set they are not connected with, and their components."""
+    named = contents.select("set_id", "n", "shingles", "signatures").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = named.withColumn("component", F.coalesce("component", "set_id"))
+    rows = named.select(F.explode("signatures").alias("signature"), "set_id", "component")
+    shared = rows.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    open_ids = rows.join(shared.select("signature"), "signature", "left_semi").select("set_id").distinct()
+    return kept(named.drop("signatures").join(open_ids, "set_id", "left_semi"), "open-sets")
 
-    Two 64-bit sums of hashes stand for the sets that hold a signature.
+
+def _rare_shingles(contents: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """``(set_id, n, usual, at, sets, shingle)``: the first shingles of the sets that may still be linked with others.
+
+    All sets list their shingles in one order, rare ones first. Linked sets share so many
+    that the first common one comes early in both lists. What thousands of near copies
+    have in common comes late, so they meet only where they share an edit. ``usual`` is
+    higher for sets whose shingles many sets hold.
     """
-    sums = [F.sum(F.xxhash64("set_id", F.lit(i)).cast("decimal(38,0)")).alias(f"sets_{i}") for i in (0, 1)]
-    held = rows.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("holders"), *sums)
-    return held.where("least < most").groupBy("sets_0", "sets_1").agg(F.min("signature").alias("signature"), F.first("holders").alias("holders")).select("signature", "holders")
+    sets = _open_sets(contents, components)
+    rows = sets.select(F.explode("shingles").alias("shingle"), "component")
+    held = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("least"), F.max("component").alias("most"))
+    # A link to another component is made of shingles that several components hold.
+    found = sets.select("set_id", "n", F.explode("shingles").alias("shingle")).join(held.where("least < most").select("shingle", "sets"), "shingle")
+    lists = found.groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("open"))
+    lists = lists.where(100 * F.size("open") >= percent * F.col("n"))
+    usual = F.aggregate("open", F.lit(0.0), lambda x, o: x + F.log2(o["sets"])) / F.col("n")
+    placed = lists.select("set_id", "n", usual.alias("usual"), (F.col("n") - F.size("open")).alias("alone"), F.posexplode("open").alias("at", "o"))
+    placed = placed.select("set_id", "n", "usual", (F.col("alone") + F.col("at")).alias("at"), "o.sets", "o.shingle")
+    return placed.where(100 * (F.col("n") - F.col("at")) >= percent * F.col("n"))
+
+
+def _still_shared(rare: DataFrame, components: DataFrame) -> DataFrame:
+    """Rare shingles that sets of several components hold, with the components.
+
+    Of shingles that the same sets hold, as those around one edit, the first in the order
+    does. Two sums of hashes stand for these sets.
+    """
+    rows = rare.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    holders = [F.sum(F.xxhash64("set_id", F.lit(i)).cast("decimal(38,0)")).alias(f"holders_{i}") for i in (0, 1)]
+    shared = rows.groupBy("sets", "shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"), *holders).where("least < most")
+    first = shared.groupBy("holders_0", "holders_1").agg(F.min(F.struct("sets", "shingle")).alias("s")).select("s.shingle")
+    return rows.join(first, "shingle", "left_semi")
 
 
-def _shared_shingles(crowded: DataFrame, contents: DataFrame) -> DataFrame:
-    """``(set_id, shared)``: how many shingles of each crowded set occur in another crowded set."""
-    inside = contents.select("set_id", "shingles").join(crowded, "set_id").select("set_id", F.explode("shingles").alias("shingle"))
-    once = inside.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
-    alone = once.groupBy("set_id").agg(F.count("*").alias("alone"))
-    return crowded.join(alone, "set_id", "left").select("set_id", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+def _possible(a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)`` pairs of unconnected sets with a common shingle early enough in both lists."""
+    a, b = a.alias("a"), b.alias("b")
+    early = [(100 + percent) * (F.col(f"{side}.n") - F.col(f"{side}.at")) >= percent * (F.col("a.n") + F.col("b.n")) for side in ("a", "b")]
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & early[0] & early[1])
+    return pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
-def _open_pairs(contents: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets with a common signature that are not connected yet and may be linked.
+def _rest_of_links(links: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """The links between sets that ``links`` does not connect, as far as they connect any more.
 
-    A set is crowded if it would be paired often for its size: then its pairs cost more
-    to compare than its shingles to count, which changes no result. Two
-    crowded sets are paired only if enough of their shingles occur in other such sets.
+    First all sets with a rare shingle are compared only with the most usual one among
+    them, which has few other edits; later turns draw others. That connects large groups of
+    near copies with few comparisons. When it finds little more, all pairs that are left
+    are compared, so that no link is lost.
     """
-    named = contents.select("set_id", "n", "signatures").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rows = named.select(F.explode("signatures").alias("signature"), "set_id", "n", F.coalesce("component", "set_id").alias("component"))
-    rows = kept(rows.join(_one_signature_each(rows), "signature"), "open-signatures")
-    crowded = rows.groupBy("set_id", "n").agg(F.sum("holders").alias("met")).where(F.col("met") * CROWDED > F.col("n")).select("set_id", "n")
-    shared = kept(_shared_shingles(crowded, contents), "shared-shingles")
-    rows = rows.join(shared, "set_id", "left")
-    a, b = rows.alias("a"), rows.alias("b")
-    near = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    enough = (100 + percent) * F.least("a.shared", "b.shared") >= percent * (F.col("a.n") + F.col("b.n"))
-    possible = near & (F.col("a.shared").isNull() | F.col("b.shared").isNull() | enough)
-    pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.component") != F.col("b.component")) & possible)
-    return pairs.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(F.count("*").alias("shared"))
+    rare = kept(_rare_shingles(contents, connected_components(links), percent), "rare-shingles")
+    turn, found, rows = 0, 1, 0
+    while STILL_WORTH * found > rows:
+        shared = kept(_still_shared(rare, connected_components(links)), "shared-shingles")
+        rows = shared.count()
+        drawn = F.pmod(F.xxhash64("set_id", F.lit(turn)), F.lit(1000)) * F.lit(turn / 1000)
+        one = shared.groupBy("shingle").agg(F.max(F.struct((F.col("usual") + drawn).alias("order"), "set_id", "n", "at", "component")).alias("s")).select("shingle", "s.*")
+        more = kept(_linked(_possible(shared, one, percent), contents, percent), "links")
+        links, found, turn = links.unionByName(more), more.count(), turn + 1
+    shared = kept(_still_shared(rare, connected_components(links)), "shared-shingles")
+    pairs = _possible(shared, shared, percent).where("a < b")
+    return links.unionByName(kept(_linked(pairs, contents, percent), "links"))
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
@@ -188,14 +223,6 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
 
 
-def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose sets are not connected."""
-    for side in ("a", "b"):
-        named = components.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
-        pairs = pairs.join(named, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
-    return pairs.where("in_a <> in_b").select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 75) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every document.
 
@@ -220,11 +247,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 7
     contents = kept(chosen.mapInArrow(lambda b: _contents(b, size, common), "set_id long, n long, shingles array<long>, signatures array<long>"), "set-contents")
 
     links = kept(_linked(_closest(found), contents, percent), "links")
-    pairs = kept(_open_pairs(contents, connected_components(links), percent), "open-pairs")
-    both_ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
-    links = links.unionByName(kept(_linked(_closest(both_ways), contents, percent), "links"))
-    rest = _still_apart(pairs, connected_components(links))
-    links = links.unionByName(kept(_linked(rest, contents, percent), "links"))
+    links = _rest_of_links(links, contents, percent)
     components = connected_components(links).withColumnRenamed("node", "set_id")
 
     grouped = classes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -234,6 +257,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 7
 
 
 def keep_first(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 75) -> DataFrame:
-    """``docs`` with one document, the one with the smallest ``doc_id``, of each group of near duplicates."""
-    first = near_duplicates(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """``docs`` with one document, the one with the smallest ``doc_id``, of each group of near duplicates.
+
+    Of rows that repeat a ``doc_id`` the one with the smallest text stays. Rows without a
+    ``doc_id`` all stay: nothing can name them as another document's copy.
+    """
+    first = kept(near_duplicates(docs, size, percent).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")), "first-documents")
+    once, repeated = (docs.join(first.where(rows), "doc_id", "left_semi") for rows in ("rows = 1", "rows > 1"))
+    order = Window.partitionBy("doc_id").orderBy("text")
+    repeated = repeated.select(F.struct(*docs.columns).alias("row"), F.row_number().over(order).alias("at")).where("at = 1").select("row.*")
+    return once.unionByName(repeated).unionByName(docs.where(F.col("doc_id").isNull()))
