@@ -6,30 +6,71 @@ current page and moves the cursor down by its height; when the cursor reaches
 starts a new page at ``top``. Overshoot is discarded at every break, so page
 numbers are not a running sum divided by the page capacity.
 
-The fill is a fold, but its state is only the cursor, which takes the
-``close - top`` values ``top .. close-1``. So the rows of a group are cut into
-chunks of ``chunk_rows`` consecutive rows and, in parallel, each chunk computes
-its transition table: for every start cursor, the end cursor, the number of
-pages it closes and the number of rows left on its last open page. Chaining the
-small tables per group gives each chunk's start cursor, page offset and slot
-offset; then every chunk assigns its rows on its own. No task ever holds more
-than one chunk of rows, however large a group is, and the chained tables are
-``close - top`` integers per chunk.
+A page that starts at a given row ends where the running sum of heights has grown by
+one page, which a binary search finds. So the fill jumps from page to page, and it does
+so in all groups of an Arrow batch at once.
+
+A large group is cut into chunks of ``chunk_rows`` rows. What a chunk does to the fill
+depends only on the cursor it starts with, which takes ``close - top`` values, so
+each chunk lists its outcome for all of them. Following these small lists per group
+gives every chunk's true start, and then it places its rows on its own. No task holds
+more than one chunk of rows, however large a group is.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_CHUNK_ROWS = 4096
 
 
-def _key_fields(df: DataFrame, by: list[str]) -> list[T.StructField]:
-    return [df.schema[c] for c in by]
+def _sums(heights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Running sums over all chunks' heights, and where each chunk begins and ends in them."""
+    flat = heights.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.cumsum(heights.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    return np.concatenate([[0], np.cumsum(flat)]), np.concatenate([[0], ends[:-1]]), ends
+
+
+def _outcomes(heights: pa.Array, top: int, close: int) -> np.ndarray:
+    """Per chunk and start cursor: the cursor after it, the pages it closes, and the rows on its open page."""
+    sums, begin, end = _sums(heights)
+    begin, end = (np.repeat(x, close - top) for x in (begin, end))
+    cursor = np.tile(np.arange(top, close), len(heights))
+    at, pages = begin.copy(), np.zeros(len(begin), dtype=np.int64)
+    room = close - cursor  # what the page that starts at row ``at`` has left
+    going = np.arange(len(begin))
+    while len(going):
+        to = np.searchsorted(sums, sums[at[going]] + room[going])
+        closed = to <= end[going]
+        going = going[closed]
+        at[going] = to[closed]
+        pages[going] += 1
+        room[going] = close - top
+    return np.stack([close - room + sums[end] - sums[at], pages, end - at], axis=1).reshape(len(heights), -1)
+
+
+def _places(heights: pa.Array, cursor: np.ndarray, page: np.ndarray, slot: np.ndarray, top: int, close: int) -> tuple[np.ndarray, np.ndarray]:
+    """Page and slot of every row, given each chunk's cursor, page and filled slots at its start."""
+    sums, begin, end = _sums(heights)
+    fresh = np.zeros(len(sums), dtype=np.int64)
+    at, room, last = begin, close - cursor, end
+    while len(at):
+        to = np.searchsorted(sums, sums[at] + room)
+        inside = to < last
+        at, last = to[inside], last[inside]
+        fresh[at] = 1
+        room = np.full(len(at), close - top)
+    rows, size = np.arange(len(sums) - 1), end - begin
+    if not len(rows):
+        return rows, rows
+    turned = np.cumsum(fresh)[:-1]
+    turned -= np.repeat(turned[begin], size)  # a chunk's first row never begins a page of its own account
+    fresh[begin] = 1
+    since = rows - np.maximum.accumulate(np.where(fresh[:-1] == 1, rows, 0)) + 1
+    return np.repeat(page, size) + turned, since + np.where(turned == 0, np.repeat(slot, size), 0)
 
 
 def paginate(
@@ -47,102 +88,39 @@ def paginate(
     (as ``row_number`` gives); ``height`` is each row's height in the cursor's
     unit and must be positive.
     """
-    return _paginate_chunked(rows, by, order, height, top, close, chunk_rows)
-
-
-def _fill(pdf: pd.DataFrame, order: str, height: str, top: int, close: int, state: int, page: int, slot: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(order)
-    pages, slots = [], []
-    for h in pdf[height].to_numpy(dtype=np.int64):
-        slot += 1
-        pages.append(page)
-        slots.append(slot)
-        state += int(h)
-        if state >= close:
-            page, slot, state = page + 1, 0, top
-    pdf = pdf.copy()
-    pdf["page_no"] = pages
-    pdf["slot"] = slots
-    return pdf
-
-
-def _paginate_chunked(
-    rows: DataFrame, by: list[str], order: str, height: str, top: int, close: int, chunk_rows: int
-) -> DataFrame:
-    """The chunked parallel scan for groups of any size."""
-    n_states = close - top
-    keys = list(by) + ["_chunk"]
-    key_fields = _key_fields(rows, by) + [T.StructField("_chunk", T.LongType())]
-    chunked = rows.withColumn("_chunk", F.floor((F.col(order) - 1) / F.lit(chunk_rows)).cast("long"))
-    slim = chunked.select(*keys, F.col(order).alias("_ord"), F.col(height).cast("int").alias("_h"))
-
-    table_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_n", T.LongType()),
-            T.StructField("_end", T.ArrayType(T.IntegerType())),
-            T.StructField("_closes", T.ArrayType(T.LongType())),
-            T.StructField("_tail", T.ArrayType(T.LongType())),
-        ]
-    )
-
-    def chunk_table(pdf: pd.DataFrame) -> pd.DataFrame:
-        heights = pdf.sort_values("_ord")["_h"].to_numpy(dtype=np.int64)
-        cursor = np.arange(top, close, dtype=np.int64)
-        closes = np.zeros(n_states, dtype=np.int64)
-        tail = np.zeros(n_states, dtype=np.int64)
-        for h in heights:
-            cursor += h
-            closed = cursor >= close
-            closes += closed
-            tail = np.where(closed, 0, tail + 1)
-            cursor = np.where(closed, top, cursor)
-        out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(_n=[len(heights)], _end=[cursor.astype(np.int32).tolist()], _closes=[closes.tolist()], _tail=[tail.tolist()])
-        return pd.DataFrame(out)
-
-    tables = slim.groupBy(*keys).applyInPandas(chunk_table, table_schema)
-
-    start_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_start", T.IntegerType()),
-            T.StructField("_pages_before", T.LongType()),
-            T.StructField("_slot_before", T.LongType()),
-        ]
-    )
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        state, pages, slot = top, 0, 0
-        starts, pages_before, slots_before = [], [], []
-        for n, end, closes, tail in zip(pdf["_n"], pdf["_end"], pdf["_closes"], pdf["_tail"]):
-            starts.append(state)
-            pages_before.append(pages)
-            slots_before.append(slot)
-            i = state - top
-            c = int(closes[i])
-            slot = int(tail[i]) if c > 0 else slot + int(n)
-            pages += c
-            state = int(end[i])
-        out = pdf[keys].copy()
-        out["_start"] = starts
-        out["_pages_before"] = pages_before
-        out["_slot_before"] = slots_before
-        return out
-
-    starts = tables.groupBy(*by).applyInPandas(chain, start_schema)
-
-    row_fields = list(chunked.schema.fields)
-    out_schema = T.StructType(
-        row_fields + [T.StructField("page_no", T.IntegerType()), T.StructField("slot", T.IntegerType())]
-    )
-
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        out = _fill(pdf, order, height, top, close, int(first["_start"]), int(first["_pages_before"]) + 1, int(first["_slot_before"]))
-        return out[[f.name for f in row_fields] + ["page_no", "slot"]]
-
-    # The chunk starts are one small row per chunk; the join adds them to the
-    # rows, which are then grouped by chunk, never by whole group.
-    return chunked.join(starts, keys).groupBy(*keys).applyInPandas(assign, out_schema).drop("_chunk")
+
+    @F.arrow_udf("array<long>")
+    def outcomes(heights: pa.Array) -> pa.Array:
+        found = _outcomes(heights, top, close)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * found.shape[1], pa.int32()), pa.array(found.ravel()))
+
+    @F.arrow_udf("array<struct<chunk:long,cursor:long,page:long,slot:long>>")
+    def starts(chunks: pa.Array) -> pa.Array:
+        out = []
+        for group in chunks.to_pylist():
+            cursor, page, slot, found = top, 1, 0, []
+            for c in group:
+                found.append({"chunk": c["chunk"], "cursor": cursor, "page": page, "slot": slot})
+                cursor, closed, left = c["outcome"][3 * (cursor - top) : 3 * (cursor - top) + 3]
+                page, slot = page + closed, left + (0 if closed else slot)
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct([(k, pa.int64()) for k in ("chunk", "cursor", "page", "slot")])))
+
+    @F.arrow_udf("array<struct<page_no:int,slot:int>>")
+    def places(heights: pa.Array, cursor: pa.Array, page: pa.Array, slot: pa.Array) -> pa.Array:
+        found = _places(heights, *(x.to_numpy() for x in (cursor, page, slot)), top, close)
+        ends = np.concatenate([[0], np.cumsum(heights.value_lengths().to_numpy(zero_copy_only=False))])
+        both = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in found], ["page_no", "slot"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), both)
+
+    chunk = F.floor((F.col(order) - 1) / F.lit(chunk_rows)).cast("long")
+    held = F.array_sort(F.collect_list(F.struct(F.col(order).alias("_order"), F.struct(*rows.columns).alias("_row"))))
+    chunks = rows.groupBy(*by, chunk.alias("_chunk")).agg(held.alias("_rows"))
+    chunks = chunks.withColumn("_heights", F.transform("_rows", lambda r: r["_row"][height].cast("int")))
+
+    listed = F.array_sort(F.collect_list(F.struct(F.col("_chunk").alias("chunk"), F.col("_outcome").alias("outcome"))))
+    groups = chunks.select(*by, "_chunk", outcomes("_heights").alias("_outcome")).groupBy(*by).agg(listed.alias("_chunks"))
+    begun = groups.select(*by, F.inline(starts("_chunks")))
+    same = [chunks[c].eqNullSafe(begun[c]) for c in by] + [chunks["_chunk"] == begun["chunk"]]
+    placed = chunks.join(begun, same).select("_rows", places("_heights", "cursor", "page", "slot").alias("_places"))
+    return placed.select(F.inline(F.arrays_zip("_rows", "_places"))).select("_rows._row.*", "_places.page_no", "_places.slot")
