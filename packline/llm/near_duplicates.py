@@ -145,13 +145,18 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_sets(contents: DataFrame, components: DataFrame) -> DataFrame:
-    """The sets that share a signature with a set they are not connected with, and their components."""
-    named = contents.select("set_id", "n", "shingles", "signatures").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    named = named.withColumn("component", F.coalesce("component", "set_id"))
+    """``(set_id, n, shingles, number, group)``: the sets that share a signature with a set they are not connected with.
+
+    ``number`` and ``group`` stand for the set and its component; small numbers take far
+    less room in a shuffle than hashes.
+    """
+    named = contents.select("set_id", "signatures").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     rows = named.select(F.explode("signatures").alias("signature"), "set_id", "component")
     shared = rows.groupBy("signature").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_ids = rows.join(shared.select("signature"), "signature", "left_semi").select("set_id").distinct()
-    return kept(named.drop("signatures").join(open_ids, "set_id", "left_semi"), "open-sets")
+    found = rows.join(shared.select("signature"), "signature", "left_semi").select("set_id", "component").distinct()
+    numbered = kept(found.withColumn("number", F.monotonically_increasing_id()), "open-set-numbers")
+    groups = numbered.groupBy("component").agg(F.min("number").alias("group"))
+    return kept(contents.select("set_id", "n", "shingles").join(numbered.join(groups, "component").drop("component"), "set_id"), "open-sets")
 
 
 def _rare_shingles(contents: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -163,12 +168,12 @@ def _rare_shingles(contents: DataFrame, components: DataFrame, percent: int) ->
     higher for sets whose shingles many sets hold.
     """
     sets = _open_sets(contents, components)
-    rows = sets.select(F.explode("shingles").alias("shingle"), "component")
-    held = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("least"), F.max("component").alias("most"))
+    rows = sets.select(F.explode("shingles").alias("shingle"), "number", "group")
+    same = Window.partitionBy("shingle")
+    held = rows.select("shingle", "number", F.count("*").over(same).alias("sets"), (F.min("group").over(same) < F.max("group").over(same)).alias("apart"))
     # A link to another component is made of shingles that several components hold.
-    found = sets.select("set_id", "n", F.explode("shingles").alias("shingle")).join(held.where("least < most").select("shingle", "sets"), "shingle")
-    lists = found.groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("open"))
-    lists = lists.where(100 * F.size("open") >= percent * F.col("n"))
+    lists = held.where("apart").groupBy("number").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("open"))
+    lists = lists.join(sets.select("number", "set_id", "n"), "number").where(100 * F.size("open") >= percent * F.col("n"))
     usual = F.aggregate("open", F.lit(0.0), lambda x, o: x + F.log2(o["sets"])) / F.col("n")
     placed = lists.select("set_id", "n", usual.alias("usual"), (F.col("n") - F.size("open")).alias("alone"), F.posexplode("open").alias("at", "o"))
     placed = placed.select("set_id", "n", "usual", (F.col("alone") + F.col("at")).alias("at"), "o.sets", "o.shingle")
