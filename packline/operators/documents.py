@@ -87,13 +87,13 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def detect_documents(pages: DataFrame, markers: tuple[str, ...] = PICKING_MARKERS) -> DataFrame:
     """Documents whose page 0 contains every marker, with their page count."""
-    pages = distinct_pages(pages)
     has_all = F.lit(True)
     for m in markers:
         has_all = has_all & F.col("text").contains(m)
-    stats = pages.groupBy("doc_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_pages"),
-        F.bool_or((F.col("page_no") == 0) & F.coalesce(has_all, F.lit(False))).alias("_detected"),
+    # The texts stay where they are read; only whether they hold the markers is shuffled.
+    first = (F.col("page_no") == 0) & F.coalesce(has_all, F.lit(False))
+    stats = distinct_pages(pages.select(*PAGE_KEY, first.alias("_marked"))).groupBy("doc_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_pages"), F.bool_or("_marked").alias("_detected")
     )
     return stats.filter("_detected").select("doc_id", "n_pages")
 
@@ -108,11 +108,8 @@ def detected_doc_ids(pages: DataFrame, markers: tuple[str, ...] = PICKING_MARKER
 
 def document_stats(pages: DataFrame) -> DataFrame:
     """Per document: page count and the page texts concatenated in page order."""
-    pages = distinct_pages(pages)
-    agg = pages.groupBy("doc_id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_pages"),
-        F.array_sort(F.collect_list(F.struct("page_no", "text"))).alias("_pages"),
-    )
+    pages = pages.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("page_no", "text"))).alias("_pages"))
+    agg = pages.withColumn("n_pages", F.size("_pages"))
     full = F.array_join(F.transform("_pages", lambda p: F.coalesce(p["text"], F.lit(""))), "")
     return agg.select("doc_id", "n_pages", full.alias("full_text")).withColumn(
         "chars", F.length("full_text").cast("long")
@@ -125,13 +122,16 @@ def document_stats(pages: DataFrame) -> DataFrame:
 def parse_layout_pages(layout_pages: DataFrame) -> DataFrame:
     """Every page's parsed layout, or the reason to reject it.
 
-    The text is read as a list of one layout, so that anything after the layout
-    makes it malformed. Exploding a one-element array keeps the optimizer from
-    repeating the parse in the filters and columns that use it.
+    The text is read as a list of one layout with another field after it, which is only
+    reached if the layout is whole and nothing else follows. An ``image`` key makes a block an image
+    even if its value is null, so nulls are read as empty texts. Exploding a one-element
+    array keeps the optimizer from repeating the parse in what uses it.
     """
-    read = F.from_json(F.concat(F.lit("["), "layout_json", F.lit("]")), T.ArrayType(LAYOUT))
+    text = F.regexp_replace("layout_json", r'"image"\s*:\s*null', '"image":""')
+    field = T.StructType([T.StructField("layouts", T.ArrayType(LAYOUT)), T.StructField("whole", T.BooleanType())])
+    read = F.from_json(F.concat(F.lit('{"layouts":['), text, F.lit('],"whole":true}')), field)
     parsed = layout_pages.select(*PAGE_KEY, F.col("layout_json").isNull().alias("_missing"), F.explode_outer(F.array(read)).alias("_read"))
-    layout = F.when(F.size("_read") == 1, F.get("_read", F.lit(0)))
+    layout = F.when(F.col("_read.whole") & (F.size("_read.layouts") == 1), F.get("_read.layouts", F.lit(0)))
     reason = F.when(F.col("_missing"), F.lit("null_layout")).when(layout["blocks"].isNull(), F.lit("unparseable_or_no_blocks"))
     return parsed.select(*PAGE_KEY, layout.alias("layout"), reason.alias("reject_reason"))
 

@@ -29,6 +29,7 @@ ORDER_KEY = ["batch_id", "order_no"]
 TABLE_TOP = 6
 PAGE_CLOSE = 80
 SLIP_CANVAS_LAST = 30
+SLIP_NOTE_LAST = 26  # where a buyer's note covers the rest
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

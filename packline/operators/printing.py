@@ -7,7 +7,7 @@ order in slip order. Picking rows are paginated with the greedy page fill of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packline.functions import text as tx
@@ -191,6 +191,43 @@ def printed_table_cells(lines: DataFrame, plan: DataFrame | None = None) -> Data
     return top.unionByName(picking).unionByName(slip).withColumn("visible", F.col("y") <= PAGE_HEIGHT)
 
 
+def _sum_before(rows: DataFrame, by: str, order: str, value: str, chunk_rows: int = 4096) -> DataFrame:
+    """Adds ``before``: the sum of ``value`` over the rows of the group ranked before, from bounded pieces."""
+    rows = rows.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_rows)))
+    above = lambda w: F.coalesce(F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chunks = rows.groupBy(by, "_chunk").agg(F.sum(value).alias(value)).select(by, "_chunk", above(Window.partitionBy(by).orderBy("_chunk")).alias("_earlier"))
+    inside = rows.withColumn("_inside", above(Window.partitionBy(by, "_chunk").orderBy(order)))
+    return inside.join(chunks, [by, "_chunk"]).withColumn("before", F.col("_inside") + F.col("_earlier")).drop("_chunk", "_inside", "_earlier")
+
+
+def continued_packing_slips(lines: DataFrame) -> DataFrame:
+    """Every paid line on a page of its order's slip: the first page while its table is visible, then further pages.
+
+    A buyer's note covers the end of the first page's table. Further pages are filled
+    like picking pages. Pages are numbered as printed: picking pages, then slip by slip.
+    """
+    orders = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)))
+    last_text = F.when(F.col("note").isNotNull(), ex.SLIP_NOTE_LAST).otherwise(ex.SLIP_CANVAS_LAST)
+    placed = ex.placed_slip_lines(lines).select(*ex.ORDER_KEY, "row_idx", "line_seq", "height", "start")
+    placed = placed.join(orders.select(*ex.ORDER_KEY, last_text.alias("last_text")), ex.ORDER_KEY).withColumn("fits", F.col("start") + F.col("height") - 3 <= F.col("last_text"))
+    first = placed.where("fits").withColumn("slip_page", F.lit(1))
+
+    rest = placed.where("not fits").drop("start").withColumn("_rank", F.row_number().over(Window.partitionBy(*ex.ORDER_KEY).orderBy("line_seq")))
+    rest = paginate(rest, by=ex.ORDER_KEY, order="_rank", height="height", top=ex.TABLE_TOP, close=ex.PAGE_CLOSE)
+    rest = ex.with_starts(rest, [*ex.ORDER_KEY, "page_no"], "slot").withColumn("slip_page", F.col("page_no") + 1)
+    on_pages = first.unionByName(rest.select(*first.columns))
+
+    further = rest.groupBy(*ex.ORDER_KEY).agg(F.max("page_no").alias("further"))
+    sized = orders.select(*ex.ORDER_KEY, "seq").join(further, ex.ORDER_KEY, "left").withColumn("further", F.coalesce("further", F.lit(0)))
+    picking = _batch_page_counts(picking_pages(picking_page_plan(lines)))
+    numbered = _sum_before(sized, "batch_id", "seq", "further").join(picking, "batch_id", "left")
+    offset = F.coalesce("n_pick_pages", F.lit(0)) + F.col("seq") + F.col("before") - 1
+    page_seq = (F.col("offset") + F.col("slip_page")).cast("int").alias("page_seq")
+    return on_pages.join(numbered.select(*ex.ORDER_KEY, offset.alias("offset")), ex.ORDER_KEY).select(
+        "batch_id", "row_idx", "order_no", F.col("line_seq").cast("int").alias("line_seq"), F.col("height").cast("int").alias("height"), page_seq, F.col("slip_page").cast("int").alias("slip_page"), "start"
+    )
+
+
 def print_date_labels(lines: DataFrame) -> DataFrame:
     """The picking-page date label of every batch, printed at its latest export time."""
     return ex.batch_as_of(lines).select("batch_id", tx.print_date_label("as_of").alias("label"))

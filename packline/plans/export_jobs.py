@@ -81,6 +81,11 @@ def print_batch_elements(spark: SparkSession, root: str) -> DataFrame:
     return pr.print_batch_elements(_lines(spark, root))
 
 
+def continued_packing_slips(spark: SparkSession, root: str) -> DataFrame:
+    """Where each paid line is printed when long slips run on to further pages."""
+    return pr.continued_packing_slips(_lines(spark, root))
+
+
 def printed_table_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every text cell of every printed table, with its place on the page."""
     return pr.printed_table_cells(_lines(spark, root))
@@ -224,6 +229,7 @@ QUERIES = (
     "print_batch_pages",
     "print_batch_elements",
     "printed_table_cells",
+    "continued_packing_slips",
     "export_to_print_batch",
     "clean_buyer_name",
     "greeting",

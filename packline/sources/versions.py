@@ -64,9 +64,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later changes do not show in the result."""
-        changes = self.changes()
-        while any(c.kind == ALL for c in changes[1:]):
-            changes = changes[1:]
+        changes = self._current()
         if not changes:
             return self.spark.createDataFrame([], self.schema)
         rows = self._folders("", changes, self.schema)
@@ -92,6 +90,18 @@ class VersionedTable:
         """
         return self._change(ALL if keys is None else KEYS, rows, keys, len(self.changes()))
 
+    def compact(self, changes: int) -> None:
+        """Rewrite the table as one change if it consists of more than so many."""
+        if len(self._current()) > changes:
+            self.replace(self.read())
+
+    def _current(self) -> list[Change]:
+        """The changes since the table was last replaced."""
+        changes = self.changes()
+        while any(c.kind == ALL for c in changes[1:]):
+            changes = changes[1:]
+        return changes
+
     def _change(self, kind: str, rows: DataFrame, keys: DataFrame | None, expected: int | None) -> DataFrame:
         name = f"{len(self.changes()):08d}-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names)

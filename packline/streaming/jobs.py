@@ -30,7 +30,8 @@ from packline.operators import documents as dc
 from packline.operators import registry as rg
 from packline.operators import scans as sc
 from packline.sources.sinks import RegistryTable
-from packline.sources.tables import LAYOUT_PAGES
+from packline.sources.tables import LAYOUT_PAGES, LISTING_ROWS, ORDER_REGISTRY, SCAN_EVENTS
+from packline.sources.versions import VersionedTable
 from packline.sources.workbooks import WorkbookIntake
 
 DOCUMENT_POLL = "3 seconds"
@@ -198,6 +199,62 @@ def command_stream(
     return _start(writer, trigger)
 
 
+# --- scans and listing captures -> outcomes under the growing registry -------------------
+
+OUTCOME_COLUMNS = ["scan_id", "station_id", "ts", "outcome", "row_key", "after_failed_lookup"]
+COMPACT_AFTER = 50  # micro-batches
+
+
+def live_scan_lookup_stream(
+    scans: DataFrame, listing_rows: DataFrame, registry: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Every scan's outcome under the registry as it grows, kept right however late a row arrives.
+
+    ``registry`` is the registry at the start. Under ``out``, ``scans`` and ``captures`` keep
+    what arrived, by micro-batch; ``registered`` holds the orders first seen since, and
+    ``outcomes`` the result. A micro-batch corrects the orders that it has captures of, and
+    then all scans of each station that it has scans of, or that has scanned one of these
+    orders. All of it is written to tables before the micro-batch ends, so a restart goes on
+    from there, and a micro-batch that runs again gives the same tables.
+    """
+    spark = scans.sparkSession
+    registered = VersionedTable(spark, f"{out}/registered", ORDER_REGISTRY)
+    outcomes = VersionedTable(spark, f"{out}/outcomes", T.StructType([OUTCOME[c] for c in OUTCOME_COLUMNS]))
+    streams = scans.select(*SCAN_EVENTS.names, F.lit(True).alias("is_scan")).unionByName(
+        listing_rows.select(*LISTING_ROWS.names, F.lit(False).alias("is_scan")), allowMissingColumns=True
+    )
+
+    def landed(name: str, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{out}/{name}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        for name, schema, chosen in (("scans", SCAN_EVENTS, F.col("is_scan")), ("captures", LISTING_ROWS, ~F.col("is_scan"))):
+            batch.where(chosen).select(*schema.names).write.mode("overwrite").parquet(f"{out}/{name}/micro_batch={batch_id}")
+        part = f"micro_batch={batch_id}"
+        captured = rg.first_seen_orders(landed(f"captures/{part}", LISTING_ROWS)).select("row_key")
+        keys = captured.join(registry, "row_key", "left_anti")
+        before = registered.read().join(keys, "row_key", "left_semi")
+        after = registered.replace(rg.first_seen_orders(landed("captures", LISTING_ROWS).join(keys, "row_key", "left_semi")), keys)
+        numbers = before.unionByName(after).select("order_number").distinct()
+
+        seen = landed("scans", SCAN_EVENTS)
+        asked = seen.join(numbers, tx.scan_text("input") == F.col("order_number"), "left_semi")
+        stations = asked.select("station_id").unionByName(landed(f"scans/{part}", SCAN_EVENTS).select("station_id")).distinct()
+        classified = sc.classify(sc.distinct_scans(seen.join(stations, "station_id", "left_semi")))
+        looked = sc.lookup_orders(classified, registry.select(*ORDER_REGISTRY.names).unionByName(registered.read()))
+        outcomes.replace(sc.scan_outcomes(sc.attach_current_order(looked)), stations)
+        for table in (registered, outcomes):
+            table.compact(COMPACT_AFTER)
+
+    writer = streams.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+def live_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """The outcomes that :func:`live_scan_lookup_stream` keeps, as they stand."""
+    return VersionedTable(spark, f"{out}/outcomes", T.StructType([OUTCOME[c] for c in OUTCOME_COLUMNS])).read()
+
+
 # --- scans -> idle refresh signals ------------------------------------------------------
 
 SIGNAL = T.StructType([T.StructField("station_id", T.LongType()), T.StructField("signal_at", T.TimestampType())])

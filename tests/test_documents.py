@@ -124,3 +124,16 @@ def test_only_recent_pdfs_are_annotated(spark, tmp_path):
     got = document_jobs.annotate_picking_documents(spark, str(tmp_path), f"{tmp_path}/marks", f"{tmp_path}/rejects")
     assert sorted((r.doc_id, r.kind, r.payload) for r in got.collect()) == [(1, "qr", "ORD1"), (4, "qr", "ORD4")]
     assert [(r.doc_id, r.page_no) for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == [(1, 1)]
+
+
+def test_image_keys_and_whole_layouts(spark):
+    """Made-up pages: an image key without a value, and texts that look like JSON or follow a layout."""
+    empty_image = {"number": 0, "bbox": [], "image": None}
+    good = [page(1, 0, [empty_image, block('"image": null } ]'), block(image=True)])]
+    assert [(r.is_image, r.text) for r in dc.read_layout_blocks(layouts(spark, good)).orderBy("block_no").collect()] == [(True, None), (False, '"image": null } ]'), (True, None)]
+    tails = ["", " \n", "] junk", "}", ", 1", " {}", ',"whole":false']
+    pages = [page(2, n, [block("x")]) for n in range(len(tails))]
+    for p, tail in zip(pages, tails):
+        p["layout_json"] += tail
+    assert {r.page_no for r in dc.read_layout_blocks(layouts(spark, pages)).collect()} == {0, 1}
+    assert {r.page_no for r in dc.layout_rejects(layouts(spark, pages)).collect()} == {2, 3, 4, 5, 6}

@@ -97,3 +97,29 @@ def test_session_stream_over_several_batches(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out")).select(*cols).collect()
     expected = sc.scan_sessions(table(spark, "keystrokes", keys)).select(*cols).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_live_lookups_find_orders_registered_while_scanning(spark, tmp_path):
+    """Rows of both streams arrive in any order, some captures later than the scans that need them."""
+    from packline.operators import registry as rg
+
+    rnd = random.Random(9)
+    scans, start = _scans(150), _registry(spark).where("row_key in ('K0', 'K1')")
+    captures = [
+        {"capture_seq": i, "captured_at": at(rnd.randrange(0, 60_000)), "row_key": rnd.choice([None, *(f"K{k}" for k in range(8))]), "row_text": "", "tab": rnd.choice(["PAID", "UNPAID"]), "page_no": 1}
+        for i in range(60)
+    ]
+    for c in captures:
+        c["row_text"] = f"{ORDERS[int(c['row_key'][1:])]}\nHarbor" if c["row_key"] else "none"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    parts = {"scan_events": rnd.sample(scans, len(scans)), "listing_rows": rnd.sample(captures, len(captures))}
+    for n in range(3):
+        for name, rows in parts.items():
+            table(spark, name, [*rows[n::3], *rows[:2]]).coalesce(1).write.parquet(f"{tmp_path}/{name}/part={n}")
+        streams = [spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/{name}") for name in parts]
+        _run(jobs.live_scan_lookup_stream(*streams, start, out, ck))
+        arrived = {name: table(spark, name, [r for k in range(n + 1) for r in rows[k::3]] + rows[:2]) for name, rows in parts.items()}
+        grown = start.unionByName(rg.new_orders(rg.first_seen_orders(arrived["listing_rows"]), start))
+        batch = sc.scan_outcomes(sc.attach_current_order(sc.lookup_orders(sc.classify(sc.distinct_scans(arrived["scan_events"])), grown)))
+        want = sorted(map(tuple, batch.select(*jobs.OUTCOME_COLUMNS).collect()))
+        assert sorted(map(tuple, jobs.live_outcomes(spark, out).collect())) == want

@@ -40,3 +40,26 @@ def test_every_page_can_be_drawn(spark, sf001):
     for key, page in pages.items():
         if page.section == "slip":
             assert all(r.y == 270 + 5 * starts[key[0], page.order_no, slot] for (slot, _), r in found[key].items() if slot)
+
+
+def test_long_slips_run_on(spark, sf001):
+    """Against a fill of each order by hand, in print order."""
+    lines = read_table(spark, sf001, "export_lines")
+    slips = {(r.batch_id, r.order_no): r for r in ex.packing_slips(lines).collect()}
+    orders = defaultdict(list)
+    for r in sorted(ex.packing_slip_lines(lines).collect(), key=lambda r: r.line_seq):
+        orders[r.batch_id, r.order_no].append(r)
+    page = defaultdict(int)
+    for r in pr.print_batch_pages(lines).where("section = 'picking'").collect():
+        page[r.batch_id] = max(page[r.batch_id], r.page_seq)
+    want = set()
+    for key in sorted(orders, key=lambda k: (k[0], slips[k].slip_seq)):
+        slip_page, start = 1, 6
+        for r in orders[key]:
+            if slip_page == 1 and start + r.height - 3 > (26 if slips[key].note is not None else 30) or slip_page > 1 and start >= 80:
+                slip_page, start = slip_page + 1, 6
+            want.add((r.batch_id, r.row_idx, r.order_no, r.line_seq, r.height, page[r.batch_id] + slip_page, slip_page, start))
+            start += r.height
+        page[key[0]] += slip_page
+    assert {tuple(r) for r in pr.continued_packing_slips(lines).collect()} == want
+    assert max(w[6] for w in want) > 1
