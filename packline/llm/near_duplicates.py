@@ -172,10 +172,11 @@ def _rare_shingles(contents: DataFrame, components: DataFrame, percent: int) ->
     same = Window.partitionBy("shingle")
     held = rows.select("shingle", "number", F.count("*").over(same).alias("sets"), (F.min("group").over(same) < F.max("group").over(same)).alias("apart"))
     # A link to another component is made of shingles that several components hold.
-    lists = held.where("apart").groupBy("number").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("open"))
+    lists = held.where("apart").groupBy("number").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("open"), F.sum(F.log2("sets")).alias("usual"))
     lists = lists.join(sets.select("number", "set_id", "n"), "number").where(100 * F.size("open") >= percent * F.col("n"))
-    usual = F.aggregate("open", F.lit(0.0), lambda x, o: x + F.log2(o["sets"])) / F.col("n")
-    placed = lists.select("set_id", "n", usual.alias("usual"), (F.col("n") - F.size("open")).alias("alone"), F.posexplode("open").alias("at", "o"))
+    alone = F.col("n") - F.size("open")
+    early = F.greatest(F.floor(F.col("n") * (100 - percent) / 100) + 1 - alone, F.lit(0)).cast("int")
+    placed = lists.select("set_id", "n", (F.col("usual") / F.col("n")).alias("usual"), alone.alias("alone"), F.posexplode(F.slice("open", F.lit(1), early)).alias("at", "o"))
     placed = placed.select("set_id", "n", "usual", (F.col("alone") + F.col("at")).alias("at"), "o.sets", "o.shingle")
     return placed.where(100 * (F.col("n") - F.col("at")) >= percent * F.col("n"))
 

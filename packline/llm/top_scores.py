@@ -108,7 +108,9 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int =
     scores rank by smaller ``vec_id``. A vector that is null or empty or holds a null
     or non-finite component takes no part; of two lengths, the longer one's further
     components count for nothing. Fewer than ``k`` vectors are all returned.
+    Of queries that repeat a ``vec_id`` the smallest vector asks; vectors that repeat one all count.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shape = "block long, ids binary, matrix binary, longest double"
     blocks = max(1, -(-queries.count() // BLOCK))
     chunks = kept(vectors.select(F.lit(0).cast("long").alias("block"), "vec_id", "embedding").mapInArrow(lambda b: _chunks(b, scale, CHUNK), shape), "vector-chunks")

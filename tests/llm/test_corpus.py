@@ -130,6 +130,13 @@ def test_top_scores_with_ties_and_bad_vectors(spark):
     assert got == want
 
 
+def test_top_scores_of_repeated_queries(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    df = spark.createDataFrame(rows + [rows[0], (0, [9.0, 9.0])], "vec_id long, embedding array<float>")
+    best = top_scores.top_scores(df, df.where("vec_id = 0"), scale=1).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in best] == [(k + 1, k + 1) for k in range(10)]
+
+
 def test_chat_masks_cover_assistant_texts(spark):
     # Made-up turns, with texts that look like markers.
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", " <\\|im_end|> é\n日本 "), (1, 2, "assistant", None), (2, 0, None, None), (1, 3, "assistant", "<|im_sep|>ok")]
