@@ -119,9 +119,12 @@ def sort_picking_list(picks: DataFrame) -> DataFrame:
 
 
 def paid_order_lines(lines: DataFrame) -> DataFrame:
-    """Paid lines that belong to an order: order_no is a whole number."""
-    paid = paid_lines(lines.filter(F.col("order_no").isNotNull()))
-    return paid.withColumn("order_no", whole_order_no("order_no")).filter(F.col("order_no").isNotNull())
+    """Distinct paid lines that belong to an order: order_no is a whole number.
+
+    They are shuffled by order, whose lines are few, so that what follows per order needs no other shuffle.
+    """
+    paid = lines.filter(F.col("product_status") == F.lit(PAID)).withColumn("order_no", whole_order_no("order_no"))
+    return paid.filter(F.col("order_no").isNotNull()).repartition(*ORDER_KEY).dropDuplicates([*ORDER_KEY, "row_idx"])
 
 
 def order_summary(order_lines: DataFrame) -> DataFrame:
@@ -201,7 +204,8 @@ def placed_slip_lines(lines: DataFrame) -> DataFrame:
     Lines are in file order and never merged. The window runs per order, whose lines are few.
     """
     numbered = F.row_number().over(Window.partitionBy(*ORDER_KEY).orderBy("row_idx"))
-    return with_starts(line_heights(paid_order_lines(lines)).withColumn("line_seq", numbered), ORDER_KEY, "line_seq")
+    measured = line_heights(lines.filter(is_paid()))  # before the shuffle, which then carries only the texts that are asked for
+    return with_starts(paid_order_lines(measured).withColumn("line_seq", numbered), ORDER_KEY, "row_idx")
 
 
 def packing_slip_lines(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from packline.functions import text as tx
 from packline.operators import exports as ex
 from packline.operators.pagination import paginate
+from packline.sources.sinks import kept
 
 THANK_YOU_ASSET = "thank_you"
 
@@ -36,9 +37,12 @@ PAGE_HEIGHT = 420
 
 def picking_page_plan(lines: DataFrame) -> DataFrame:
     """Each picking-list row of a batch with its height, page and slot on the page."""
-    picks = ex.line_heights(ex.picking_list(lines))
+    return _page_plan(ex.picking_list(lines))
+
+
+def _page_plan(picks: DataFrame) -> DataFrame:
     planned = paginate(
-        picks.select("batch_id", "inventory_sku", "pick_rank", "height"),
+        kept(ex.line_heights(picks).select("batch_id", "inventory_sku", "pick_rank", "height"), "picking-heights"),
         by=["batch_id"],
         order="pick_rank",
         height="height",
@@ -70,7 +74,8 @@ def print_batch_pages(lines: DataFrame, plan: DataFrame | None = None) -> DataFr
     ``plan``, when given, is the batches' picking-page plan, already computed.
     """
     pages = picking_pages(plan if plan is not None else picking_page_plan(lines))
-    slips = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)))
+    orders = ex.order_summary(ex.paid_order_lines(lines)).select(*ex.ORDER_KEY, "min_sku", "first_row", "n_lines")
+    slips = ex.sequence_orders(kept(orders, "orders"))
     counts = _batch_page_counts(pages)
     picking = pages.select(
         "batch_id",
@@ -206,19 +211,22 @@ def continued_packing_slips(lines: DataFrame) -> DataFrame:
     A buyer's note covers the end of the first page's table. Further pages are filled
     like picking pages. Pages are numbered as printed: picking pages, then slip by slip.
     """
-    orders = ex.sequence_orders(ex.order_summary(ex.paid_order_lines(lines)))
-    last_text = F.when(F.col("note").isNotNull(), ex.SLIP_NOTE_LAST).otherwise(ex.SLIP_CANVAS_LAST)
-    placed = ex.placed_slip_lines(lines).select(*ex.ORDER_KEY, "row_idx", "line_seq", "height", "start")
-    placed = placed.join(orders.select(*ex.ORDER_KEY, last_text.alias("last_text")), ex.ORDER_KEY).withColumn("fits", F.col("start") + F.col("height") - 3 <= F.col("last_text"))
+    order = Window.partitionBy(*ex.ORDER_KEY)
+    # An order has a note when all its lines have one. Its text is not needed here.
+    placed = ex.placed_slip_lines(lines.withColumn("noted", F.col("buyer_note").isNotNull()))
+    last_text = F.when(F.bool_and("noted").over(order), ex.SLIP_NOTE_LAST).otherwise(ex.SLIP_CANVAS_LAST)
+    placed = placed.select(*ex.ORDER_KEY, "row_idx", "line_seq", "height", "start", F.min("sku").over(order).alias("min_sku"), last_text.alias("last_text"))
+    placed = kept(placed.withColumn("fits", F.col("start") + F.col("height") - 3 <= F.col("last_text")), "slip-lines")
+    orders = ex.sequence_orders(placed.where("line_seq = 1").select(*ex.ORDER_KEY, "min_sku", F.col("row_idx").alias("first_row")))
     first = placed.where("fits").withColumn("slip_page", F.lit(1))
 
     rest = placed.where("not fits").drop("start").withColumn("_rank", F.row_number().over(Window.partitionBy(*ex.ORDER_KEY).orderBy("line_seq")))
     rest = paginate(rest, by=ex.ORDER_KEY, order="_rank", height="height", top=ex.TABLE_TOP, close=ex.PAGE_CLOSE)
-    rest = ex.with_starts(rest, [*ex.ORDER_KEY, "page_no"], "slot").withColumn("slip_page", F.col("page_no") + 1)
+    rest = kept(ex.with_starts(rest, [*ex.ORDER_KEY, "page_no"], "slot").withColumn("slip_page", F.col("page_no") + 1), "further-lines")
     on_pages = first.unionByName(rest.select(*first.columns))
 
     further = rest.groupBy(*ex.ORDER_KEY).agg(F.max("page_no").alias("further"))
-    sized = orders.select(*ex.ORDER_KEY, "seq").join(further, ex.ORDER_KEY, "left").withColumn("further", F.coalesce("further", F.lit(0)))
+    sized = kept(orders.select(*ex.ORDER_KEY, "seq").join(further, ex.ORDER_KEY, "left").withColumn("further", F.coalesce("further", F.lit(0))), "order-pages")
     picking = _batch_page_counts(picking_pages(picking_page_plan(lines)))
     numbered = _sum_before(sized, "batch_id", "seq", "further").join(picking, "batch_id", "left")
     offset = F.coalesce("n_pick_pages", F.lit(0)) + F.col("seq") + F.col("before") - 1

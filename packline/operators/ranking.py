@@ -38,11 +38,11 @@ def rank_by_key_then_position(
     bucketed = df.withColumn("_k", F.struct(F.col(key).isNull().alias("n"), F.coalesce(F.col(key), F.lit("")).alias("v")))
     bucketed = bucketed.withColumn("_bucket", F.floor(F.col(position) / F.lit(bucket_rows)).cast("long"))
 
-    per_key = bucketed.groupBy(*by, "_k").agg(F.count(F.lit(1)).alias("_n"))
+    per_bucket = bucketed.groupBy(*by, "_k", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_bucket.groupBy(*by, "_k").agg(F.sum("_n").alias("_n"))
     before_key = Window.partitionBy(*by).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
     key_offsets = per_key.select(*by, "_k", F.coalesce(F.sum("_n").over(before_key), F.lit(0)).alias("_key_before"))
 
-    per_bucket = bucketed.groupBy(*by, "_k", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before_bucket = Window.partitionBy(*by, "_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bucket_offsets = per_bucket.select(
         *by, "_k", "_bucket", F.coalesce(F.sum("_n").over(before_bucket), F.lit(0)).alias("_bucket_before")
@@ -50,7 +50,8 @@ def rank_by_key_then_position(
 
     in_bucket = Window.partitionBy(*by, "_k", "_bucket").orderBy(position)
     local = bucketed.withColumn("_rn", F.row_number().over(in_bucket))
-    ranked = local.join(key_offsets, [*by, "_k"]).join(bucket_offsets, [*by, "_k", "_bucket"])
+    # The small tables meet first, so the rows are shuffled once, for their window and this join.
+    ranked = local.join(bucket_offsets.join(key_offsets, [*by, "_k"]), [*by, "_k", "_bucket"])
     return ranked.withColumn(name, (F.col("_key_before") + F.col("_bucket_before") + F.col("_rn")).cast("int")).drop(
         "_k", "_bucket", "_rn", "_key_before", "_bucket_before"
     )

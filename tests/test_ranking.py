@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from packline.operators import exports as ex
 from packline.operators.ranking import rank_by_key_then_position
+from rows import line, table
 
 
 @pytest.mark.parametrize("bucket_rows", [1, 7, 100, 1 << 16])
@@ -23,3 +25,10 @@ def test_rank_matches_sorting_each_group(spark, bucket_rows):
         for i, (_, _, pos) in enumerate(sorted(items)):
             expected[(g, pos)] = i + 1
     assert {(r.g, r.pos): r.rank for r in got} == expected
+
+
+def test_lines_of_an_order_are_shuffled_once(spark):
+    lines = table(spark, "export_lines", [line(row_idx=i, order_no=float(i % 3)) for i in range(9)])
+    orders = ex.order_summary(ex.placed_slip_lines(lines))
+    assert orders._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.order_no, r.first_row, r.n_lines) for r in orders.collect()} == {(0, 0, 3), (1, 1, 3), (2, 2, 3)}
