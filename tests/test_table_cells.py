@@ -63,3 +63,10 @@ def test_long_slips_run_on(spark, sf001):
         page[key[0]] += slip_page
     assert {tuple(r) for r in pr.continued_packing_slips(lines).collect()} == want
     assert max(w[6] for w in want) > 1
+
+
+def test_lines_are_read_once_for_the_slip_texts(spark, tmp_path):
+    table(spark, "export_lines", [line(row_idx=i, order_no=float(i % 3), inventory_sku=f"I{i}") for i in range(9)]).write.parquet(str(tmp_path / "export_lines.parquet"))
+    cells = pr.printed_table_cells(read_table(spark, str(tmp_path), "export_lines"))
+    assert cells._jdf.queryExecution().optimizedPlan().toString().count("shipping_address") == 1
+    assert cells.count() == 3 * (1 + 9) + 3 * (3 + 9)
