@@ -1,8 +1,9 @@
 """Publishing job: the fulfilment tables written as Parquet.
 
-Print batches and picking-page plans are partitioned by batch; each write replaces
-the rows of its batches in one step, and leaves the others in place. A batch that has
-nothing to print any more loses its rows. Document overlays replace their whole table. New orders are
+Print batches and picking-page plans are partitioned by groups of batches, because a
+folder per batch costs more time than its few rows. Each write replaces the rows of its
+batches in one step, and leaves the others in place. A batch that has nothing to print
+any more loses its rows. Document overlays replace their whole table. New orders are
 appended to the order registry. The three do not depend on each other, so they are
 submitted as concurrent Spark jobs from driver threads.
 """
@@ -23,6 +24,15 @@ from packline.sources.tables import read_table
 from packline.sources.versions import VersionedTable
 
 
+BATCH_GROUPS = 64
+
+
+def replace_batches(spark: SparkSession, df: DataFrame, path: str, batches: DataFrame) -> DataFrame:
+    """Make ``df`` the rows of ``batches`` in the table under ``path``, partitioned by ``batch_group``; return the rows written."""
+    df = df.withColumn("batch_group", F.pmod(F.xxhash64("batch_id"), F.lit(BATCH_GROUPS)).cast("int"))
+    return VersionedTable(spark, path, df.schema, ("batch_group",)).replace(df, batches).drop("batch_group")
+
+
 def write_fulfilment_outputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write print batches, page plans, overlays and new registry rows; return the rows of each table by batch, document or store."""
     base = (out or work_path(spark, "fulfilment_outputs")).rstrip("/")
@@ -31,12 +41,9 @@ def write_fulfilment_outputs(spark: SparkSession, root: str, out: str | None = N
 
     batches = lines.select("batch_id").distinct()
 
-    def by_batch(df: DataFrame, name: str) -> DataFrame:
-        return VersionedTable(spark, f"{base}/{name}", df.schema, ("batch_id",)).replace(df, batches)
-
     def export_tables():
-        plan = by_batch(pr.picking_page_plan(lines), "picking_page_plan")
-        return plan, by_batch(pr.print_batch_pages(lines, plan), "print_batch_pages")
+        plan = replace_batches(spark, pr.picking_page_plan(lines), f"{base}/picking_page_plan", batches)
+        return plan, replace_batches(spark, pr.print_batch_pages(lines, plan), f"{base}/print_batch_pages", batches)
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         exports = pool.submit(export_tables)
