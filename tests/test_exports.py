@@ -155,7 +155,16 @@ def test_elements_from_given_pages_equal_computed_ones(spark, sf001):
     per_page = {}
     for r in a:
         per_page.setdefault((r[0], r[1]), []).append(r[4])
-    assert all(kinds[:2] == ["line_table", "date_label"] or kinds[:4] == ["text", "image", "text", "qr"] for kinds in per_page.values())
+    # A slip has a QR code exactly when its order has an ID to encode.
+    ids = {(r.batch_id, r.order_no): r.order_id for r in ex.order_headers_and_notes(lines).collect()}
+    for page in pages.collect():
+        kinds = per_page.pop((page.batch_id, page.page_seq))
+        if page.section == "picking":
+            assert kinds == ["line_table", "date_label"]
+        else:
+            qr = ["qr"] if ids[page.batch_id, page.order_no] is not None else []
+            assert kinds[:4 + len(qr)] == ["text", "image", "text", *qr, "line_table"]
+    assert not per_page
 
 
 def test_export_job_prints_every_paid_order_of_the_newest_files(spark, sf001, tmp_path):
