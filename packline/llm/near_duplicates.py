@@ -10,6 +10,10 @@ that a linked set shares. Partitions that hold several shingles come first in th
 order and those with nothing but very common shingles last, so that a phrase, line
 or passage that many documents share does not make them candidates.
 
+Most texts are like no other. A set with more than a quarter of its shingles to itself
+has no links, so all shingles are counted first, as four bytes each, and only the
+remaining sets get signatures.
+
 Equal sets are one class throughout. Each set is first compared only with the one
 it shares most signatures with. Sets that share a signature and are still not
 connected meet by their rarest shingles, step by step, until every pair that may be
@@ -22,10 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packline.llm.components import connected_components
+from packline.llm.numbers import pack, unpack
 from packline.llm.tables import kept
 from packline.llm.words import mix, shingle_sets, text_slices
 
@@ -35,6 +41,7 @@ COMMON_SHINGLES = 1 << 16  # most common shingles that are put last; only the or
 COMMON_IN_SLICE = 2  # sets of a few megabytes of text that hold a shingle for it to count as common
 STILL_WORTH = 500  # comparisons of single sets go on while one in so many rows gives a link; no result depends on it
 _COMMON_SLOTS = 22
+_PART_BITS = 10  # the shingle domain is counted in so many parts, as a power of two
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -93,23 +100,80 @@ def _heads(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys, sets, sets[np.maximum.accumulate(np.where(fresh, np.arange(len(keys)), 0))]
 
 
-def _signature_rows(batches: Iterator[pa.RecordBatch], size: int, common: list[int]) -> Iterator[pa.RecordBatch]:
-    """``(key, set_id, head)``: per signature and slice one row without head, keyed by the signature.
+def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """``(part, slice, ids, owners, shingles)``: what the distinct sets of a slice hold of each part of the shingle domain.
 
-    Other sets with that signature in the slice are linked to it at once, in a
-    row keyed by the set, so a signature has no more rows than there are slices.
+    ``shingles`` has the 32 bits after the part's, ``owners`` the steps between the places
+    of their sets in ``ids``, which only the slice's first row has.
     """
-    table = common_table(common)
     for batch in batches:
         for _, texts in text_slices(batch.column(1), 16 << 20):
             sets = {set_id(s): s for _, rows in text_slices(texts) for s in shingle_sets(rows, size) if len(s)}
-            found = [signatures(s, table) for s in sets.values()]
-            if not found:
+            if not sets:
                 continue
-            keys, ids, heads = _heads(np.concatenate(found).astype(np.int64), np.repeat(np.fromiter(sets, dtype=np.int64), [len(f) for f in found]))
-            linked = ids != heads
-            columns = [pa.array(np.where(linked, ids, keys)), pa.array(ids), pa.array(heads, mask=~linked)]
-            yield pa.record_batch(columns, names=["key", "set_id", "head"])
+            ids = np.sort(np.fromiter(sets, dtype=np.int64))
+            held = [sets[i] for i in ids.tolist()]
+            shingles, owner = np.concatenate(held), np.repeat(np.arange(len(ids)), [len(s) for s in held])
+            part = (shingles >> np.uint64(64 - _PART_BITS)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            part, owner, shingles = part[order], owner[order], (shingles[order] >> np.uint64(32 - _PART_BITS)).astype("<u4")
+            begin = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])).tolist()
+            runs = list(zip(begin, [*begin[1:], len(part)]))
+            columns = [
+                pa.array(part[begin].astype(np.int32)),
+                pa.array([set_id(ids.astype(np.uint64))] * len(runs), pa.int64()),
+                pa.array([ids.tobytes()] + [None] * (len(runs) - 1), pa.binary()),
+                pa.array([pack(np.diff(owner[a:b], prepend=0)) for a, b in runs], pa.binary()),
+                pa.array([shingles[a:b].tobytes() for a, b in runs], pa.binary()),
+            ]
+            yield pa.record_batch(columns, names=["part", "slice", "ids", "owners", "shingles"])
+
+
+def _held_once(rows: pa.Table) -> pa.Table:
+    """``(slice, ids, owners)`` of one part, with the owners of those shingles only that one set holds.
+
+    Shingles that agree in the bits compared count as one, so no set is given too many.
+    """
+    owners = [np.cumsum(unpack(o), dtype=np.int64) for o in rows["owners"].to_pylist()]
+    shingles = np.concatenate([np.frombuffer(s, dtype="<u4") for s in rows["shingles"].to_pylist()])
+    placed = np.sort(shingles.astype(np.uint64) << np.uint64(32) | np.arange(len(shingles), dtype=np.uint64))
+    differs = np.diff(placed >> np.uint64(32)) != 0
+    once = np.zeros(len(shingles), dtype=bool)
+    once[(placed & np.uint64(0xFFFFFFFF))[np.append(True, differs) & np.append(differs, True)].astype(np.int64)] = True
+    ends = np.cumsum([len(o) for o in owners])
+    left = [pack(np.diff(o[once[end - len(o) : end]], prepend=0)) for o, end in zip(owners, ends.tolist())]
+    return pa.table({"slice": rows["slice"], "ids": rows["ids"], "owners": pa.array(left, pa.binary())})
+
+
+def _own_shingles(rows: pa.Table) -> pa.Table:
+    """``(set_id, own)``: how many shingles the sets of one slice have to themselves, where there are any."""
+    ids = np.frombuffer(next(i for i in rows["ids"].to_pylist() if i is not None), dtype=np.int64)
+    own = np.zeros(len(ids), dtype=np.int64)
+    for owners in rows["owners"].to_pylist():
+        own += np.bincount(np.cumsum(unpack(owners), dtype=np.int64), minlength=len(ids))
+    return pa.table({"set_id": ids[own > 0], "own": own[own > 0]})
+
+
+def _not_alone(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``classes`` whose sets share enough shingles with others to be linked with one."""
+    parts = texts.mapInArrow(lambda b: _parts(b, size), "part int, slice long, ids binary, owners binary, shingles binary")
+    once = parts.groupBy("part").applyInArrow(_held_once, "slice long, ids binary, owners binary")
+    own = once.groupBy("slice").applyInArrow(_own_shingles, "set_id long, own long")
+    return classes.join(own, "set_id", "left").where(100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= percent * F.col("n_shingles"))
+
+
+def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(key, set_id, head)``: per signature and batch of sets one row without head, keyed by the signature.
+
+    Other sets with that signature in the batch are linked to it at once, in a
+    row keyed by the set, so a signature has no more rows than there are batches.
+    """
+    for batch in batches:
+        found = pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+        keys, ids, heads = _heads(batch.column(1).flatten().to_numpy(), np.repeat(batch.column(0).to_numpy(), found))
+        linked = ids != heads
+        columns = [pa.array(np.where(linked, ids, keys)), pa.array(ids), pa.array(heads, mask=~linked)]
+        yield pa.record_batch(columns, names=["key", "set_id", "head"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,19 +308,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 7
     often = sets.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
     common = [r.shingle for r in often.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).collect()]
 
-    rows = texts.mapInArrow(lambda b: _signature_rows(b, size, common), "key long, set_id long, head long")
+    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    likely = kept(_not_alone(texts, classes, size, percent).select("doc_id").distinct(), "likely-documents")
+    chosen = texts.join(likely, "doc_id", "left_semi").mapInArrow(lambda b: _contents(b, size, common), "set_id long, n long, shingles array<long>, signatures array<long>")
+    contents = kept(chosen.where("n > 0").dropDuplicates(["set_id"]), "set-contents")
+
+    rows = contents.select("set_id", "signatures").mapInArrow(_signature_rows, "key long, set_id long, head long")
     found = rows.repartition("key").mapInArrow(_candidates, "a long, b long, shared long")
     found = kept(found.groupBy("a", "b").agg(F.sum("shared").alias("shared")), "candidates")
-    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    named = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = texts.join(classes.join(named, "set_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    contents = kept(chosen.mapInArrow(lambda b: _contents(b, size, common), "set_id long, n long, shingles array<long>, signatures array<long>"), "set-contents")
-
     links = kept(_linked(_closest(found), contents, percent), "links")
     links = _rest_of_links(links, contents, percent)
     components = connected_components(links).withColumnRenamed("node", "set_id")
 
-    grouped = classes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    grouped = classes.select("set_id", "doc_id").join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("set_id", "component_id")
     return sets.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

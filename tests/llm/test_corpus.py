@@ -51,6 +51,19 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_only_sets_that_may_be_linked_are_compared(spark, monkeypatch):
+    # Made-up texts: all share most of their words, but only the last two so many that they are linked.
+    words = [f"u{i}" for i in range(1000)]
+    rows = [(i, " ".join(words[:70] + words[100 + 30 * i : 130 + 30 * i])) for i in range(20)]
+    rows += [(20, " ".join(words[800:900])), (21, " ".join(words[800:899]))]
+    compared = []
+    rest = near_duplicates._rest_of_links
+    monkeypatch.setattr(near_duplicates, "_rest_of_links", lambda links, contents, percent: compared.append(contents.count()) or rest(links, contents, percent))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: min(i, 20) for i in range(22)}
+    assert compared == [2]
+
+
 def test_repeats_are_cut_and_the_first_copy_stays(docs, texts):
     got = {r.doc_id: r.text for r in repeated_sentences.remove_repeats(docs).collect()}
     assert got[0] == texts[0] and got[1] == texts[1] and got[30] == "" and got[texts.index(None)] is None
