@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from packline.llm.components import connected_components
 from packline.llm.numbers import pack, unpack
-from packline.llm.tables import kept
+from packline.llm.tables import discard, kept, written
 from packline.llm.words import mix, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
@@ -107,8 +107,8 @@ def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
     of their sets in ``ids``, which only the slice's first row has.
     """
     for batch in batches:
-        for _, texts in text_slices(batch.column(1), 16 << 20):
-            sets = {set_id(s): s for _, rows in text_slices(texts) for s in shingle_sets(rows, size) if len(s)}
+        for _, texts in text_slices(batch.column(1)):
+            sets = {set_id(s): s for s in shingle_sets(texts, size) if len(s)}
             if not sets:
                 continue
             ids = np.sort(np.fromiter(sets, dtype=np.int64))
@@ -311,13 +311,16 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 7
     classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     likely = kept(_not_alone(texts, classes, size, percent).select("doc_id").distinct(), "likely-documents")
     chosen = texts.join(likely, "doc_id", "left_semi").mapInArrow(lambda b: _contents(b, size, common), "set_id long, n long, shingles array<long>, signatures array<long>")
-    contents = kept(chosen.where("n > 0").dropDuplicates(["set_id"]), "set-contents")
+    chosen = chosen.where("n > 0").dropDuplicates(["set_id"])
+    path = written(chosen, "set-contents")
+    contents = docs.sparkSession.read.schema(chosen.schema).parquet(path)
 
     rows = contents.select("set_id", "signatures").mapInArrow(_signature_rows, "key long, set_id long, head long")
     found = rows.repartition("key").mapInArrow(_candidates, "a long, b long, shared long")
     found = kept(found.groupBy("a", "b").agg(F.sum("shared").alias("shared")), "candidates")
     links = kept(_linked(_closest(found), contents, percent), "links")
     links = _rest_of_links(links, contents, percent)
+    discard(docs.sparkSession, path)
     components = connected_components(links).withColumnRenamed("node", "set_id")
 
     grouped = classes.select("set_id", "doc_id").join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
