@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from packline.llm.components import connected_components
 from packline.llm.numbers import pack, unpack
 from packline.llm.tables import discard, kept, written
-from packline.llm.words import mix, shingle_sets, text_slices
+from packline.llm.words import SLICE_BYTES, mix, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
 BAND = 2  # a band's end over its start
@@ -41,6 +41,7 @@ COMMON_SHINGLES = 1 << 16  # most common shingles that are put last; only the or
 COMMON_IN_SLICE = 2  # sets of a few megabytes of text that hold a shingle for it to count as common
 STILL_WORTH = 500  # comparisons of single sets go on while one in so many rows gives a link; no result depends on it
 _COMMON_SLOTS = 22
+_BATCH_BYTES = SLICE_BYTES * 15 // 16  # a batch ends with the text that crosses this, and should still be one slice
 _PART_BITS = 10  # the shingle domain is counted in so many parts, as a power of two
 
 
@@ -304,15 +305,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = 7
     if percent < 75:
         raise ValueError("the signatures are made for 75 percent and more")
     texts = docs.select("doc_id", "text")
-    sets = kept(texts.mapInArrow(lambda b: _describe(b, size), "doc_id long, n_shingles long, set_id long, common array<long>"), "shingle-sets")
+    sets = kept(texts.mapInArrow(lambda b: _describe(b, size), "doc_id long, n_shingles long, set_id long, common array<long>"), "shingle-sets", _BATCH_BYTES)
     often = sets.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
     common = [r.shingle for r in often.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).collect()]
 
     classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    likely = kept(_not_alone(texts, classes, size, percent).select("doc_id").distinct(), "likely-documents")
+    likely = kept(_not_alone(texts, classes, size, percent).select("doc_id").distinct(), "likely-documents", _BATCH_BYTES)
     chosen = texts.join(likely, "doc_id", "left_semi").mapInArrow(lambda b: _contents(b, size, common), "set_id long, n long, shingles array<long>, signatures array<long>")
     chosen = chosen.where("n > 0").dropDuplicates(["set_id"])
-    path = written(chosen, "set-contents")
+    path = written(chosen, "set-contents", batch_bytes=_BATCH_BYTES)
     contents = docs.sparkSession.read.schema(chosen.schema).parquet(path)
 
     rows = contents.select("set_id", "signatures").mapInArrow(_signature_rows, "key long, set_id long, head long")

@@ -23,6 +23,7 @@ from packline.llm.words import find_words, text_slices, utf8_buffer
 
 TRAINING_DOCUMENTS = 10_000
 PASSAGE_WORDS = 50
+COUNTED_BYTES = 1 << 19
 UNITS = 16
 KEEP_FROM = 0.3
 
@@ -36,7 +37,15 @@ FEATURES = _CLASSES + 4
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features per passage of a null-free large-string array, and each text's first passage."""
+    """A row of features per passage of a null-free large-string array, and each text's first passage.
+
+    Counting takes dozens of bytes for each byte of text, so it sees a few texts at a time.
+    """
+    found = [_passages(rows) for _, rows in text_slices(texts, COUNTED_BYTES)]
+    return np.concatenate([x for x, _ in found]), np.cumsum(np.concatenate([[0], *(np.diff(first) for _, first in found)]))
+
+
+def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw, _ = utf8_buffer(texts)
     words = find_words(texts)
     per_row = np.diff(words.first)

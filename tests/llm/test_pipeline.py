@@ -1,12 +1,15 @@
 """The pipeline's stages on small corpora made up for the tests."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from packline.llm import decontamination, near_duplicates, quality
+from packline.llm import decontamination, near_duplicates, quality, tables
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -62,3 +65,32 @@ def test_rows_that_repeat_an_id(spark):
     got = near_duplicates.keep_first(df)
     assert got.columns == df.columns
     assert sorted(((r.doc_id or 0, r.text or "") for r in got.collect())) == sorted([(1, a), (3, b), (0, a), (0, a), (4, "")])
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    words = F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: F.hex(F.xxhash64("id", i)))
+    df = spark.range(0, 2400, 1, 1).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words).alias("text"))
+    before = spark.conf.get(tables.BATCH_BYTES)
+    describe = near_duplicates._describe
+
+    def bounded(batches, size):
+        for batch in batches:
+            assert batch.nbytes < 5 << 20
+            yield from describe([batch], size)
+
+    monkeypatch.setattr(near_duplicates, "_describe", bounded)
+    got = near_duplicates.near_duplicates(df).collect()
+    assert len(got) == 2400 and all(r.component_id == r.doc_id and r.n_shingles == 296 for r in got)
+    assert spark.conf.get(tables.BATCH_BYTES) == before
+
+
+def test_counting_passages_takes_little_more_than_their_texts():
+    rng = np.random.default_rng(13)
+    texts = pa.array([prose(rng, 1000) for _ in range(400)], pa.large_string())
+    tracemalloc.start()
+    x, first = quality.passages(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(first) == 401 and first[-1] == len(x) == 400 * 20
+    assert np.array_equal(x[first[7] : first[8]], quality.passages(texts[7:8])[0])
+    assert peak < 15 * texts.nbytes
