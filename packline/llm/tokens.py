@@ -12,9 +12,9 @@ tokenizer.
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,11 @@ class ByteLetters(dict):
         return self[code]
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as unsigned 16-bit integers."""
+    return array("H", ids).tobytes()
+
+
 class WordEncoder:
     """Token ids of texts, by their words between white space."""
 
@@ -62,38 +67,38 @@ class WordEncoder:
             raise ValueError("ids are kept in 16 bits; this vocabulary is larger")
         self.model = self.tokenizer.model
         self.letters = ByteLetters()
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def part_ids(self, part: str) -> tuple[int, ...]:
-        """Ids of one letter run, digit or symbol run."""
+    def part_ids(self, part: str) -> bytes:
+        """Ids of one letter run, digit or symbol run, two bytes each, which takes far less memory than a tuple."""
         found = self.known.get(part)
         if found is None:
+            if len(self.known) >= MAX_WORDS:
+                self.known.clear()
             spelled = part if part.isascii() else part.translate(self.letters)
-            found = self.known[part] = tuple([t.id for t in self.model.tokenize(spelled)])
+            found = self.known[part] = packed([t.id for t in self.model.tokenize(spelled)])
         return found
 
-    def word_ids(self, word: str) -> tuple[int, ...]:
+    def word_ids(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             return self.part_ids(word)
         if not LATIN.fullmatch(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
+            return packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         word = word.lower()
         if word.isalpha():
             return self.part_ids(word)
         parts = WORD_PARTS.findall(word)
         if len(parts) == 2:
             return self.part_ids(parts[0]) + self.part_ids(parts[1])
-        return [i for part in parts for i in self.part_ids(part)]
+        return b"".join([self.part_ids(part) for part in parts])
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text of a null-free large-string array, the ids that the tokenizer gives it."""
-        if len(self.known) > MAX_WORDS:
-            self.known = {}
         words = find_words(texts)
         _, sample, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         found = [self.word_ids(w) for w in words.strings(sample)]
-        size = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter(itertools.chain.from_iterable(found), dtype=np.uint16, count=int(size.sum()))
+        size = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 2
+        ids = np.frombuffer(b"".join(found), dtype=np.uint16)
         length = size[which]
         ends = np.cumsum(length)
         all_ids = ids[np.arange(length.sum()) + np.repeat((np.cumsum(size) - size)[which] - ends + length, length)]
@@ -114,6 +119,6 @@ def encode_documents(texts: pa.Array, path: str):
     """Per text (null: empty), its ids and the end id, as unsigned 16-bit integers, in order."""
     own = encoder(path)
     end = np.array([END_ID], dtype=np.uint16)
-    for _, rows in text_slices(texts, 3 * SLICE_BYTES):
+    for _, rows in text_slices(texts, SLICE_BYTES // 2):
         for ids in own.encode_all(rows):
             yield np.concatenate([ids, end])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from packline.llm import decontamination, near_duplicates, quality, tables
+from packline.llm import decontamination, near_duplicates, quality, tables, tokens
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -94,3 +94,25 @@ def test_counting_passages_takes_little_more_than_their_texts():
     assert len(first) == 401 and first[-1] == len(x) == 400 * 20
     assert np.array_equal(x[first[7] : first[8]], quality.passages(texts[7:8])[0])
     assert peak < 15 * texts.nbytes
+
+
+def test_encoding_takes_little_more_than_its_texts():
+    rng = np.random.default_rng(14)
+    texts = pa.array([prose(rng, 2000) for _ in range(600)], pa.large_string())
+    path = tokens.default_tokenizer()
+    next(tokens.encode_documents(texts[:1], path))
+    tracemalloc.start()
+    n = sum(len(ids) for ids in tokens.encode_documents(texts, path))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n > 600 * 2000
+    assert peak < 6 * texts.nbytes
+
+
+def test_remembered_words_are_bounded_within_one_text(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_WORDS", 100)
+    own = tokens.WordEncoder(tokens.default_tokenizer())
+    letters = np.random.default_rng(15).integers(97, 123, (2000, 7), dtype=np.uint8)
+    text = " ".join(row.tobytes().decode() for row in letters)  # made-up words
+    assert own.encode_all(pa.array([text], pa.large_string()))[0].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(own.known) <= 100
