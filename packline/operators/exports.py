@@ -32,9 +32,13 @@ SLIP_CANVAS_LAST = 30
 SLIP_NOTE_LAST = 26  # where a buyer's note covers the rest
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per export line: copies of ``(batch_id, row_idx)`` count once."""
-    return lines.dropDuplicates(LINE_KEY)
+def distinct_lines(lines: DataFrame, *shared: str) -> DataFrame:
+    """One row per export line: copies of ``(batch_id, row_idx)`` count once.
+
+    Copies are equal in every column. Naming text columns as ``shared`` makes them keys too,
+    which spares a sort where only numbers are used besides.
+    """
+    return lines.dropDuplicates([*LINE_KEY, *shared])
 
 
 def whole_order_no(order_no) -> F.Column:
@@ -67,14 +71,14 @@ def is_paid(column: str = "product_status", value: str = PAID) -> F.Column:
     return F.coalesce(F.col(column) == F.lit(value), F.lit(False))
 
 
-def paid_lines(lines: DataFrame, column: str = "product_status", value: str = PAID) -> DataFrame:
+def paid_lines(lines: DataFrame, column: str = "product_status", value: str = PAID, shared: tuple[str, ...] = ()) -> DataFrame:
     """Distinct lines whose status is exactly ``value``.
 
     Copies of a line are equal rows, so the status filter runs before the
     de-duplication: it reaches the Parquet scan and the shuffle carries paid
     lines only.
     """
-    return distinct_lines(lines.filter(F.col(column) == F.lit(value)))
+    return distinct_lines(lines.filter(F.col(column) == F.lit(value)), *shared)
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:
@@ -100,10 +104,16 @@ def picking_list(lines: DataFrame) -> DataFrame:
     Names, variations and SKUs are the first non-null value in file order, each
     column on its own. Rows are ranked per batch by their SKU (code-point order,
     nulls last), ties broken by inventory SKU.
+
+    Copies of a line add to the quantity but not to the texts. So only quantities are
+    shuffled to drop copies, and texts are aggregated where they are read.
     """
-    paid = paid_lines(lines.filter(F.col("inventory_sku").isNotNull()))
-    paid = paid.withColumn("product_variation", F.coalesce("product_variation", F.lit("")))
-    picks = paid.groupBy("batch_id", "inventory_sku").agg(
+    lines = lines.filter(F.col("inventory_sku").isNotNull())
+    quantities = paid_lines(lines, shared=("inventory_sku",)).select("batch_id", "inventory_sku", "qty")
+    printed = lines.filter(is_paid()).select(
+        "batch_id", "inventory_sku", "row_idx", "product_name", F.coalesce("product_variation", F.lit("")).alias("product_variation"), "sku"
+    )
+    picks = printed.unionByName(quantities, allowMissingColumns=True).groupBy("batch_id", "inventory_sku").agg(
         F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty_total"),
         _first_non_null_by("product_name").alias("product_name"),
         _first_non_null_by("product_variation").alias("product_variation"),

@@ -121,6 +121,7 @@ def paginate(
     listed = F.array_sort(F.collect_list(F.struct(F.col("_chunk").alias("chunk"), F.col("_outcome").alias("outcome"))))
     groups = chunks.select(*by, "_chunk", outcomes("_heights").alias("_outcome")).groupBy(*by).agg(listed.alias("_chunks"))
     begun = groups.select(*by, F.inline(starts("_chunks")))
-    same = [chunks[c].eqNullSafe(begun[c]) for c in by] + [chunks["_chunk"] == begun["chunk"]]
+    # Null-safe throughout: a plain comparison filters one use of the chunks for nulls, and they are then shuffled twice.
+    same = [chunks[c].eqNullSafe(begun[c]) for c in by] + [chunks["_chunk"].eqNullSafe(begun["chunk"])]
     placed = chunks.join(begun, same).select("_rows", places("_heights", "cursor", "page", "slot").alias("_places"))
     return placed.select(F.inline(F.arrays_zip("_rows", "_places"))).select("_rows._row.*", "_places.page_no", "_places.slot")

@@ -41,8 +41,10 @@ def picking_page_plan(lines: DataFrame) -> DataFrame:
 
 
 def _page_plan(picks: DataFrame) -> DataFrame:
+    # Rows are measured before they are ranked, so the sort of a batch moves heights, not texts.
+    measured = ex.line_heights(picks).select("batch_id", "inventory_sku", "sku", "height")
     planned = paginate(
-        kept(ex.line_heights(picks).select("batch_id", "inventory_sku", "pick_rank", "height"), "picking-heights"),
+        kept(ex.sort_picking_list(measured).drop("sku"), "picking-heights"),
         by=["batch_id"],
         order="pick_rank",
         height="height",
@@ -181,7 +183,7 @@ def printed_table_cells(lines: DataFrame, plan: DataFrame | None = None) -> Data
     Slot 0 holds the headers. ``visible`` is false for cells below the page's end, which
     long slips have. ``plan``, when given, is the batches' picking-page plan, already computed.
     """
-    picks = kept(ex.picking_list(lines), "picking-list")
+    picks = kept(ex.picking_list(lines).drop("pick_rank"), "picking-list")
     plan = kept(_page_plan(picks) if plan is None else plan, "picking-plan")
     pages = kept(print_batch_pages(lines, plan), "pages")
     table_y = F.when(F.col("section") == "slip", F.lit(float(SLIP_TABLE_BOX[1]))).otherwise(F.lit(float(PICKING_TABLE_BOX[1])))
@@ -189,7 +191,7 @@ def printed_table_cells(lines: DataFrame, plan: DataFrame | None = None) -> Data
     headers = [F.struct(F.lit(c).alias("cell"), F.lit(t).alias("text"), F.lit(x).alias("x")) for c, (t, x) in HEADERS.items()]
     top = pages.select("batch_id", "page_seq", F.lit(0).alias("slot"), F.inline(F.array(*headers)), (table_y + HEADER_Y).alias("y"))
 
-    picks = ex.with_starts(plan, ["batch_id", "page_no"], "slot").join(picks.drop("pick_rank"), ["batch_id", "inventory_sku"])
+    picks = ex.with_starts(plan, ["batch_id", "page_no"], "slot").join(picks, ["batch_id", "inventory_sku"])
     picking = _cells(picks.withColumn("page_seq", F.col("page_no")).withColumn("table_y", F.lit(0.0)), "qty_total")
     slips = pages.where("section = 'slip'").select("batch_id", "order_no", "page_seq", table_y.alias("table_y"))
     slip = _cells(ex.placed_slip_lines(lines).join(slips, ex.ORDER_KEY).withColumnRenamed("line_seq", "slot"), "qty")

@@ -49,3 +49,9 @@ def test_matches_brute_force_across_chunks(spark, chunk_rows):
     placed = run(spark, groups, chunk_rows)
     for g, hs in groups.items():
         assert [placed[(g, i + 1)] for i in range(len(hs))] == brute_force(hs)
+
+
+def test_chunks_are_shuffled_once(spark):
+    placed = paginate(spark.range(1, 40).selectExpr("'b' AS g", "id AS rank", "5 AS h"), by=["g"], order="rank", height="h", chunk_rows=7)
+    assert placed.count() == len(placed.collect()) == 39
+    assert "ReusedExchange" in placed._jdf.queryExecution().executedPlan().toString()

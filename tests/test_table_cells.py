@@ -70,3 +70,20 @@ def test_lines_are_read_once_for_the_slip_texts(spark, tmp_path):
     cells = pr.printed_table_cells(read_table(spark, str(tmp_path), "export_lines"))
     assert cells._jdf.queryExecution().optimizedPlan().toString().count("shipping_address") == 1
     assert cells.count() == 3 * (1 + 9) + 3 * (3 + 9)
+
+
+def test_picking_texts_are_not_shuffled_for_copies_or_ranks(spark, monkeypatch):
+    one = line(row_idx=1, product_name=None, product_variation=None, sku=None, inventory_sku="I1", qty=2.0)
+    rows = [one, one, line(row_idx=2, inventory_sku="I1", sku="S2", qty=None), line(row_idx=3, inventory_sku="I1", product_name="Cup", product_variation="Size:L", sku="S1", qty=3.0)]
+    rows += [line(row_idx=4, inventory_sku="I2", product_name=None, sku=None, qty=None), line(row_idx=5, inventory_sku=None), line(row_idx=6, status=None)]
+    lines = table(spark, "export_lines", rows)
+    picks = ex.picking_list(lines)
+    assert {tuple(r) for r in picks.collect()} == {("b1", "I1", 5.0, "Mug", "", "S2", 1), ("b1", "I2", 0.0, None, "", None, 2)}
+    assert "first(product_name" not in picks._jdf.queryExecution().optimizedPlan().toString()
+
+    plans = {}
+    keep = pr.kept
+    monkeypatch.setattr(pr, "kept", lambda df, name: plans.update({name: df._jdf.queryExecution().optimizedPlan().toString()}) or keep(df, name))
+    assert pr.printed_table_cells(lines).where("slot > 0").count() == 3 * (2 + 5)
+    assert "Window" not in plans["picking-list"]
+    assert plans["picking-heights"].index("Window") < plans["picking-heights"].index("product_name")
