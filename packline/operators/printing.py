continued_packing_slips: print order takes fewer shuffles

Symptom: paging the slips of all batches shuffled about five times the size of the export lines it read.
Evidence: to put orders in print order, their counts were shuffled per SKU, per block of rows, per batch and back for each; all orders were shuffled once more only to learn how many picking pages their batch has.
Fix: one running sum per batch covers SKUs and blocks of rows together, and the picking pages are added to the few partial sums instead of to every order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1185 -> 1089 s, shuffle 4.13 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.79 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 5579 -> 4785 s, shuffle 26.25 -> 16.72 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.93 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1173 -> 981 s, shuffle 3.80 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -198,11 +198,15 @@ def printed_table_cells(lines: DataFrame, plan: DataFrame | None = None) -> Data
     return top.unionByName(picking).unionByName(slip).withColumn("visible", F.col("y") <= PAGE_HEIGHT)
 
 
-def _sum_before(rows: DataFrame, by: str, order: str, value: str, chunk_rows: int = 4096) -> DataFrame:
-    """Adds ``before``: the sum of ``value`` over the rows of the group ranked before, from bounded pieces."""
+def _sum_before(rows: DataFrame, by: str, order: str, value: str, first: DataFrame, chunk_rows: int = 4096) -> DataFrame:
+    """Adds ``before``: the sum of ``value`` over the rows of the group ranked before, from bounded pieces.
+
+    ``first`` holds a number per group to begin with, if any. It meets the few pieces, so the rows need no shuffle for it.
+    """
     rows = rows.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_rows)))
     above = lambda w: F.coalesce(F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     chunks = rows.groupBy(by, "_chunk").agg(F.sum(value).alias(value)).select(by, "_chunk", above(Window.partitionBy(by).orderBy("_chunk")).alias("_earlier"))
+    chunks = chunks.join(first.toDF(by, "_first"), by, "left").withColumn("_earlier", F.col("_earlier") + F.coalesce("_first", F.lit(0))).drop("_first")
     inside = rows.withColumn("_inside", above(Window.partitionBy(by, "_chunk").orderBy(order)))
     return inside.join(chunks, [by, "_chunk"]).withColumn("before", F.col("_inside") + F.col("_earlier")).drop("_chunk", "_inside", "_earlier")
 
@@ -230,8 +234,8 @@ def continued_packing_slips(lines: DataFrame) -> DataFrame:
     further = rest.groupBy(*ex.ORDER_KEY).agg(F.max("page_no").alias("further"))
     sized = kept(orders.select(*ex.ORDER_KEY, "seq").join(further, ex.ORDER_KEY, "left").withColumn("further", F.coalesce("further", F.lit(0))), "order-pages")
     picking = _batch_page_counts(picking_pages(picking_page_plan(lines)))
-    numbered = _sum_before(sized, "batch_id", "seq", "further").join(picking, "batch_id", "left")
-    offset = F.coalesce("n_pick_pages", F.lit(0)) + F.col("seq") + F.col("before") - 1
+    numbered = _sum_before(sized, "batch_id", "seq", "further", first=picking)
+    offset = F.col("seq") + F.col("before") - 1
     page_seq = (F.col("offset") + F.col("slip_page")).cast("int").alias("page_seq")
     return on_pages.join(numbered.select(*ex.ORDER_KEY, offset.alias("offset")), ex.ORDER_KEY).select(
         "batch_id", "row_idx", "order_no", F.col("line_seq").cast("int").alias("line_seq"), F.col("height").cast("int").alias("height"), page_seq, F.col("slip_page").cast("int").alias("slip_page"), "start"

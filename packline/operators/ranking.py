@@ -5,15 +5,13 @@ group to one task. :func:`rank_by_key_then_position` ranks rows ordered by a
 key column (nulls last) and then by a unique integer position, without ever
 holding a whole group:
 
-* rows before this one with a smaller key: a running sum over the counts per
-  distinct key of the group (a window over one row per distinct key);
-* rows before it with the same key in earlier position buckets: a running sum
-  over counts per (key, bucket), a bucket being ``bucket_rows`` consecutive
-  positions;
+* rows before this one with a smaller key, or with the same key in an earlier
+  position bucket: a running sum over the counts per (key, bucket) of the group,
+  a bucket being ``bucket_rows`` consecutive positions;
 * its row number inside its (group, key, bucket), a window over at most
   ``bucket_rows`` rows.
 
-All three are deterministic, so a task that is retried computes the same rank.
+Both are deterministic, so a task that is retried computes the same rank.
 """
 
 from __future__ import annotations
@@ -31,27 +29,20 @@ def rank_by_key_then_position(
 
     ``key`` is a string column, compared in code-point order. ``position`` must
     be a non-null integer, unique within a group. The work per task is bounded
-    by the number of distinct keys of a group and by ``bucket_rows``, not by
-    the group's size.
+    by the number of distinct keys and buckets of a group, one small row for each pair
+    that occurs, and by ``bucket_rows``.
     """
     # Nulls sort last and still join: the key travels as (is null, value).
     bucketed = df.withColumn("_k", F.struct(F.col(key).isNull().alias("n"), F.coalesce(F.col(key), F.lit("")).alias("v")))
     bucketed = bucketed.withColumn("_bucket", F.floor(F.col(position) / F.lit(bucket_rows)).cast("long"))
 
-    per_bucket = bucketed.groupBy(*by, "_k", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_bucket.groupBy(*by, "_k").agg(F.sum("_n").alias("_n"))
-    before_key = Window.partitionBy(*by).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    key_offsets = per_key.select(*by, "_k", F.coalesce(F.sum("_n").over(before_key), F.lit(0)).alias("_key_before"))
-
-    before_bucket = Window.partitionBy(*by, "_k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_offsets = per_bucket.select(
-        *by, "_k", "_bucket", F.coalesce(F.sum("_n").over(before_bucket), F.lit(0)).alias("_bucket_before")
+    # One running sum covers keys and buckets, so the counts are shuffled to their group once.
+    before = Window.partitionBy(*by).orderBy("_k", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucketed.groupBy(*by, "_k", "_bucket").agg(F.count(F.lit(1)).alias("_n")).select(
+        *by, "_k", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
 
     in_bucket = Window.partitionBy(*by, "_k", "_bucket").orderBy(position)
     local = bucketed.withColumn("_rn", F.row_number().over(in_bucket))
-    # The small tables meet first, so the rows are shuffled once, for their window and this join.
-    ranked = local.join(bucket_offsets.join(key_offsets, [*by, "_k"]), [*by, "_k", "_bucket"])
-    return ranked.withColumn(name, (F.col("_key_before") + F.col("_bucket_before") + F.col("_rn")).cast("int")).drop(
-        "_k", "_bucket", "_rn", "_key_before", "_bucket_before"
-    )
+    ranked = local.join(offsets, [*by, "_k", "_bucket"])
+    return ranked.withColumn(name, (F.col("_before") + F.col("_rn")).cast("int")).drop("_k", "_bucket", "_rn", "_before")

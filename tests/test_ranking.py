@@ -32,3 +32,11 @@ def test_lines_of_an_order_are_shuffled_once(spark):
     orders = ex.order_summary(ex.placed_slip_lines(lines))
     assert orders._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert {(r.order_no, r.first_row, r.n_lines) for r in orders.collect()} == {(0, 0, 3), (1, 1, 3), (2, 2, 3)}
+
+
+def test_ranked_rows_and_their_counts_are_shuffled_little(spark):
+    """Once for the rows, and for their counts: to their bucket, their group and back."""
+    rows = spark.createDataFrame([("g", "a", 1), ("g", None, 2), ("g", "a", 3)], "g string, key string, pos long")
+    ranked = rank_by_key_then_position(rows, ["g"], "key", "pos", "rank")
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+    assert {(r.pos, r.rank) for r in ranked.collect()} == {(1, 1), (3, 2), (2, 3)}

@@ -87,3 +87,11 @@ def test_picking_texts_are_not_shuffled_for_copies_or_ranks(spark, monkeypatch):
     assert pr.printed_table_cells(lines).where("slot > 0").count() == 3 * (2 + 5)
     assert "Window" not in plans["picking-list"]
     assert plans["picking-heights"].index("Window") < plans["picking-heights"].index("product_name")
+
+
+def test_slip_pages_follow_the_picking_pages_if_there_are_any(spark):
+    lines = [line(batch=b, row_idx=i, order_no=float(i // 10), sku=None, inventory_sku=sku) for b, sku in (("b1", "I1"), ("b2", None)) for i in range(20)]
+    pages = {(r.batch_id, r.row_idx): r.page_seq for r in pr.continued_packing_slips(table(spark, "export_lines", lines + lines[:5])).collect()}
+    assert len(pages) == 40
+    assert [pages["b2", i] for i in (0, 9, 10, 19)] == [1, 2, 3, 4]
+    assert [pages["b1", i] for i in (0, 9, 10, 19)] == [2, 3, 4, 5]
