annotate_picking_documents: each layout is parsed once for the marks

Symptom: marking the picking lists read and parsed the same layout pages over and over.
Evidence: 14 stages scanned the layout table, because every step that used other columns of the blocks parsed the pages again and found the order numbers again.
Fix: the job writes the parsed pages, without image data, and the order numbers to the work folder once, and the later steps read those. Two scans are left: one for the rejects table, one for the marks.
Effect: at 1 GB of input CPU 720 -> 426 s, shuffle 0.53 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 0.83 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 393 -> 442 MB; at 6 GB of input CPU 1774 -> 900 s, shuffle 6.38 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 5.01 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 553 -> 553 MB; with hot keys, at 1 GB of input CPU 654 -> 405 s, shuffle 0.45 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 0.83 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 393 -> 442 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packline.functions import text as tx
+from packline.sources.sinks import kept
 
 PICKING_MARKERS = ("Picking List", "Print Date", "Operator", "Total Product")
 
@@ -146,15 +147,20 @@ def _parsed(layout_pages: DataFrame) -> DataFrame:
     return parse_layout_pages(layout_pages).filter(F.col("reject_reason").isNull())
 
 
-def layout_block_rows(layout_pages: DataFrame) -> DataFrame:
+def layout_block_rows(layout_pages: DataFrame, keep: bool = False) -> DataFrame:
     """One row per block of every parsed page, with all of the block's span texts.
 
     The layout JSON (images included) is parsed once; the block rows, which no
     longer carry image data, are then hash-partitioned by page, where copies of
     a page count once. The page windows and aggregates that follow need no further
-    shuffle, and every later step reads them from that one exchange.
+    shuffle. Steps that use different columns of them do not share that exchange, so
+    each parses the pages again; with ``keep`` they read parsed pages, written once to the work folder.
     """
     pages = _parsed(layout_pages)
+    if keep:
+        # Whether a block is an image matters, its data does not.
+        marked = F.transform("layout.blocks", lambda b: b.withField("image", F.when(b["image"].isNotNull(), F.lit(""))))
+        pages = kept(pages.select(*PAGE_KEY, F.col("layout").withField("blocks", marked).alias("layout")), "parsed-layouts")
     blocks = pages.select(
         *PAGE_KEY,
         F.col("layout.width").alias("width"),
@@ -346,11 +352,16 @@ def overlay_elements(flagged: DataFrame) -> DataFrame:
     )
 
 
-def document_overlays(layout_pages: DataFrame, doc_ids: DataFrame | None = None) -> DataFrame:
-    """The overlay marks of every (or every listed) document, from its layout pages."""
+def document_overlays(layout_pages: DataFrame, doc_ids: DataFrame | None = None, keep: bool = False) -> DataFrame:
+    """The overlay marks of every (or every listed) document, from its layout pages.
+
+    With ``keep``, parsed pages and order numbers are written to the work folder, so that each is computed once.
+    """
     if doc_ids is not None:
         layout_pages = layout_pages.join(doc_ids, "doc_id", "left_semi")
-    rows = layout_block_rows(layout_pages)
+    rows = layout_block_rows(layout_pages, keep)
     anchors = anchor_tokens(anchor_blocks(with_scaled_box(rows.select(*BLOCK_COLUMNS))))
+    if keep:
+        anchors = kept(anchors.select(*BLOCK_KEY, "token", "sx0", "sy0", "sx1", "sy1"), "order-numbers")
     flagged = flag_repeated_orders(anchors, span_texts(rows))
     return overlay_elements(flagged)

@@ -137,3 +137,30 @@ def test_image_keys_and_whole_layouts(spark):
         p["layout_json"] += tail
     assert {r.page_no for r in dc.read_layout_blocks(layouts(spark, pages)).collect()} == {0, 1}
     assert {r.page_no for r in dc.layout_rejects(layouts(spark, pages)).collect()} == {2, 3, 4, 5, 6}
+
+
+def test_layouts_are_parsed_once_for_the_marks(spark, tmp_path, monkeypatch):
+    # Odd blocks and a page that does not parse, all made up for the test.
+    odd = [None, {"image": None}, block("B2"), {"lines": None}, {"lines": [{"spans": None}]}, block(image=True)]
+    pages = [page(1, 0, [block(image=True), block("A1 A1"), *odd]), page(1, 1, [block("C3")]), page(1, 2, []), {"doc_id": 1, "page_no": 3, "layout_json": "{"}]
+    pages += [pages[0], {"doc_id": 1, "page_no": 4, "layout_json": None}, page(2, 0, [block(image=True), block("D4")])]
+    tables = {
+        "layout_pages": pages,
+        "doc_pages": [{"doc_id": d, "page_no": 0, "text": "Picking List Print Date Operator Total Product"} for d in (1, 2)],
+        "landed_files": [{"path": p, "source_id": 1, "modified_at": dt.datetime(2026, 5, 1), "doc_id": d} for d, p in ((1, "a.pdf"), (2, "b.txt"), (None, "c.pdf"))],
+    }
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    plans = {}
+    write = document_jobs.write_and_read
+
+    def watched(spark, df, out, name, by):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(spark, df, out, name, by)
+
+    monkeypatch.setattr(document_jobs, "write_and_read", watched)
+    marks = document_jobs.annotate_picking_documents(spark, str(tmp_path))
+    assert "layout_json" not in plans["document_overlays"]
+    assert {(r.page_no, r.block_no, r.kind, r.payload) for r in marks.collect()} == {(0, 1, "qr", "A1"), (0, 1, "icon", None), (0, 4, "qr", "B2"), (1, 0, "qr", "C3")}
+    plain = dc.document_overlays(layouts(spark, pages).where("doc_id = 1"))
+    assert sorted(map(repr, marks.collect())) == sorted(map(repr, plain.collect()))
